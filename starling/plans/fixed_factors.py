@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.metrics import rmse_summary
 from starling.operators.topk import top_k_per_row
 from starling.plans.candidates import HOLDOUT_SPLIT_SQL, non_raters, unrated_items, with_holdout_split
 from starling.plans.common import CLEAN_RATINGS_SQL, clean_ratings
@@ -78,18 +79,6 @@ def score_fixed_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_FIXED_FACTORS_SQL = _SCORED_SQL.format(rows=CLEAN_RATINGS_SQL)
 
 
-def rmse_summary(scored: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:
-    """One row: test_rows, dropped_rows (NaN scores), rmse_raw (NaN if any NaN), rmse_clean (NULL if none)."""
-    p = F.col(prediction).cast("double")
-    err2 = (F.col(label).cast("double") - p) * (F.col(label).cast("double") - p)
-    return scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count(F.when(F.isnan(p), 1)).alias("dropped_rows"),
-        F.sqrt(F.avg(err2)).alias("rmse_raw"),
-        F.sqrt(F.avg(F.when(~F.isnan(p), err2))).alias("rmse_clean"),
-    )
-
-
 def rmse_fixed_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout test error of the stand-in scores, raw and over scorable rows."""
     test = with_holdout_split(clean_ratings(spark, data_dir)).where(F.col("split") == "test")
