@@ -8,6 +8,7 @@ per session, so the jobs below that share data and settings share one fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from starling.sources import tables
 
 SWEEP_RANKS = (10, 5, 1)
 SWEEP_REGS = (1.0, 0.1, 0.01)
+SWEEP_PARALLELISM = 3
 # Movies whose id is a multiple of this are withheld from training in the cold-start check.
 COLD_START_MODULUS = 50
 
@@ -120,9 +122,13 @@ def param_sweep(
     aggregation, so the metrics come from one Spark job.
     """
     train, test = _split(spark, data_dir)
+    grid = [FactorSettings(rank=rank, reg=reg) for rank, reg in product(ranks, regs)]
+    # Each fit is a chain of small jobs; fitting a few at once keeps every core busy.
+    with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
+        models = list(pool.map(lambda st: _model(spark, data_dir, "train", st), grid))
     parts = []
-    for rank, reg in product(ranks, regs):
-        model = _model(spark, data_dir, "train", FactorSettings(rank=rank, reg=reg))
+    for settings, model in zip(grid, models):
+        rank, reg = settings.rank, settings.reg
         for name, rows in (("train", train), ("test", test)):
             parts.append(
                 score_with_factors(rows, model).select(
