@@ -88,3 +88,17 @@ def test_components_match_union_find(spark, data_root):
     expected = sorted((min(g[0]), len(g[0]), len(g[1]), g[2]) for g in groups.values())
     got = sorted(tuple(r) for r in graph.viewer_movie_components(spark, data_dir).collect())
     assert got == expected
+
+
+def test_pair_sums_across_many_blocks_match_self_join(spark, data_root):
+    from starling.operators.cooccurrence import item_pair_sums
+    from starling.plans.common import CLEAN_RATINGS_SQL, clean_ratings
+    from tests import oracle
+
+    data_dir = f"{data_root}/odd"
+    # Blocks of 37 items force many block pairs, including pairs of distinct blocks.
+    got = item_pair_sums(clean_ratings(spark, data_dir).select("user_id", "item_id", "rating"), block_items=37)
+    sql = f"""WITH c AS ({CLEAN_RATINGS_SQL})
+    SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS common, CAST(sum(a.rating * b.rating) AS DOUBLE) AS dot
+    FROM c a JOIN c b ON a.user_id = b.user_id AND a.item_id < b.item_id GROUP BY 1, 2"""
+    assert oracle.diff(got, oracle.duck(data_dir), sql) is None
