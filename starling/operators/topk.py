@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from starling.operators.joins import DEFAULT_BROADCAST_ROWS
 
-# Query rows scored together; bounds the score matrix held by one task.
-QUERY_CHUNK = 512
+# Score-matrix cells held by one task at a time (about 32 MB of float64).
+SCORE_CELLS = 4_000_000
 CANDIDATE_CHUNK = 4096
 
 
@@ -41,6 +41,16 @@ class BroadcastSideTooLarge(ValueError):
     pass
 
 
+def _chunks(small: DataFrame, max_rows: int) -> list[DataFrame] | None:
+    """None when ``small`` fits the broadcast bound, else hash slices that each fit it (probably)."""
+    n = small.count()
+    if n <= max_rows:
+        return None
+    pieces = -(-n // max_rows) * 2
+    slot = F.pmod(F.xxhash64("id"), F.lit(pieces))
+    return [small.where(slot == i) for i in range(pieces)]
+
+
 def _collect_side(df: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
     n = df.count()
     if n > max_rows:
@@ -95,6 +105,19 @@ def _best_k(scores: np.ndarray, cand_ids: np.ndarray, k: int) -> tuple[np.ndarra
     return chosen, valid
 
 
+def _merge_ranked(parts: list[DataFrame], k: int) -> DataFrame:
+    """Best k per query over several partial top-k results (ties to the lower candidate id)."""
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("cand_id"))
+    return (
+        merged.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "cand_id", "score")
+    )
+
+
 def top_k_per_row(
     stream: DataFrame,
     small: DataFrame,
@@ -109,8 +132,21 @@ def top_k_per_row(
     """For each ``stream`` row (``id``, ``features``[, exclude list]) the best k ``small`` ids.
 
     Returns ``query_id bigint, rank int, cand_id bigint, score double``; rows
-    with fewer than k eligible candidates get fewer rows.
+    with fewer than k eligible candidates get fewer rows.  When ``small`` is
+    over the broadcast bound it is cut into hash slices that each fit; every
+    slice yields its own top k per query and a window over (query) keeps the
+    best k of those, which is still exact.
     """
+    slices = _chunks(small, max_broadcast_rows)
+    if slices is not None:
+        parts = [
+            top_k_per_row(
+                stream, piece, k, metric=metric, dtype=dtype, exclude_col=exclude_col,
+                exclude_self=exclude_self, max_broadcast_rows=max_broadcast_rows,
+            )
+            for piece in slices
+        ]
+        return _merge_ranked(parts, k)
     spark = stream.sparkSession
     cand_ids, cand_mat = _collect_side(small, max_broadcast_rows)
     np_dtype = np.float32 if dtype == "float32" else np.float64
@@ -126,8 +162,9 @@ def top_k_per_row(
         for pdf in batches:
             if metric == "cosine":
                 pdf = pdf[[f is not None and np.linalg.norm(np.asarray(f, dtype=np.float64)) > 0 for f in pdf["features"]]]
-            for start in range(0, len(pdf), QUERY_CHUNK):
-                chunk = pdf.iloc[start : start + QUERY_CHUNK]
+            step = max(1, SCORE_CELLS // max(len(c_ids), 1))
+            for start in range(0, len(pdf), step):
+                chunk = pdf.iloc[start : start + step]
                 if chunk.empty:
                     continue
                 q = np.array(chunk["features"].tolist(), dtype=np.float64).reshape(len(chunk), -1)
@@ -174,8 +211,17 @@ def top_k_per_broadcast(
     Each task keeps a running top-k per small row over its batches and emits
     at most k rows per small row; a window over (small id) then merges at
     most k * tasks rows per id.  Returns ``query_id, rank, cand_id, score``
-    where ``query_id`` is the small side's id.
+    where ``query_id`` is the small side's id.  A small side over the
+    broadcast bound is handled slice by slice; slices hold disjoint queries,
+    so their results are simply combined.
     """
+    slices = _chunks(small, max_broadcast_rows)
+    if slices is not None:
+        parts = [top_k_per_broadcast(stream, piece, k, dtype=dtype, max_broadcast_rows=max_broadcast_rows) for piece in slices]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
     spark = stream.sparkSession
     q_ids, q_mat = _collect_side(small, max_broadcast_rows)
     np_dtype = np.float32 if dtype == "float32" else np.float64
@@ -191,9 +237,10 @@ def top_k_per_broadcast(
                 continue
             c_ids = pdf["id"].to_numpy(dtype=np.int64)
             c_mat = np.array(pdf["features"].tolist(), dtype=np.float64).reshape(len(pdf), -1)
-            for start in range(0, len(c_ids), CANDIDATE_CHUNK):
-                cid = c_ids[start : start + CANDIDATE_CHUNK]
-                s = _scores(mat, c_mat[start : start + CANDIDATE_CHUNK], np_dtype).astype(np.float64)
+            step = max(1, min(CANDIDATE_CHUNK, SCORE_CELLS // max(len(ids), 1)))
+            for start in range(0, len(c_ids), step):
+                cid = c_ids[start : start + step]
+                s = _scores(mat, c_mat[start : start + step], np_dtype).astype(np.float64)
                 all_s = np.concatenate([best_s, s], axis=1)
                 all_c = np.concatenate([best_c, np.broadcast_to(cid, (len(ids), len(cid)))], axis=1)
                 sel, _ = _best_k(all_s, all_c, k)

@@ -126,3 +126,17 @@ def test_sweep_and_selection(spark, data_dir):
 def test_ranking_metrics_are_fractions(spark, data_dir):
     m = modelling.ranking_metrics_holdout(spark, data_dir).first()
     assert m.users > 0 and 0 <= m.precision_at_10 <= 1 and 0 <= m.recall_at_10 <= 1
+
+
+def test_top_k_slices_agree_with_single_broadcast(spark, data_dir):
+    from starling.operators.factors import factor_table
+    from starling.operators.topk import top_k_per_broadcast, top_k_per_row
+
+    model = modelling._model(spark, data_dir, "all")
+    users, items = factor_table(model, "user"), factor_table(model, "item")
+
+    def rows(df):
+        return sorted((r.query_id, r.rank, r.cand_id) for r in df.collect())
+
+    assert rows(top_k_per_row(users, items, 10, max_broadcast_rows=23)) == rows(top_k_per_row(users, items, 10))
+    assert rows(top_k_per_broadcast(users, items, 10, max_broadcast_rows=23)) == rows(top_k_per_broadcast(users, items, 10))
