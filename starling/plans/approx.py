@@ -51,3 +51,10 @@ def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str, share: float
 def sample_ratings_by_value(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """Seeded stratified Bernoulli sample of valid rows: every 1-star row, half the 2s, a tenth of the rest."""
     return _valid_rows(spark, data_dir).sampleBy("rating", SAMPLE_FRACTIONS, seed)
+
+
+# Counts are exact, so the result is fully determined: movies with at least 1% of valid rows.
+APPROX_HEAVY_HITTER_MOVIES_SQL = """
+SELECT item_id, count(*) AS rows_est FROM movie_ratings WHERE rating BETWEEN 1 AND 5 GROUP BY item_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM movie_ratings WHERE rating BETWEEN 1 AND 5)
+"""

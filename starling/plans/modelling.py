@@ -43,18 +43,8 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(train, test) model-ready rows, persisted once per session and data folder."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _SPLITS:
-        rows = with_holdout_split(
-            model_ratings(clean_ratings(spark, data_dir)).select(
-                F.col("user_id").cast("bigint").alias("user_id"),
-                F.col("item_id").cast("bigint").alias("item_id"),
-                "rating",
-            )
-        ).select(
-            F.col("user_id").cast("int").alias("user_id"),
-            F.col("item_id").cast("int").alias("item_id"),
-            "rating",
-            "split",
-        )
+        # The hash reads the ids as decimal text, which the int cast does not change.
+        rows = with_holdout_split(model_ratings(clean_ratings(spark, data_dir)))
         train = rows.where(F.col("split") == "train").drop("split").persist()
         test = rows.where(F.col("split") == "test").drop("split").persist()
         _SPLITS[key] = (train, test)
