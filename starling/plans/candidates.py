@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.columns import holdout_bucket
-from starling.plans.common import CLEAN_RATINGS_SQL, clean_ratings
+from starling.plans.common import CLEAN_RATINGS_SQL, clean_ratings, valid_ratings
 
 TRAIN_PERCENT = 80
 
@@ -14,8 +14,9 @@ TRAIN_PERCENT = 80
 def unrated_items(clean: DataFrame, user_id: int) -> DataFrame:
     """(user_id, item_id) for every rated movie the viewer has no clean rating for.
 
-    A left anti join against the viewer's own movies; the viewer filter is
-    pushed below the de-duplication to the scan, so that side stays small.
+    ``clean`` may be the clean table or the valid raw rows, which have the
+    same (viewer, movie) pairs.  A left anti join against the viewer's own
+    movies; the viewer filter reaches the scan, so that side stays small.
     """
     rated = clean.where(F.col("user_id") == user_id).select("item_id")
     return (
@@ -39,7 +40,7 @@ def non_raters(clean: DataFrame, item_id: int) -> DataFrame:
 
 def unrated_movies_for_user(spark: SparkSession, data_dir: str, user_id: int = 688) -> DataFrame:
     """Every rated movie the viewer has not rated, paired with the viewer: the recommendation candidates."""
-    return unrated_items(clean_ratings(spark, data_dir), user_id)
+    return unrated_items(valid_ratings(spark, data_dir), user_id)
 
 
 UNRATED_MOVIES_FOR_USER_SQL = f"""
@@ -51,7 +52,7 @@ WHERE item_id NOT IN (SELECT item_id FROM c WHERE user_id = 688)
 
 def non_raters_for_movie(spark: SparkSession, data_dir: str, item_id: int = 64) -> DataFrame:
     """Every viewer who rated something but not this movie, paired with the movie."""
-    return non_raters(clean_ratings(spark, data_dir), item_id)
+    return non_raters(valid_ratings(spark, data_dir), item_id)
 
 
 NON_RATERS_FOR_MOVIE_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.operators.ratings import dedup_latest_ratings
+from starling.operators.ratings import dedup_latest_ratings, valid_star
 from starling.sources import tables
 from starling.sources.viewers import latest_viewer_profiles, type_viewers
 
@@ -14,6 +14,17 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_latest_ratings(tables.movie_ratings(spark, data_dir))
 
 
+def valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rating rows with a valid star value.
+
+    Every (viewer, movie) pair with such a row has exactly one row in the
+    clean table, so distinct viewers, movies or one viewer's movies can be
+    read from these rows with a cheap distinct instead of the per-pair
+    de-duplication shuffle.
+    """
+    return tables.movie_ratings(spark, data_dir).where(valid_star())
+
+
 def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_viewer_profiles(type_viewers(tables.viewers(spark, data_dir)))
 

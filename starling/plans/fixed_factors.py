@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starling.operators.metrics import rmse_summary
 from starling.operators.topk import top_k_per_row
 from starling.plans.candidates import HOLDOUT_SPLIT_SQL, non_raters, unrated_items, with_holdout_split
-from starling.plans.common import CLEAN_RATINGS_SQL, clean_ratings
+from starling.plans.common import CLEAN_RATINGS_SQL, clean_ratings, valid_ratings
 from starling.sources import tables
 
 
@@ -101,7 +101,7 @@ def _top(df: DataFrame, score: str, tie: str, n: int) -> DataFrame:
 
 def recommend_items_fixed_factors(spark: SparkSession, data_dir: str, user_id: int = 688, n: int = 50) -> DataFrame:
     """The flagship unrated-movie recommendation with stand-in vectors, ordered by score then id."""
-    candidates = unrated_items(clean_ratings(spark, data_dir), user_id)
+    candidates = unrated_items(valid_ratings(spark, data_dir), user_id)
     scored = _scored(candidates, spark, data_dir).where(~F.isnan("prediction"))
     top = _top(scored, "prediction", "item_id", n)
     titles = tables.movies(spark, data_dir).select("item_id", "title")
@@ -124,7 +124,7 @@ SELECT t.item_id, t.prediction, m.title FROM top t LEFT JOIN movies m ON m.item_
 
 def recommend_users_fixed_factors(spark: SparkSession, data_dir: str, item_id: int = 64, n: int = 10) -> DataFrame:
     """Best new viewers for a movie with stand-in vectors, ordered by score then id."""
-    candidates = non_raters(clean_ratings(spark, data_dir), item_id)
+    candidates = non_raters(valid_ratings(spark, data_dir), item_id)
     scored = _scored(candidates, spark, data_dir).where(~F.isnan("prediction"))
     return _top(scored, "prediction", "user_id", n).select("user_id", "prediction")
 

@@ -27,7 +27,7 @@ from starling.operators.metrics import rmse_summary
 from starling.operators.ratings import INT32_MAX, model_ratings
 from starling.operators.topk import top_k_per_broadcast, top_k_per_row
 from starling.plans.candidates import non_raters, unrated_items, with_holdout_split
-from starling.plans.common import clean_ratings
+from starling.plans.common import clean_ratings, valid_ratings
 from starling.sources import tables
 
 SWEEP_RANKS = (10, 5, 1)
@@ -169,7 +169,7 @@ def recommend_items_for_user(spark: SparkSession, data_dir: str, user_id: int =
     candidate carries; candidates join the movie vectors on item_id.
     """
     model = _model(spark, data_dir, "all")
-    candidates = unrated_items(clean_ratings(spark, data_dir), user_id).where(_in_int_range("item_id"))
+    candidates = unrated_items(valid_ratings(spark, data_dir), user_id).where(_in_int_range("item_id"))
     user_vec = factor_table(model, "user").where(F.col("id") == user_id).select(
         F.col("id").alias("user_id"), F.col("features").alias("uf")
     )
@@ -188,7 +188,7 @@ def recommend_items_for_user(spark: SparkSession, data_dir: str, user_id: int =
 def recommend_users_for_item(spark: SparkSession, data_dir: str, item_id: int = 64, n: int = 10) -> DataFrame:
     """The n viewers without a rating of this movie who score it highest."""
     model = _model(spark, data_dir, "all")
-    candidates = non_raters(clean_ratings(spark, data_dir), item_id).where(_in_int_range("user_id"))
+    candidates = non_raters(valid_ratings(spark, data_dir), item_id).where(_in_int_range("user_id"))
     item_vec = factor_table(model, "item").where(F.col("id") == item_id).select(
         F.col("id").alias("item_id"), F.col("features").alias("vf")
     )
