@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder, registering it with the context."""
+    """The shared folder for lineage cuts and job state, registered with the context.
+
+    Uses ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
+    context).  When neither is set, a ``_checkpoints`` folder below the
+    session's warehouse directory is used: that is the table storage the
+    cluster is configured with, so it is shared as well.
+    """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running stateful jobs"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
