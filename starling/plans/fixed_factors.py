@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.metrics import rmse_summary
+from starling.operators.relational import attach_titles, top_k
 from starling.operators.topk import top_k_per_row
 from starling.plans.candidates import HOLDOUT_SPLIT_SQL, non_raters, unrated_items, with_holdout_split
 from starling.plans.common import CLEAN_RATINGS_SQL, clean_ratings, valid_ratings
@@ -95,18 +96,13 @@ FROM s
 """
 
 
-def _top(df: DataFrame, score: str, tie: str, n: int) -> DataFrame:
-    return df.orderBy(F.desc(score), F.asc(tie)).limit(n)
-
-
 def recommend_items_fixed_factors(spark: SparkSession, data_dir: str, user_id: int = 688, n: int = 50) -> DataFrame:
     """The flagship unrated-movie recommendation with stand-in vectors, ordered by score then id."""
     candidates = unrated_items(valid_ratings(spark, data_dir), user_id)
     scored = _scored(candidates, spark, data_dir).where(~F.isnan("prediction"))
-    top = _top(scored, "prediction", "item_id", n)
-    titles = tables.movies(spark, data_dir).select("item_id", "title")
+    top = top_k(scored, "prediction", n, "item_id")
     return (
-        top.join(titles, "item_id", "left")
+        attach_titles(top, tables.movies(spark, data_dir))
         .select("item_id", "prediction", "title")
         .orderBy(F.desc("prediction"), F.asc("item_id"))
     )
@@ -126,7 +122,7 @@ def recommend_users_fixed_factors(spark: SparkSession, data_dir: str, item_id: i
     """Best new viewers for a movie with stand-in vectors, ordered by score then id."""
     candidates = non_raters(valid_ratings(spark, data_dir), item_id)
     scored = _scored(candidates, spark, data_dir).where(~F.isnan("prediction"))
-    return _top(scored, "prediction", "user_id", n).select("user_id", "prediction")
+    return top_k(scored, "prediction", n, "user_id").select("user_id", "prediction")
 
 
 RECOMMEND_USERS_FIXED_FACTORS_SQL = f"""

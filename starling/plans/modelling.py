@@ -25,6 +25,7 @@ from starling.operators.factors import (
 )
 from starling.operators.metrics import rmse_summary
 from starling.operators.ratings import INT32_MAX, model_ratings
+from starling.operators.relational import attach_titles, top_k
 from starling.operators.topk import top_k_per_broadcast, top_k_per_row
 from starling.plans.candidates import non_raters, unrated_items, with_holdout_split
 from starling.plans.common import clean_ratings, valid_ratings
@@ -180,9 +181,9 @@ def recommend_items_for_user(spark: SparkSession, data_dir: str, user_id: int =
         .select("item_id", float_dot(F.col("uf"), F.col("vf")).alias("prediction"))
         .where(~F.isnan("prediction"))
     )
-    top = scored.orderBy(F.desc("prediction"), F.asc("item_id")).limit(n)
-    titles = tables.movies(spark, data_dir).select("item_id", "title")
-    return top.join(titles, "item_id", "left").orderBy(F.desc("prediction"), F.asc("item_id"))
+    top = top_k(scored, "prediction", n, "item_id")
+    titled = attach_titles(top, tables.movies(spark, data_dir))
+    return titled.select("item_id", "prediction", "title").orderBy(F.desc("prediction"), F.asc("item_id"))
 
 
 def recommend_users_for_item(spark: SparkSession, data_dir: str, item_id: int = 64, n: int = 10) -> DataFrame:
@@ -199,7 +200,7 @@ def recommend_users_for_item(spark: SparkSession, data_dir: str, item_id: int =
         .select("user_id", float_dot(F.col("uf"), F.col("vf")).alias("prediction"))
         .where(~F.isnan("prediction"))
     )
-    return scored.orderBy(F.desc("prediction"), F.asc("user_id")).limit(n)
+    return top_k(scored, "prediction", n, "user_id")
 
 
 def _long_recs(top: DataFrame, query: str, cand: str) -> DataFrame:
