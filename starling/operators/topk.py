@@ -23,15 +23,21 @@ Spark's ALS predictions) or in float64.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.operators.joins import DEFAULT_BROADCAST_ROWS
 
+# Python workers run this module's functions.  Pickling them by value ships
+# them with each task, so executors need NumPy and pandas but not this package.
+register_pickle_by_value(sys.modules[__name__])
+
 # Score-matrix cells held by one task at a time (about 32 MB of float64).
 SCORE_CELLS = 4_000_000
 CANDIDATE_CHUNK = 4096
