@@ -171,22 +171,61 @@ def hourly_movie_counts(stream: DataFrame, out_root: str, checkpoint: str, once:
     return Job(q, read)
 
 
+def _sliding_counts(stream: DataFrame, length_hours: int) -> DataFrame:
+    """Counts per (event hour, movie, reach, arrival hour) for windows sliding by one hour.
+
+    A row with event hour h lies in the windows starting at h - k hours for
+    k = 0 .. length_hours - 1, and counts in window k only if it arrived at
+    most one hour after that window's end, i.e. k <= reach.  Grouping by the
+    reach keeps one state entry per group of alike rows instead of one per
+    row and window; windows are expanded from the aggregated rows when read.
+    """
+    hour_s = F.floor(F.col("rated_at") / 3600) * 3600
+    deadline_us = (hour_s + (length_hours + 1) * 3600) * 1_000_000
+    reach = F.least(
+        F.floor((deadline_us - F.unix_micros("received_at")) / 3_600_000_000), F.lit(length_hours - 1)
+    ).cast("int")
+    return (
+        _valid(stream)
+        .withColumn("_h", hour_s.cast("bigint"))
+        .withColumn("_reach", reach)
+        .where(F.col("_reach") >= 0)
+        .withWatermark("received_at", "1 hour")
+        .groupBy("_h", "item_id", "_reach", F.window("received_at", "1 hour").alias("arrival"))
+        .agg(F.count(F.lit(1)).alias("ratings"))
+        .select(
+            F.col("_h").alias("hour_s"),
+            "item_id",
+            F.col("_reach").alias("reach"),
+            F.unix_micros("arrival.start").alias("arrival"),
+            "ratings",
+        )
+    )
+
+
 def trending_movies(stream: DataFrame, out_root: str, checkpoint: str, k: int = 10, once: bool = True) -> Job:
     """Top k movies by counted rows in 24-hour windows sliding by one hour."""
     from pyspark.sql import Window
 
-    log = UpsertLog(out_root, ["start_s", "item_id", "arrival"])
-    q = _start(_windowed_counts(stream, 24), log.write, checkpoint, mode="update", once=once)
+    length = 24
+    log = UpsertLog(out_root, ["hour_s", "item_id", "reach", "arrival"])
+    q = _start(_sliding_counts(stream, length), log.write, checkpoint, mode="update", once=once)
+    schema = "hour_s bigint, item_id bigint, reach int, arrival bigint, ratings bigint"
 
     def read(spark: SparkSession) -> DataFrame:
-        per = log.read(spark, _WINDOW_SCHEMA).groupBy("start_s", "item_id").agg(F.sum("ratings").alias("ratings"))
+        groups = log.read(spark, schema)
+        per = (
+            groups.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("reach"))))
+            .groupBy((F.col("hour_s") - F.col("_k") * 3600).alias("start_s"), "item_id")
+            .agg(F.sum("ratings").alias("ratings"))
+        )
         w = Window.partitionBy("start_s").orderBy(F.desc("ratings"), F.asc("item_id"))
         return (
             per.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select(
                 F.timestamp_seconds("start_s").alias("window_start"),
-                F.timestamp_seconds(F.col("start_s") + 24 * 3600).alias("window_end"),
+                F.timestamp_seconds(F.col("start_s") + length * 3600).alias("window_end"),
                 "rank",
                 "item_id",
                 "ratings",
