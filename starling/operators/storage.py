@@ -1,4 +1,4 @@
-"""A versioned Parquet table with a commit log, for jobs that merge into stored results.
+"""Versioned Parquet tables with a commit log, for jobs that merge into stored results.
 
 Plain Parquet has no in-place update.  A merge therefore writes a complete
 new version under ``<root>/v=<n>`` and then appends one row to the commit log
@@ -74,3 +74,71 @@ def distinct_values(df: DataFrame, column: str) -> list[str]:
     """Distinct values of a low-cardinality column such as delivery file names."""
     return [r[0] for r in df.select(column).distinct().orderBy(column).collect()]
 
+
+
+LAYERED_SCHEMA = "version bigint, kind string, inputs array<string>, committed_at timestamp"
+
+
+class LayeredTable:
+    """Merge-on-read table: a compacted base plus small delta layers, one per merge.
+
+    For tables whose merge rule is an associative, idempotent reduction (such
+    as "keep the row with the greatest key"), a merge only writes the new
+    rows as a delta layer, so its cost follows the size of the delivery, not
+    of the table.  Readers apply the reduction to the base and the deltas
+    committed after it; :meth:`compact` folds them into a new base.  Commits
+    are rows of a log, as in :class:`VersionedTable`, so a stopped merge is
+    redone and an applied input is never applied twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/layer={version:08d}"
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LAYERED_SCHEMA).parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return self.spark.createDataFrame([], LAYERED_SCHEMA)
+
+    def state(self) -> tuple[int | None, int | None, list[int], set[str]]:
+        """(latest version, latest base version, delta versions after that base, applied inputs)."""
+        rows = self.commits().select("version", "kind", "inputs").collect()
+        if not rows:
+            return None, None, [], set()
+        bases = [r["version"] for r in rows if r["kind"] == "base"]
+        base = max(bases) if bases else None
+        deltas = sorted(r["version"] for r in rows if r["kind"] == "delta" and (base is None or r["version"] > base))
+        applied = {name for r in rows for name in (r["inputs"] or [])}
+        return max(r["version"] for r in rows), base, deltas, applied
+
+    def layers(self) -> DataFrame | None:
+        """Union of the live layers (base and later deltas), not yet reduced."""
+        _, base, deltas, _ = self.state()
+        versions = ([base] if base is not None else []) + deltas
+        if not versions:
+            return None
+        return self.spark.read.parquet(*[self._path(v) for v in versions])
+
+    def _commit(self, data: DataFrame, kind: str, inputs: list[str]) -> None:
+        latest, _, _, _ = self.state()
+        version = 0 if latest is None else latest + 1
+        data.write.mode("overwrite").parquet(self._path(version))
+        entry = self.spark.createDataFrame(
+            [(version, kind, list(inputs), datetime.datetime.now(datetime.timezone.utc))], LAYERED_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    def set_base(self, rows: DataFrame, inputs: list[str]) -> None:
+        self._commit(rows, "base", inputs)
+
+    def add_delta(self, rows: DataFrame, inputs: list[str]) -> None:
+        self._commit(rows, "delta", inputs)
+
+    def compact(self, reduce, inputs: list[str] | None = None) -> None:
+        live = self.layers()
+        if live is not None:
+            self._commit(reduce(live), "base", inputs or [])

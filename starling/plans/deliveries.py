@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.ratings import valid_star
-from starling.operators.storage import VersionedTable, distinct_values, pending_inputs
+from starling.operators.storage import LayeredTable, VersionedTable, distinct_values, pending_inputs
 from starling.runtime import work_folder
 from starling.sources import tables
 from starling.sources.rating_lines import LINE_REASONS, parse_rating_lines
@@ -77,40 +77,52 @@ def latest_per_pair(pool: DataFrame) -> DataFrame:
     return pool.groupBy("user_id", "item_id").agg(best).select("user_id", "item_id", "b.rating", "b.rated_at")
 
 
+# Live delta layers above which a merge also compacts the stored table.
+COMPACT_AFTER_DELTAS = 8
+
+
 def merge_deliveries(
-    table: VersionedTable,
+    table: LayeredTable,
     initial: DataFrame,
     good_lines: DataFrame,
     files: list[str],
     files_per_merge: int | None = None,
+    compact_after: int = COMPACT_AFTER_DELTAS,
 ) -> DataFrame:
     """Upsert delivery files into the stored rating table; files already applied are skipped.
 
-    ``initial`` seeds version 0 when the table is new.  Each merge reduces the
-    stored table and the new lines with :func:`latest_per_pair`, a max per
-    pair, so applying a file again cannot change the result and the order of
-    files does not matter.
+    ``initial`` seeds the base layer when the table is new.  A merge writes
+    the delivered lines, reduced per pair, as a delta layer: its cost follows
+    the delivery, not the table.  Reading reduces the base and the deltas
+    with :func:`latest_per_pair`, a max per pair, so applying a file again
+    cannot change the result and the order of files does not matter.  After
+    ``compact_after`` deltas the layers are folded into a new base.
     """
-    version, applied = table.state()
+    latest, _, _, applied = table.state()
     todo = pending_inputs(files, applied)
+
+    def delivered(names: list[str]) -> DataFrame:
+        return good_lines.where(F.col("file_name").isin(names)).select("user_id", "item_id", "rating", "rated_at")
+
+    if latest is None:
+        # A new table is seeded and merged with every pending file in one write.
+        table.set_base(latest_per_pair(initial.unionByName(delivered(todo))), ["<initial>", *todo])
+        return table.layers()
     step = files_per_merge or max(len(todo), 1)
     for start in range(0, len(todo), step):
         batch = todo[start : start + step]
-        # A new table is seeded and merged with its first batch in one write.
-        current = initial if version is None else table.read(version)
-        version = -1 if version is None else version
-        delivered = good_lines.where(F.col("file_name").isin(batch)).select("user_id", "item_id", "rating", "rated_at")
-        version += 1
-        table.commit(latest_per_pair(current.unionByName(delivered)), batch, version)
-    if version is None:
-        table.commit(latest_per_pair(initial), [], 0)
-        version = 0
-    return table.read(version)
+        table.add_delta(latest_per_pair(delivered(batch)), batch)
+    _, _, deltas, _ = table.state()
+    if len(deltas) >= compact_after:
+        table.compact(latest_per_pair)
+        deltas = []
+    # A lone base layer is already reduced.
+    return latest_per_pair(table.layers()) if deltas else table.layers()
 
 
 def merge_rating_deliveries(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
     """Merge parsed deliveries into the valid rating rows, keeping each pair's latest valid rating."""
-    table = VersionedTable(spark, state_root or work_folder(spark, "rating_table"))
+    table = LayeredTable(spark, state_root or work_folder(spark, "rating_table"))
     target = tables.movie_ratings(spark, data_dir).where(valid_star()).select("user_id", "item_id", "rating", "rated_at")
     good = _good_lines(spark, data_dir)
     files = distinct_values(tables.rating_lines(spark, data_dir), "file_name")

@@ -24,3 +24,26 @@ def test_incremental_totals_skip_applied_files(spark, data_root):
     second = sorted(map(tuple, deliveries.incremental_movie_stats(spark, data_dir, state_root=root).collect()))
     assert first == second
     assert VersionedTable(spark, root).state()[0] == version_after_first
+
+
+def test_layered_merge_compacts_to_the_same_table(spark, data_root):
+    from starling.operators.storage import LayeredTable
+    from starling.plans.deliveries import latest_per_pair, merge_deliveries
+    from starling.operators.ratings import valid_star
+    from starling.sources import tables
+
+    data_dir = f"{data_root}/odd"
+    root = f"{checkpoint_root(spark)}/test-layers-{uuid.uuid4().hex}"
+    table = LayeredTable(spark, root)
+    target = tables.movie_ratings(spark, data_dir).where(valid_star()).select("user_id", "item_id", "rating", "rated_at")
+    good = deliveries._good_lines(spark, data_dir)
+    files = sorted(r[0] for r in tables.rating_lines(spark, data_dir).select("file_name").distinct().collect())
+    # Seed with the first file, then one file per merge with compaction after every delta.
+    merge_deliveries(table, target, good, files[:1])
+    merged = merge_deliveries(table, target, good, files, files_per_merge=1, compact_after=1)
+    expected = deliveries.merge_rating_deliveries(spark, data_dir)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, expected.collect()))
+    _, base, deltas, applied = table.state()
+    assert deltas == [] and set(files) <= applied
+    again = merge_deliveries(table, target, good, files)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, latest_per_pair(table.layers()).collect()))
