@@ -1,4 +1,4 @@
-"""Run DuckDB reference SQL over the same Parquet tables and compare with Spark output."""
+"""Run DuckDB statements over the same Parquet tables and compare their rows with Spark output."""
 
 from __future__ import annotations
 

@@ -4,7 +4,6 @@ import datetime
 import math
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from starling.functions.columns import cubed, square
