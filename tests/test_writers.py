@@ -54,3 +54,19 @@ def test_writers_round_trip(spark, data_root, tmp_path):
     stored = spark.read.parquet(os.path.join(out, "factors"))
     assert {r.side for r in stored.select("side").distinct().collect()} == {"user", "item"}
     assert deliveries.rating_line_defects(spark, data_dir).count() >= 1
+
+
+def test_jobs_read_a_stored_clean_table(spark, data_root, tmp_path):
+    import shutil
+
+    from starling.plans import stats
+    from starling.plans.common import clean_ratings
+
+    folder = tmp_path / "data"
+    folder.mkdir()
+    for name in ("movie_ratings", "movies"):
+        shutil.copy(f"{data_root}/odd/{name}.parquet", folder / f"{name}.parquet")
+    derived = sorted(map(tuple, stats.movie_rating_stats(spark, str(folder)).collect()))
+    write_clean_ratings(cleaning.dedup_latest_ratings(spark, str(folder)), str(folder / "clean_ratings.parquet"))
+    assert "clean_ratings.parquet" in clean_ratings(spark, str(folder)).inputFiles()[0]
+    assert sorted(map(tuple, stats.movie_rating_stats(spark, str(folder)).collect())) == derived
