@@ -49,6 +49,12 @@ def split_validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return checked.where(F.col("reason").isNull()).select(*RATING_COLUMNS), checked.where(F.col("reason").isNotNull())
 
 
+def write_validated(passing: DataFrame, failing: DataFrame, passing_path: str, quarantine_path: str) -> None:
+    """Pass valid rows on unchanged and append failing rows, with reason, to the quarantine table."""
+    passing.write.mode("overwrite").parquet(passing_path)
+    failing.write.mode("append").partitionBy("reason").parquet(quarantine_path)
+
+
 _VALIDATION_CASE_SQL = """
   CASE WHEN r.rating IS NULL THEN 'rating_null'
        WHEN r.rating NOT BETWEEN 1 AND 5 THEN 'rating_range'

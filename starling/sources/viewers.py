@@ -74,6 +74,11 @@ def latest_viewer_profiles(typed: DataFrame) -> DataFrame:
     )
 
 
+def write_current_profiles(profiles: DataFrame, path: str) -> None:
+    """Store current profiles keyed by user_id: hash-clustered and sorted, so lookups by id skip row groups."""
+    profiles.repartition("user_id").sortWithinPartitions("user_id").write.mode("overwrite").parquet(path)
+
+
 def profile_history(typed: DataFrame) -> DataFrame:
     """Slowly changing history: one row per distinct record with its validity interval.
 

@@ -9,7 +9,7 @@ from starling.sources import tables
 from starling.sources.housing import write_housing
 from starling.sources.movies import write_movies
 from starling.sources.rating_lines import parse_rating_lines, write_ingested
-from starling.sources.viewers import write_viewers
+from starling.sources.viewers import write_current_profiles, write_viewers
 
 
 def test_writers_round_trip(spark, data_root, tmp_path):
@@ -44,7 +44,14 @@ def test_writers_round_trip(spark, data_root, tmp_path):
     assert quarantined.where("reason IS NULL OR value IS NULL").count() == 0
 
     passing, failing = cleaning.split_validated(spark, data_dir)
-    assert passing.count() + failing.count() == tables.movie_ratings(spark, data_dir).count()
+    cleaning.write_validated(passing, failing, os.path.join(out, "passing"), os.path.join(out, "rating_quarantine"))
+    stored_pass = spark.read.parquet(os.path.join(out, "passing")).count()
+    stored_fail = spark.read.parquet(os.path.join(out, "rating_quarantine")).count()
+    assert stored_pass + stored_fail == tables.movie_ratings(spark, data_dir).count()
+
+    profiles = cleaning.latest_viewer_profiles(spark, data_dir)
+    write_current_profiles(profiles, os.path.join(out, "profiles"))
+    assert spark.read.parquet(os.path.join(out, "profiles")).count() == profiles.count()
 
     recs = modelling.recommend_unrated_all_users(spark, f"{data_root}/sf0.001")
     modelling.write_recommendations(recs, os.path.join(out, "recs"))
