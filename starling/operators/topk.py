@@ -69,15 +69,37 @@ def _collect_side(df: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _scores(q: np.ndarray, c: np.ndarray, dtype) -> np.ndarray:
-    """q @ c.T accumulated component by component in ``dtype`` (rank is small)."""
+    """Dot products of every query row with every candidate row.
+
+    float32 accumulates component by component, which is bit-for-bit the
+    arithmetic of ALS predictions; float64 uses a BLAS matrix product.
+    """
+    if dtype == np.float64:
+        return np.asarray(q, dtype=np.float64) @ np.asarray(c, dtype=np.float64).T
     q = q.astype(dtype, copy=False)
     c = c.astype(dtype, copy=False)
-    acc = np.multiply.outer(q[:, 0], c[:, 0]).astype(dtype)
+    acc = np.multiply.outer(q[:, 0], c[:, 0])
     for i in range(1, q.shape[1]):
-        acc += np.multiply.outer(q[:, i], c[:, i]).astype(dtype)
+        acc += np.multiply.outer(q[:, i], c[:, i])
     return acc
 
 
+def _best_k_sorted_ids(scores: np.ndarray, kk: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_best_k`` when candidate ids ascend with the column index, fully vectorised.
+
+    Only entries at or above each row's k-th largest score are sorted, by
+    (row, score descending, column), and the first k of each row are kept.
+    """
+    rows, _ = scores.shape
+    kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
+    r, c = np.nonzero(scores >= kth[:, None])
+    order = np.lexsort((c, -scores[r, c], r))
+    r, c = r[order], c[order]
+    pos = np.arange(len(r)) - np.searchsorted(r, np.arange(rows))[r]
+    chosen = c[pos < kk].reshape(rows, kk)
+    return chosen, np.isfinite(np.take_along_axis(scores, chosen, axis=1))
+
+
 def _best_k(scores: np.ndarray, cand_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Column indices of the k best scores per row, ties to the lower id, and a finite mask.
 
@@ -90,7 +112,9 @@ def _best_k(scores: np.ndarray, cand_ids: np.ndarray, k: int) -> tuple[np.ndarra
     kk = min(k, n)
     if kk == 0 or rows == 0:
         return np.zeros((rows, 0), dtype=np.int64), np.zeros((rows, 0), dtype=bool)
-    ids2d = cand_ids if cand_ids.ndim == 2 else np.broadcast_to(cand_ids, scores.shape)
+    if cand_ids.ndim == 1:
+        return _best_k_sorted_ids(scores, kk)
+    ids2d = cand_ids
     m = min(n, kk + 8)
     if m < n:
         part = np.argpartition(-scores, m - 1, axis=1)[:, :m]
@@ -111,6 +135,17 @@ def _best_k(scores: np.ndarray, cand_ids: np.ndarray, k: int) -> tuple[np.ndarra
     return chosen, valid
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread the streamed vectors over every core.
+
+    Vector rows are small but each one is scored against the whole broadcast
+    side, so byte-based partition sizing (and adaptive coalescing) would put
+    far too much work in one task; an explicit partition count is kept by
+    adaptive execution.
+    """
+    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def _merge_ranked(parts: list[DataFrame], k: int) -> DataFrame:
     """Best k per query over several partial top-k results (ties to the lower candidate id)."""
     merged = parts[0]
@@ -201,7 +236,7 @@ def top_k_per_row(
                 )
 
     schema = "query_id bigint, rank int, cand_id bigint, score double"
-    return stream.select(*cols).mapInPandas(run, schema)
+    return _spread(stream.select(*cols)).mapInPandas(run, schema)
 
 
 def top_k_per_broadcast(
@@ -256,7 +291,7 @@ def top_k_per_broadcast(
             rr, cc = np.nonzero(np.isfinite(best_s))
             yield pd.DataFrame({"query_id": ids[rr], "cand_id": best_c[rr, cc], "score": best_s[rr, cc]})
 
-    partial = stream.select("id", "features").mapInPandas(run, "query_id bigint, cand_id bigint, score double")
+    partial = _spread(stream.select("id", "features")).mapInPandas(run, "query_id bigint, cand_id bigint, score double")
     w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("cand_id"))
     return (
         partial.withColumn("rank", F.row_number().over(w).cast("int"))

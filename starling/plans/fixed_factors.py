@@ -144,7 +144,9 @@ def all_users_top_fixed_factors(spark: SparkSession, data_dir: str, k: int = 10)
     Viewers stream through ``mapInPandas``; the movie vectors (one per rated
     catalogue movie, bounded by the catalogue) are the broadcast side.
     """
-    clean = clean_ratings(spark, data_dir)
+    # The clean table's viewers and movies are those of the valid raw rows; a
+    # distinct over those avoids the per-pair de-duplication shuffle.
+    clean = valid_ratings(spark, data_dir)
     viewer_ids = clean.select("user_id").distinct().join(
         tables.viewers(spark, data_dir).select("user_id").distinct(), "user_id", "left_semi"
     )

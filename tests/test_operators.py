@@ -189,3 +189,22 @@ def test_profile_history_merge_closes_previous_version(spark):
     assert merged[(2, 1)].is_current and merged[(2, 1)].valid_to is None
     latest = {r.user_id: r for r in latest_viewer_profiles(first.unionByName(update)).collect()}
     assert latest[1].occupation == "pilot" and latest[1].versions == 2
+
+
+def test_exact_top_k_selection_matches_full_sort():
+    import numpy as np
+
+    from starling.operators.topk import _best_k
+
+    rng = np.random.default_rng(0)
+    for _ in range(300):
+        rows, n, k = rng.integers(1, 20), rng.integers(1, 60), rng.integers(1, 15)
+        scores = rng.integers(0, 6, (rows, n)).astype(float)  # few values: many ties
+        scores[rng.random((rows, n)) < 0.2] = -np.inf  # excluded candidates
+        ids = np.arange(n) * 3 + 1
+        for cand_ids in (ids, np.broadcast_to(ids, scores.shape).copy()):
+            chosen, valid = _best_k(scores, cand_ids, k)
+            for r in range(rows):
+                expected = np.lexsort((ids, -scores[r]))[: min(k, n)]
+                assert list(chosen[r]) == list(expected)
+                assert list(valid[r]) == list(np.isfinite(scores[r, expected]))
