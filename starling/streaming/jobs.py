@@ -151,24 +151,66 @@ def _windowed_counts(stream: DataFrame, length_hours: int) -> DataFrame:
 _WINDOW_SCHEMA = "start_s bigint, item_id bigint, arrival bigint, ratings bigint, rating_sum bigint"
 
 
+def _hourly_result(rows: DataFrame) -> DataFrame:
+    per = rows.groupBy("start_s", "item_id").agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"))
+    return per.select(
+        F.timestamp_seconds("start_s").alias("window_start"),
+        F.timestamp_seconds(F.col("start_s") + 3600).alias("window_end"),
+        "item_id",
+        "ratings",
+        (F.col("rating_sum") / F.col("ratings")).alias("mean"),
+    )
+
+
+# A window can still gain rows until an hour after its end (lateness rule) plus the
+# one-hour watermark on arrivals; after that it is final.
+_CLOSE_AFTER_START_S = 3 * 3600
+_CLOCK_SCHEMA = "clock bigint"
+# The upsert log is partitioned by 30-day spans of event time, so closing windows reads one or two spans.
+_SPAN_S = 30 * 86400
+
+
 def hourly_movie_counts(stream: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> Job:
-    """Ratings and mean per movie and UTC hour of event time, late arrivals dropped per window."""
-    log = UpsertLog(out_root, ["start_s", "item_id", "arrival"])
-    q = _start(_windowed_counts(stream, 1), log.write, checkpoint, mode="update", once=once)
+    """Ratings and mean per movie and UTC hour of event time, late arrivals dropped per window.
 
-    def read(spark: SparkSession) -> DataFrame:
-        per = log.read(spark, _WINDOW_SCHEMA).groupBy("start_s", "item_id").agg(
-            F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum")
-        )
-        return per.select(
-            F.timestamp_seconds("start_s").alias("window_start"),
-            F.timestamp_seconds(F.col("start_s") + 3600).alias("window_end"),
-            "item_id",
-            "ratings",
-            (F.col("rating_sum") / F.col("ratings")).alias("mean"),
-        )
+    The result table is kept by upserts and is complete at any time.  In
+    addition, each micro-batch appends to ``<out>/closed`` the windows that
+    became final in it: windows starting at least three hours before the
+    start of the latest arrival hour among the rows counted so far.  The upsert log is partitioned by
+    30-day spans of event time, so finding those windows reads only the spans concerned.
+    """
+    log = UpsertLog(f"{out_root}/counts", ["start_s", "item_id", "arrival"], partition_by=("span",))
+    closed = AppendLog(f"{out_root}/closed")
+    clock_log = AppendLog(f"{out_root}/_clock")
 
-    return Job(q, read)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.withColumn("span", F.floor(F.col("start_s") / _SPAN_S)).persist()
+        log.write(batch, batch_id)
+        seen = clock_log.read(spark, f"{_CLOCK_SCHEMA}, batch_id bigint").where(F.col("batch_id") < batch_id)
+        before = seen.agg(F.max("clock")).first()[0]
+        newest = batch.agg(F.max("arrival")).first()[0]
+        batch.unpersist()
+        clock = max(c for c in (before, newest // 1_000_000 if newest is not None else None, 0) if c is not None)
+        clock_log.write(spark.createDataFrame([(clock,)], _CLOCK_SCHEMA), batch_id)
+        low, high = (before or 0) - _CLOSE_AFTER_START_S, clock - _CLOSE_AFTER_START_S
+        if high <= low:
+            return
+        spans = F.col("span").between(low // _SPAN_S, high // _SPAN_S)
+        window = (F.col("start_s") > low) & (F.col("start_s") <= high)
+        rows = log.read(spark, _WINDOW_SCHEMA, where=spans & window)
+        closed.write(_hourly_result(rows), batch_id)
+
+    q = _start(_windowed_counts(stream, 1), sink, checkpoint, mode="update", once=once)
+    return Job(q, lambda spark: _hourly_result(log.read(spark, _WINDOW_SCHEMA)))
+
+
+_CLOSED_SCHEMA = "window_start timestamp, window_end timestamp, item_id bigint, ratings bigint, mean double"
+
+
+def closed_hourly_windows(spark: SparkSession, out_root: str) -> DataFrame:
+    """The append-only table of hourly windows that were final when written."""
+    return AppendLog(f"{out_root}/closed").read(spark, _CLOSED_SCHEMA)
 
 
 def _sliding_counts(stream: DataFrame, length_hours: int) -> DataFrame:

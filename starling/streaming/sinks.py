@@ -19,11 +19,15 @@ from pyspark.sql.utils import AnalysisException
 
 
 class AppendLog:
-    def __init__(self, root: str):
+    def __init__(self, root: str, partition_by: tuple[str, ...] = ()):
         self.root = root.rstrip("/")
+        self.partition_by = partition_by
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id:012d}")
+        writer = batch.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/batch_id={batch_id:012d}")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All batch outputs; the ``batch_id`` folder column is kept only if ``schema`` names it."""
@@ -35,12 +39,15 @@ class AppendLog:
 
 
 class UpsertLog(AppendLog):
-    def __init__(self, root: str, keys: list[str]):
-        super().__init__(root)
+    def __init__(self, root: str, keys: list[str], partition_by: tuple[str, ...] = ()):
+        super().__init__(root, partition_by)
         self.keys = keys
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str, where=None) -> DataFrame:
+        """Latest row per key; ``where`` filters before the reduction (and prunes partitions)."""
         rows = super().read(spark, f"{schema}, batch_id bigint")
-        values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        if where is not None:
+            rows = rows.where(where)
+        values = [c for c in rows.columns if c not in self.keys and c != "batch_id" and c not in self.partition_by]
         latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
