@@ -176,8 +176,9 @@ def hourly_movie_counts(stream: DataFrame, out_root: str, checkpoint: str, once:
     The result table is kept by upserts and is complete at any time.  In
     addition, each micro-batch appends to ``<out>/closed`` the windows that
     became final in it: windows starting at least three hours before the
-    start of the latest arrival hour among the rows counted so far.  The upsert log is partitioned by
-    30-day spans of event time, so finding those windows reads only the spans concerned.
+    start of the latest arrival hour among the rows counted so far.  The
+    upsert log is partitioned by 30-day spans of event time, so finding
+    those windows reads only the spans concerned.
     """
     log = UpsertLog(f"{out_root}/counts", ["start_s", "item_id", "arrival"], partition_by=("span",))
     closed = AppendLog(f"{out_root}/closed")
