@@ -140,3 +140,22 @@ def test_top_k_slices_agree_with_single_broadcast(spark, data_dir):
 
     assert rows(top_k_per_row(users, items, 10, max_broadcast_rows=23)) == rows(top_k_per_row(users, items, 10))
     assert rows(top_k_per_broadcast(users, items, 10, max_broadcast_rows=23)) == rows(top_k_per_broadcast(users, items, 10))
+
+
+def test_model_recovers_planted_ratings(spark, data_root):
+    """Held-out accuracy on ratings planted from rank-3 stand-in vectors over the real rating pairs."""
+    from starling.operators.factors import fit_factors, score_with_factors
+    from starling.operators.metrics import rmse_summary
+    from starling.plans.candidates import with_holdout_split
+    from starling.plans.fixed_factors import stand_in_score
+
+    pairs = model_ratings(clean_ratings(spark, f"{data_root}/sf0.01")).select("user_id", "item_id")
+    planted = with_holdout_split(pairs).withColumn(
+        "rating", stand_in_score(F.col("user_id"), F.col("item_id")).cast("float")
+    )
+    train = planted.where("split = 'train'").drop("split")
+    test = planted.where("split = 'test'").drop("split")
+    model = fit_factors(train)
+    summary = rmse_summary(score_with_factors(test, model)).first()
+    spread = test.agg(F.stddev("rating")).first()[0]
+    assert summary.rmse_clean < 0.5 * spread
