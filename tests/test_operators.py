@@ -208,3 +208,22 @@ def test_exact_top_k_selection_matches_full_sort():
                 expected = np.lexsort((ids, -scores[r]))[: min(k, n)]
                 assert list(chosen[r]) == list(expected)
                 assert list(valid[r]) == list(np.isfinite(scores[r, expected]))
+
+
+def test_candidate_and_title_rules(spark):
+    from starling.plans.candidates import non_raters, unrated_items
+
+    # Made-up clean ratings: viewer 1 rated every movie, viewer 2 rated one.
+    clean = spark.createDataFrame(
+        [(1, 10, 5), (1, 11, 4), (1, 12, 3), (2, 10, 2)], "user_id bigint, item_id bigint, rating int"
+    )
+    assert unrated_items(clean, 1).count() == 0
+    assert sorted(r.item_id for r in unrated_items(clean, 2).collect()) == [11, 12]
+    # An unknown viewer gets every rated movie; a catalogue movie nobody rated is never a candidate.
+    assert sorted(r.item_id for r in unrated_items(clean, 99).collect()) == [10, 11, 12]
+    assert sorted(r.user_id for r in non_raters(clean, 11).collect()) == [2]
+
+    scored = spark.createDataFrame([(10, 0.5), (77, 0.9)], "item_id bigint, prediction double")
+    catalogue = spark.createDataFrame([(10, "Ten (1990)")], "item_id bigint, title string")
+    titled = {r.item_id: r.title for r in rel.attach_titles(scored, catalogue).collect()}
+    assert titled == {10: "Ten (1990)", 77: None}
