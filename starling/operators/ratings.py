@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starling.operators.joins import bounded_broadcast
 from starling.sources.tables import RATING_COLUMNS
 
 # 2000-01-01T00:00:00Z: ratings stamped earlier than this are junk times.
@@ -107,13 +108,14 @@ def with_validation(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -
     """Append ``reason`` (NULL for passing rows) to every rating row.
 
     The known-id lookups are left joins against the distinct ids of each
-    table, so rows never multiply.  Spark broadcasts an id list when its
-    statistics are under the broadcast threshold and adaptive execution
-    re-plans at run time; a hot movie is split by the skew-join handling when
-    a sort-merge join is chosen.
+    table, so rows never multiply.  The viewer list grows with the data and
+    is joined as Spark sees fit (adaptive execution splits skewed partitions
+    of a sort-merge join); the movie list is broadcast after a size check.
     """
     viewer_ids = viewers.select("user_id").distinct().withColumn("_viewer_known", F.lit(True))
-    movie_ids = movies.select("item_id").distinct().withColumn("_movie_known", F.lit(True))
+    # The movie list is bounded by the catalogue: broadcasting it (after a
+    # count check) keeps the most-rated movie from loading one join task.
+    movie_ids, _ = bounded_broadcast(movies.select("item_id").distinct().withColumn("_movie_known", F.lit(True)))
     joined = ratings.join(viewer_ids, "user_id", "left").join(movie_ids, "item_id", "left")
     reason = validation_reason(
         F.coalesce(F.col("_viewer_known"), F.lit(False)),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.joins import bounded_broadcast
 from starling.operators.metrics import rmse_summary
 from starling.operators.relational import attach_titles, top_k
 from starling.operators.topk import top_k_per_row
@@ -43,7 +44,7 @@ def stand_in_score(user_id: Column, item_id: Column) -> Column:
 def _known(df: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     """Add ``_uk`` / ``_ik``: whether the row's viewer and movie have stand-in vectors."""
     viewer_ids = tables.viewers(spark, data_dir).select("user_id").distinct().withColumn("_uk", F.lit(True))
-    movie_ids = tables.movies(spark, data_dir).select("item_id").distinct().withColumn("_ik", F.lit(True))
+    movie_ids, _ = bounded_broadcast(tables.movies(spark, data_dir).select("item_id").distinct().withColumn("_ik", F.lit(True)))
     return df.join(viewer_ids, "user_id", "left").join(movie_ids, "item_id", "left")
 
 

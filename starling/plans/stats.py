@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.functions.columns import cubed, square
+from starling.operators.joins import bounded_broadcast
 from starling.plans.common import (
     CLEAN_RATINGS_SQL,
     LATEST_PROFILES_SQL,
@@ -225,8 +226,11 @@ FROM ({CLEAN_RATINGS_SQL}) c GROUP BY item_id
 def _per_viewer_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings reduced to (user_id, genre_id): count and rating sum."""
     clean = clean_ratings(spark, data_dir)
+    # One row per (movie, genre): bounded by the catalogue, so it is broadcast
+    # after a count check and the most-rated movie never loads one join task.
+    genre_rows, _ = bounded_broadcast(movie_genres(tables.movies(spark, data_dir)))
     return (
-        clean.join(movie_genres(tables.movies(spark, data_dir)), "item_id")
+        clean.join(genre_rows, "item_id")
         .groupBy("user_id", "genre_id")
         .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
     )
