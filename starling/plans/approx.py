@@ -15,8 +15,13 @@ from starling.functions.columns import day_of_epoch_seconds
 from starling.operators.ratings import valid_star
 from starling.sources import tables
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.02
+# Relative standard deviation of the distinct-count sketches.  About 99% of
+# estimates fall within 2.6 standard deviations, so these keep 99% of groups
+# within 10% (per movie) and 5% (per day).  A smaller rsd costs memory per
+# group: the per-movie sketch is kept small because there is one per movie in
+# every task's partial aggregate, while there are only a few thousand days.
+MOVIE_DISTINCT_RSD = 0.03
+DAY_DISTINCT_RSD = 0.01
 
 # Stratified sampling fractions by star value: rare low ratings are kept.
 SAMPLE_FRACTIONS = {1: 1.0, 2: 0.5, 3: 0.1, 4: 0.1, 5: 0.1}
@@ -26,14 +31,14 @@ def _valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.movie_ratings(spark, data_dir).where(valid_star())
 
 
-def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str, rsd: float = MOVIE_DISTINCT_RSD) -> DataFrame:
     """Estimated distinct viewers per movie among valid rating rows."""
     return _valid_rows(spark, data_dir).groupBy("item_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("viewers_est")
     )
 
 
-def approx_daily_active_raters(spark: SparkSession, data_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_raters(spark: SparkSession, data_dir: str, rsd: float = DAY_DISTINCT_RSD) -> DataFrame:
     """Estimated distinct viewers per UTC day of rated_at among valid, timed rows."""
     rows = _valid_rows(spark, data_dir).where(F.col("rated_at").isNotNull())
     return rows.groupBy(day_of_epoch_seconds("rated_at").alias("day")).agg(
