@@ -16,6 +16,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def dataset(root: str, name: str) -> str:
+    """Folder of a data set; the small dirty copy ``odd`` falls back to sf0.01 where it is absent."""
+    path = os.path.join(root, name)
+    if name == "odd" and not os.path.isdir(path):
+        return os.path.join(root, "sf0.01")
+    return path
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

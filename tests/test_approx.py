@@ -6,11 +6,12 @@ import duckdb
 import pytest
 
 from starling.plans import approx, graph, housing
+from tests import oracle
 
 
 @pytest.fixture(scope="module")
 def data_dir(data_root):
-    return f"{data_root}/odd"
+    return oracle.dataset(data_root, "odd")
 
 
 def _exact(data_dir, sql):
@@ -93,9 +94,7 @@ def test_components_match_union_find(spark, data_root):
 def test_pair_sums_across_many_blocks_match_self_join(spark, data_root):
     from starling.operators.cooccurrence import item_pair_sums
     from starling.plans.common import CLEAN_RATINGS_SQL, clean_ratings
-    from tests import oracle
-
-    data_dir = f"{data_root}/odd"
+    data_dir = oracle.dataset(data_root, "odd")
     # Blocks of 37 items force many block pairs, including pairs of distinct blocks.
     got = item_pair_sums(clean_ratings(spark, data_dir).select("user_id", "item_id", "rating"), block_items=37)
     sql = f"""WITH c AS ({CLEAN_RATINGS_SQL})

@@ -4,10 +4,11 @@ import uuid
 
 from starling.plans import deliveries
 from starling.runtime import checkpoint_root
+from tests import oracle
 
 
 def test_merge_rerun_is_idempotent(spark, data_root):
-    data_dir = f"{data_root}/odd"
+    data_dir = oracle.dataset(data_root, "odd")
     root = f"{checkpoint_root(spark)}/test-merge-{uuid.uuid4().hex}"
     first = sorted(map(tuple, deliveries.merge_rating_deliveries(spark, data_dir, state_root=root).collect()))
     second = sorted(map(tuple, deliveries.merge_rating_deliveries(spark, data_dir, state_root=root).collect()))
@@ -15,7 +16,7 @@ def test_merge_rerun_is_idempotent(spark, data_root):
 
 
 def test_incremental_totals_skip_applied_files(spark, data_root):
-    data_dir = f"{data_root}/odd"
+    data_dir = oracle.dataset(data_root, "odd")
     root = f"{checkpoint_root(spark)}/test-totals-{uuid.uuid4().hex}"
     first = sorted(map(tuple, deliveries.incremental_movie_stats(spark, data_dir, state_root=root).collect()))
     from starling.operators.storage import VersionedTable
@@ -32,7 +33,7 @@ def test_layered_merge_compacts_to_the_same_table(spark, data_root):
     from starling.operators.ratings import valid_star
     from starling.sources import tables
 
-    data_dir = f"{data_root}/odd"
+    data_dir = oracle.dataset(data_root, "odd")
     root = f"{checkpoint_root(spark)}/test-layers-{uuid.uuid4().hex}"
     table = LayeredTable(spark, root)
     target = tables.movie_ratings(spark, data_dir).where(valid_star()).select("user_id", "item_id", "rating", "rated_at")

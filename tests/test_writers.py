@@ -10,10 +10,11 @@ from starling.sources.housing import write_housing
 from starling.sources.movies import write_movies
 from starling.sources.rating_lines import parse_rating_lines, write_ingested
 from starling.sources.viewers import write_current_profiles, write_viewers
+from tests import oracle
 
 
 def test_writers_round_trip(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/odd"
+    data_dir = oracle.dataset(data_root, "odd")
     out = str(tmp_path)
 
     clean = cleaning.dedup_latest_ratings(spark, data_dir)
@@ -72,7 +73,7 @@ def test_jobs_read_a_stored_clean_table(spark, data_root, tmp_path):
     folder = tmp_path / "data"
     folder.mkdir()
     for name in ("movie_ratings", "movies"):
-        shutil.copy(f"{data_root}/odd/{name}.parquet", folder / f"{name}.parquet")
+        shutil.copy(f"{oracle.dataset(data_root, 'odd')}/{name}.parquet", folder / f"{name}.parquet")
     derived = sorted(map(tuple, stats.movie_rating_stats(spark, str(folder)).collect()))
     write_clean_ratings(cleaning.dedup_latest_ratings(spark, str(folder)), str(folder / "clean_ratings.parquet"))
     assert "clean_ratings.parquet" in clean_ratings(spark, str(folder)).inputFiles()[0]
