@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starling.operators.ratings import valid_star
 from starling.operators.storage import LayeredTable, VersionedTable, distinct_values, pending_inputs
-from starling.runtime import work_folder
+from starling.runtime import cut_lineage, work_folder
 from starling.sources import tables
 from starling.sources.rating_lines import LINE_REASONS, parse_rating_lines
 
@@ -141,11 +141,9 @@ SELECT user_id, item_id, rating, rated_at FROM (
 
 
 def _file_totals(good_lines: DataFrame) -> DataFrame:
-    return good_lines.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("ratings"),
-        F.sum("rating").cast("bigint").alias("rating_sum"),
-        F.count_distinct("file_name").alias("files"),
-        F.max("file_name").alias("last_file"),
+    """Per (file, movie): good lines and their rating sum, in one pass over the lines."""
+    return good_lines.groupBy("file_name", "item_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.sum("rating").cast("bigint").alias("rating_sum")
     )
 
 
@@ -168,22 +166,27 @@ def merge_movie_totals(summary: DataFrame, delta: DataFrame) -> DataFrame:
 def incremental_movie_stats(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
     """Per-movie totals maintained by merging one delivery file at a time into a stored summary.
 
-    The summary has one row per movie, so each merge rewrites a table bounded
-    by the catalogue while the delivery side is read with a pushed-down
-    ``file_name`` filter.
+    The delivery lines are parsed and reduced to per-(file, movie) totals in
+    one pass and checkpointed; each file's merge then reads only its own
+    small slice of those totals and rewrites a summary bounded by the
+    catalogue.  Files already in the commit log are skipped.
     """
     table = VersionedTable(spark, state_root or work_folder(spark, "movie_totals"))
-    good = _good_lines(spark, data_dir)
-    files = distinct_values(tables.rating_lines(spark, data_dir), "file_name")
     version, applied = table.state()
     if version is None:
         empty = spark.createDataFrame([], "item_id bigint, ratings bigint, rating_sum bigint, files bigint, last_file string")
         table.commit(empty, ["<initial>"], 0)
         version = 0
-    for name in pending_inputs(files, applied):
-        delta = _file_totals(good.where(F.col("file_name") == name))
-        version += 1
-        table.commit(merge_movie_totals(table.read(version - 1), delta), [name], version)
+    files = distinct_values(tables.rating_lines(spark, data_dir), "file_name")
+    todo = pending_inputs(files, applied)
+    if todo:
+        per_file = cut_lineage(_file_totals(_good_lines(spark, data_dir).where(F.col("file_name").isin(todo))))
+        for name in todo:
+            delta = per_file.where(F.col("file_name") == name).select(
+                "item_id", "ratings", "rating_sum", F.lit(1).cast("bigint").alias("files"), F.col("file_name").alias("last_file")
+            )
+            version += 1
+            table.commit(merge_movie_totals(table.read(version - 1), delta), [name], version)
     final = table.read(version)
     return final.select(
         "item_id", "ratings", "rating_sum", (F.col("rating_sum") / F.col("ratings")).alias("mean"), "files", "last_file"
