@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.operators import ratings as R
+from starling.operators.relational import distinct_keys, filter_equals, preview
 from starling.plans.common import (
     CLEAN_RATINGS_SQL,
     LATEST_PROFILES_SQL,
@@ -97,7 +98,7 @@ FROM ({_VALIDATED_SQL}) t GROUP BY 1
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` rating rows in arrival order (a top-n, not a full sort)."""
     order = [F.col(c).asc_nulls_first() for c in ("received_at", "user_id", "item_id", "rating", "rated_at")]
-    return tables.movie_ratings(spark, data_dir).orderBy(*order).limit(n)
+    return preview(tables.movie_ratings(spark, data_dir).orderBy(*order), n)
 
 
 PREVIEW_ROWS_SQL = """
@@ -110,7 +111,7 @@ LIMIT 5
 
 def distinct_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item_id that occurs in the rating table, valid rating or not."""
-    return tables.movie_ratings(spark, data_dir).select("item_id").distinct()
+    return distinct_keys(tables.movie_ratings(spark, data_dir), "item_id")
 
 
 DISTINCT_RATED_MOVIES_SQL = "SELECT DISTINCT item_id FROM movie_ratings"
@@ -121,8 +122,8 @@ def user_rated_history(spark: SparkSession, data_dir: str, user_id: int = 1) ->
 
     The equality filter reaches the Parquet scan as a pushed filter.
     """
-    r = tables.movie_ratings(spark, data_dir)
-    return r.where((F.col("user_id") == user_id) & R.valid_star()).select("item_id").distinct()
+    own = filter_equals(tables.movie_ratings(spark, data_dir), "user_id", user_id)
+    return distinct_keys(own.where(R.valid_star()), "item_id")
 
 
 USER_RATED_HISTORY_SQL = "SELECT DISTINCT item_id FROM movie_ratings WHERE user_id = 1 AND rating BETWEEN 1 AND 5"

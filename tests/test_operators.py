@@ -227,3 +227,12 @@ def test_candidate_and_title_rules(spark):
     catalogue = spark.createDataFrame([(10, "Ten (1990)")], "item_id bigint, title string")
     titled = {r.item_id: r.title for r in rel.attach_titles(scored, catalogue).collect()}
     assert titled == {10: "Ten (1990)", 77: None}
+
+
+def test_projection_helpers(spark):
+    df = spark.createDataFrame([(1, 10), (2, 20), (2, 20)], "a int, b int")
+    assert rel.project(df, F.col("b").alias("x")).columns == ["x"]
+    assert rel.with_constant(df, "user_id", 688).select("user_id").distinct().first()[0] == 688
+    assert [r.a for r in rel.filter_equals(df, "a", 2).collect()] == [2, 2]
+    assert sorted(r.a for r in rel.distinct_keys(df, "a").collect()) == [1, 2]
+    assert rel.preview(df.orderBy("a"), 1).first().a == 1
