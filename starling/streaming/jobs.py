@@ -95,7 +95,8 @@ def dedup_ratings(stream: DataFrame, out_root: str, checkpoint: str, once: bool
 
 def late_rating_counts(stream: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> Job:
     """Rows per UTC arrival day split by how late they arrived after being rated."""
-    delay = F.unix_micros("received_at") - F.col("rated_at") * 1_000_000
+    # Decimal arithmetic: any bigint rated_at, however absurd, compares without overflow.
+    delay = F.unix_micros("received_at").cast("decimal(38,0)") - F.col("rated_at").cast("decimal(38,0)") * 1_000_000
     hour, day = 3600 * 1_000_000, 86400 * 1_000_000
     counts = (
         stream.withWatermark("received_at", "1 hour")
