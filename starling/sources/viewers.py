@@ -92,8 +92,11 @@ def profile_history(typed: DataFrame) -> DataFrame:
         order.append(F.col(c).desc_nulls_first())
     w = Window.partitionBy("user_id").orderBy(*order)
     nxt = F.lead("updated_at").over(w)
+    # Partitioning by viewer once serves both the de-duplication (a viewer's
+    # duplicates share its id) and the per-viewer window: one shuffle.
     return (
-        typed.dropDuplicates(list(VIEWER_COLUMNS))
+        typed.repartition("user_id")
+        .dropDuplicates(list(VIEWER_COLUMNS))
         .select(
             "user_id",
             F.row_number().over(w).cast("int").alias("seq"),
