@@ -68,24 +68,34 @@ SELECT month, new_viewers, CAST(sum(new_viewers) OVER (ORDER BY month) AS BIGINT
 
 
 def viewer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active viewers of each first-month cohort in each later month, with retention."""
-    active = _timed(spark, data_dir).select("user_id", month_of_epoch_seconds("rated_at").alias("month")).distinct()
-    cohorts = _first_months(spark, data_dir)
-    sizes = cohorts.groupBy(F.col("first_month").alias("cohort_month")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    """Active viewers of each first-month cohort in each later month, with retention.
+
+    The distinct (viewer, month) activity is partitioned by viewer once; the
+    cohort (first month) then comes from a window on that same partitioning,
+    and cohort sizes are the month-0 cells of the grid, so no join is needed.
+    """
+    active = (
+        _timed(spark, data_dir)
+        .select("user_id", month_of_epoch_seconds("rated_at").alias("month"))
+        .repartition("user_id")
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    with_cohort = active.withColumn("cohort_month", first)
     months_since = (
-        (F.year("month") - F.year("first_month")) * 12 + (F.month("month") - F.month("first_month"))
+        (F.year("month") - F.year("cohort_month")) * 12 + (F.month("month") - F.month("cohort_month"))
     ).cast("int")
-    grid = (
-        active.join(cohorts, "user_id")
-        .groupBy(F.col("first_month").alias("cohort_month"), months_since.alias("months_since"))
-        .agg(F.count(F.lit(1)).alias("active"))
+    grid = with_cohort.groupBy("cohort_month", months_since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active")
     )
-    return grid.join(sizes, "cohort_month").select(
+    # Every viewer is active in its own first month, so month 0 counts the cohort.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return grid.select(
         "cohort_month",
         "months_since",
         "active",
-        "cohort_size",
-        (F.col("active") / F.col("cohort_size")).alias("retention"),
+        size.alias("cohort_size"),
+        (F.col("active") / size).alias("retention"),
     )
 
 
