@@ -19,11 +19,11 @@ field_text = st.one_of(
 
 
 def _nearest_float32(text: str) -> float:
-    """The float32 nearest to the exact decimal value (inputs here are never halfway cases)."""
+    """The float32 nearest to the exact decimal value; halfway cases go to the even significand."""
     exact = Decimal(text)
     guess = np.float32(float(exact))
     around = [np.nextafter(guess, np.float32(-np.inf)), guess, np.nextafter(guess, np.float32(np.inf))]
-    return float(min(around, key=lambda f: abs(Decimal(float(f)) - exact)))
+    return float(min(around, key=lambda f: (abs(Decimal(float(f)) - exact), int(np.float32(f).view(np.uint32)) & 1)))
 
 
 def _python_parse(line: str):
