@@ -33,6 +33,8 @@ FIT_DOCUMENTS = 8_000
 FIT_CHARS = 20_000
 SHORTEST, LONGEST = 3, 8
 LEAST_PRECISION = 0.9
+CAUTION = 1.0
+SURE_TEXTS = 10
 KNOWN_PIECES = 400_000
 
 INSULTS = "idiot idiots moron morons imbecile scumbag scum asshole bastard bitch loser dumbass retard arschloch idioten trottel wichser connard salaud salope abruti gilipollas cabrón imbécil".split()
@@ -46,8 +48,9 @@ END, TARGET, NEGATION, REPORT, THREAT, FIRST_INSULT = range(6)
 # Clause kinds: what a clause has around an insult, and the same for threats.
 PLAIN, AIMED, NEGATED, REPORTED = range(4)
 # Weights of the kinds before any label is seen, insults then threats, and the bias.
-PRIOR = np.array([3.0, 3.5, 1.0, 1.0, 0.5, 3.5, 0.5, 0.5, -4.0])
+PRIOR = np.array([7.0, 8.0, 4.0, 3.0, 1.5, 8.0, 2.0, 2.0, -5.0])
 PRIOR_STRENGTH = 0.05
+SATURATION = 1.5  # further matches of a kind add less and less
 WORD = re.compile(r"\w+|[.!?;:\n]")
 
 
@@ -93,9 +96,8 @@ class WordTransducer:
 
 
 def beginnings(word: str) -> list[str]:
-    """Beginnings of a word that the lexicon may hold, and the whole word with its end mark."""
-    whole = word + "$"
-    return [whole[:n] for n in range(SHORTEST, min(LONGEST, len(word)) + 1)] + [whole]
+    """Beginnings of a word that the lexicon may hold, each shorter than the word, and the whole word with its end mark."""
+    return [word[:n] for n in range(SHORTEST, min(LONGEST + 1, len(word)))] + [word + "$"]
 
 
 def clause_sums(symbols: list[int], weights: list[float]) -> np.ndarray:
@@ -131,7 +133,7 @@ def text_features(column: pa.Array, words: WordTransducer, weights: list[float])
     features[:, -1] = 1
     hit = np.concatenate(([0], np.cumsum(symbols >= THREAT)))
     for row in np.flatnonzero(hit[offsets[1:]] > hit[offsets[:-1]]).tolist():
-        features[row, :-1] = np.log1p(clause_sums(symbols[offsets[row] : offsets[row + 1]].tolist(), weights))
+        features[row, :-1] = 1 - np.exp(-SATURATION * clause_sums(symbols[offsets[row] : offsets[row + 1]].tolist(), weights))
     return features
 
 
@@ -161,7 +163,7 @@ def learn_insults(toxic: list[str], clean: list[str]) -> dict[str, float]:
             return 0.0
         return n * math.log(n / (n + c) / share) + (c * math.log(c / (n + c) / (1 - share)) if c else 0.0)
 
-    strong = {b for b in bad if evidence(b) > math.log(len(bad))}
+    strong = {b for b in bad if evidence(b) > math.log(len(bad)) + CAUTION}
     longer: dict[str, list[str]] = {}
     for b in strong:
         longer.setdefault(b[:-1], []).append(b)
@@ -171,7 +173,8 @@ def learn_insults(toxic: list[str], clean: list[str]) -> dict[str, float]:
         # The most exact beginning that still covers nearly the same texts.
         while nxt := [x for x in longer.get(b, []) if bad[x] >= 0.9 * bad[b]]:
             b = nxt[0]
-        insults[b] = bad[b] / (bad[b] + good[b])
+        # A beginning seen in few texts weighs less.
+        insults[b] = min(1.0, bad[b] / SURE_TEXTS) * bad[b] / (bad[b] + good[b])
     return {b: w for b, w in insults.items() if good[b] <= bad.get(b, 1)}
 
 
