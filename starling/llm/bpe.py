@@ -110,7 +110,7 @@ class BytePairEncoder:
         n, ranks = len(word), self.ranks
         end = list(range(1, n + 1))  # end[i]: where the part that starts at i ends; 0 once it is merged away
         before = list(range(-1, n))
-        heap = [(ranks[word[i : i + 2]], i, i + 2) for i in range(n - 1) if word[i : i + 2] in ranks]
+        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
             _, i, stop = heapq.heappop(heap)
@@ -132,7 +132,7 @@ class BytePairEncoder:
 
     def piece(self, text: str) -> list[int]:
         ids: list[int] = []
-        for part in self.split(text):
+        for part in (text,) if text[1:].isalpha() and text[0] == " " else self.split(text):
             word = part.encode("utf-8", "replace")
             whole = self.whole.find(word)
             ids.extend(self.merge(word) if whole < 0 else (whole,))

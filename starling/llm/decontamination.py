@@ -3,7 +3,8 @@
 A passage of n bytes that a document holds with at most k edits shares at least
 ``n + 1 - q (k + 1)`` q-grams with it, and these lie on diagonals that differ by
 at most k.  So shared q-grams are counted in overlapping bands of diagonals, and
-only bands that reach this number are aligned.  The filter never misses a passage
+only bands that reach this number are aligned.  The commonest q-grams of a
+passage are not counted, and the number falls by as many.  The filter never misses a passage
 within its edit budget, and the alignment decides.
 
 Texts are compared in ASCII lower case.  Every document is scanned in one pass
@@ -27,6 +28,7 @@ EDIT_SHARE = 0.1
 SHORTEST_PASSAGE = 50
 PASSAGES_AT_ONCE = 2000
 FILTER_BITS = 22
+FEWEST_SHARED = 6
 LOWER = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), np.arange(65, 91)).astype(np.uint8)
 
 
@@ -48,10 +50,17 @@ class PassageIndex:
         self.lengths = np.array([len(p) for p in passages])
         # The share of edits allowed, less where the q-gram count could not tell any more.
         self.budget = np.minimum((EDIT_SHARE * self.lengths).astype(np.int64), self.lengths // Q - 1)
-        self.least = self.lengths + 1 - Q * (self.budget + 1)
+        least = self.lengths + 1 - Q * (self.budget + 1)
         words = np.concatenate([grams(p)[: len(p) - Q + 1] for p in self.passages])
         counts = self.lengths - Q + 1
         item, place = np.repeat(np.arange(len(passages)), counts), ragged(np.zeros(len(passages), np.int64), counts)
+        # Grams that many passages hold are left out of each passage, and its bound falls by as many.
+        self.least = np.minimum(least, FEWEST_SHARED)
+        _, same, common = np.unique(words, return_inverse=True, return_counts=True)
+        order = np.lexsort((-common[same], item))
+        rank = place  # of each passage's grams, the commonest first
+        keep = order[rank >= (least - self.least)[item]]
+        words, item, place = words[keep], item[keep], place[keep]
         order = np.argsort(words, kind="stable")
         self.item, self.place = item[order], place[order]
         self.words, self.first, self.count = np.unique(words[order], return_index=True, return_counts=True)
@@ -77,18 +86,29 @@ class PassageIndex:
         # A band is two steps wide and starts at every step, so each q-gram counts in two bands.
         bands, hits = np.unique(np.concatenate((key, key - (band > 0))), return_counts=True)
         item = (bands >> 32) % len(self.passages)
+        done = set()
         for key, i in zip(bands[hits >= self.least[item]].tolist(), item[hits >= self.least[item]].tolist()):
+            if key >> 32 in done:
+                continue  # the neighbouring band has found it
             row, step, size = (key >> 32) // len(self.passages), int(self.budget[i]) + 1, int(self.lengths[i])
             first = (key & 0xFFFFFFFF) * step - int(self.lengths.max())
-            edits = self.align(self.passages[i], data, int(rows[row]), int(rows[row + 1]), first - step, first + 3 * step)
+            edits = self.align(i, data, int(rows[row]), int(rows[row + 1]), first - step, first + 3 * step)
             if edits <= self.budget[i]:
+                done.add(key >> 32)
                 yield row, i, edits
 
-    @staticmethod
-    def align(passage: np.ndarray, data: np.ndarray, start: int, stop: int, first: int, last: int) -> int:
-        """Fewest edits that turn ``passage`` into a stretch of ``data[start:stop]`` on diagonals ``first`` to ``last``."""
-        if passage.tobytes() in data[max(start, first) : max(start, min(stop, last + len(passage)))].tobytes():
+    def align(self, i: int, data: np.ndarray, start: int, stop: int, first: int, last: int) -> int:
+        """Fewest edits that turn passage ``i`` into a stretch of ``data[start:stop]`` on diagonals ``first`` to ``last``.
+
+        The passage's length stands for any number beyond the edit budget.
+        """
+        passage = self.passages[i]
+        region = data[max(start, first) : max(start, min(stop, last + len(passage)))]
+        if passage.tobytes() in region.tobytes():
             return 0
+        # The bound over all q-grams of the passage, the common ones included.
+        if np.isin(grams(passage)[: 1 - Q], grams(region)).sum() < self.lengths[i] + 1 - Q * (self.budget[i] + 1):
+            return len(passage)
         width = last - first + 1
         text = np.zeros(width + len(passage), np.int64) - 1
         a, b = max(start, first), min(stop, first + len(text))

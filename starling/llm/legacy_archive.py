@@ -6,13 +6,14 @@ is the length of the record.  WARC records need more than ARC keeps, so record
 identifiers, timestamps and digests are derived from what is there.
 
 Of records with equal payloads one keeps it and the others become revisit
-records that refer to it.  Archives are plain, uncompressed WARC files written
-by Spark's text writer, so they reach any store and survive lost executors.
+records that refer to it.  Archives are gzip-compressed WARC files
+written by Spark's text writer, so they reach any store and survive lost executors.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -127,12 +128,12 @@ def write_warc(records: DataFrame, path: str, order: str, least_revisit_bytes: i
     # The writer ends each row with the last line feed of the record.
     text = F.concat(head.cast("binary"), F.col("block"), F.lit("\r\n\r").cast("binary")).cast("string")
     written = joined.withColumn("block", block).select(text.alias("value"))
-    written.write.option("lineSep", "\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    written.write.option("lineSep", "\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def parse_warc(data: memoryview) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers, by lower-case name, and block of every record of one WARC file."""
-    raw, at = bytes(data), 0
+def parse_warc(raw: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers, by lower-case name, and block of every record of one WARC file, compressed or not."""
+    raw, at = gzip.decompress(raw) if raw.startswith(b"\x1f\x8b") else raw, 0
     while at < len(raw):
         end = raw.index(b"\r\n\r\n", at)
         lines = raw[at:end].decode("utf-8", "replace").split("\r\n")
@@ -153,7 +154,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for archive in batch.column("content"):
                 rows = []
-                for head, block in parse_warc(archive.as_buffer()):
+                for head, block in parse_warc(archive.as_py()):
                     http, payload = b"", block
                     if head.get("content-type", "").startswith("application/http"):
                         http, _, payload = block.partition(b"\r\n\r\n")
