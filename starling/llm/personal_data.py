@@ -197,7 +197,8 @@ def redact(docs: DataFrame) -> DataFrame:
     All columns and rows stay, null texts too.  Where spans of two kinds overlap
     they are replaced together, by the kind of the first.
     """
-    numbered = docs.withColumn("row_id", row_key())
+    # The columns of docs travel in one struct, so that their names cannot clash.
+    numbered = docs.select(F.struct("*").alias("row"), row_key().alias("row_id"), "text")
     found = find_personal_data(numbered.select("row_id", "text"))
     in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
     first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
@@ -206,8 +207,8 @@ def redact(docs: DataFrame) -> DataFrame:
         F.struct(s.end.alias("at"), F.concat(state.out, F.array(F.substring(F.col("text"), state.at + 1, s.start - state.at), F.concat(F.lit("<"), s.kind, F.lit(">")))).alias("out")),
     ).otherwise(F.struct(F.greatest(state.at, s.end).alias("at"), state.out.alias("out")))
     clean = F.aggregate(in_order, first, step, lambda state: F.concat(F.array_join(state.out, ""), F.substring(F.col("text"), state.at + 1, F.length("text"))))
-    joined = numbered.join(found, "row_id", "left").withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean))
-    return joined.select(*docs.columns)
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean)
+    return numbered.join(found, "row_id", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
