@@ -30,7 +30,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS_PER_BUCKET = 4
 MASK = 0xFFFFFFFFFFFFFFFF
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 300_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -130,12 +130,23 @@ class BytePairEncoder:
             i = end[i]
         return ids
 
+    def part(self, text: str) -> list[int]:
+        """Ids of one pre-token."""
+        word = text.encode("utf-8", "replace")
+        whole = self.whole.find(word)
+        return self.merge(word) if whole < 0 else [whole]
+
     def piece(self, text: str) -> list[int]:
+        if text[0] == " " and text[1:].isalpha():
+            return self.part(text)  # a word alone is one pre-token
         ids: list[int] = []
-        for part in (text,) if text[1:].isalpha() and text[0] == " " else self.split(text):
-            word = part.encode("utf-8", "replace")
-            whole = self.whole.find(word)
-            ids.extend(self.merge(word) if whole < 0 else (whole,))
+        for part in self.split(text):
+            found = self.known.get(part)
+            if found is None:
+                found = self.part(part)
+                if len(part) < 64:
+                    self.known[part] = found
+            ids.extend(found)
         return ids
 
     def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
