@@ -34,9 +34,9 @@ def to_float(c: ColumnOrName, strict: bool = False) -> Column:
 
 
 # An optional sign, ASCII digits and at most one decimal point, with a digit somewhere.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# One or more ASCII digits and nothing else.
-ASCII_DIGITS = r"^[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+# One or more ASCII digits and nothing else; \z, as $ would also match before a final line break.
+ASCII_DIGITS = r"^[0-9]+\z"
 
 
 def is_plain_decimal(c: ColumnOrName) -> Column:
@@ -82,8 +82,8 @@ def cubed(c: ColumnOrName, integral: bool = True) -> Column:
 
 
 def day_of_epoch_seconds(c: ColumnOrName) -> Column:
-    """UTC calendar date of an epoch-seconds value."""
-    return F.date_from_unix_date(F.floor(_col(c) / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-seconds value; NULL beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(_col(c) / SECONDS_PER_DAY).try_cast("int"))
 
 
 def month_of_epoch_seconds(c: ColumnOrName) -> Column:

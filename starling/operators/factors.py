@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """Model settings.  Block counts of ``None`` mean 10 or the cluster's default
-    parallelism, whichever is larger, so the solver's shuffles widen with the
-    cluster while small runs keep Spark's default of 10 blocks."""
+    """Model settings.  The block counts shape the solver's sums, so they are fixed
+    numbers: the same data and settings give the same vectors on any cluster.
+    Raise them for inputs whose blocks would not fit in an executor's memory."""
 
     rank: int = 5
     reg: float = 0.1
     max_iter: int = 10
     seed: int = 1
-    user_blocks: int | None = None
-    item_blocks: int | None = None
+    user_blocks: int = 10
+    item_blocks: int = 10
 
 
 DEFAULT_SETTINGS = FactorSettings()
@@ -51,8 +51,8 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS)
         regParam=settings.reg,
         maxIter=settings.max_iter,
         seed=settings.seed,
-        numUserBlocks=settings.user_blocks or max(10, sc.defaultParallelism),
-        numItemBlocks=settings.item_blocks or max(10, sc.defaultParallelism),
+        numUserBlocks=settings.user_blocks,
+        numItemBlocks=settings.item_blocks,
         implicitPrefs=False,
         nonnegative=False,
         coldStartStrategy="nan",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from starling.operators.ratings import dedup_latest_ratings, valid_star
 from starling.sources import tables
@@ -11,23 +10,16 @@ from starling.sources.tables import RATING_COLUMNS
 from starling.sources.viewers import latest_viewer_profiles, type_viewers
 
 
-# Name of the stored clean table inside a data folder (see write_clean_ratings).
-CLEAN_TABLE = "clean_ratings"
-
-
-def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_ratings(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """The clean rating table: one current valid rating per (viewer, movie).
 
-    When the folder holds a stored clean table (``clean_ratings.parquet``,
-    written with :func:`starling.operators.ratings.write_clean_ratings` by the
-    de-duplication job), it is read; otherwise the table is derived from the
-    raw rows.  Storing it once saves every later job the per-pair shuffle.
+    Derived from the raw rows, so new ratings always count.  A caller that keeps
+    a clean table up to date (see :func:`starling.operators.ratings.write_clean_ratings`)
+    names it in ``stored`` and saves the per-pair shuffle.
     """
-    try:
-        stored = spark.read.parquet(tables.table_path(data_dir, CLEAN_TABLE))
-    except AnalysisException:
-        return dedup_latest_ratings(tables.movie_ratings(spark, data_dir))
-    return stored.select(*RATING_COLUMNS)
+    if stored:
+        return spark.read.parquet(stored).select(*RATING_COLUMNS)
+    return dedup_latest_ratings(tables.movie_ratings(spark, data_dir))
 
 
 def valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

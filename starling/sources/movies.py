@@ -9,7 +9,7 @@ from starling.functions.columns import pack_array
 from starling.sources.tables import GENRE_COLUMNS, GENRE_COUNT
 
 # dd-Mon-yyyy with an English three-letter month, e.g. 01-Jan-1995.
-RELEASE_DATE_PATTERN = r"^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}$"
+RELEASE_DATE_PATTERN = r"^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}\z"
 
 
 def release_date(c: str = "release_date"):

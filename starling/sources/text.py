@@ -31,7 +31,7 @@ def read_users_text(spark: SparkSession, path: str, typed: bool = False) -> Data
     age = F.trim("age")
     return raw.select(
         F.col("user_id").try_cast("int").alias("user_id"),
-        F.when(age.rlike(r"^[0-9]{1,3}$"), age.try_cast("int")).alias("age"),
+        F.when(age.rlike(r"^[0-9]{1,3}\z"), age.try_cast("int")).alias("age"),
         "gender",
         "occupation",
         "zip_code",

@@ -25,7 +25,7 @@ def type_viewers(raw: DataFrame) -> DataFrame:
     zip_code: trimmed text, digits and letters unchanged, empty gives NULL.
     """
     text = {c: trim_whitespace(F.col(c).cast("string")) for c in PROFILE_FIELDS}
-    age_ok = text["age"].rlike(r"^[0-9]{1,3}$")
+    age_ok = text["age"].rlike(r"^[0-9]{1,3}\z")
     age_num = text["age"].try_cast("int")
     age = F.when(age_ok & age_num.between(1, 120), age_num)
     gender = F.upper(text["gender"])

@@ -6,19 +6,20 @@ checkpoint), writes through an exactly-once sink, and can be stopped and
 restarted at any point: the checkpoint holds source offsets and operator
 state, and sinks overwrite a re-run batch's output.
 
-Time rules use the arrival time.  Rating times can be junk (1970, years in
-the future), so an event-time watermark on ``rated_at`` would let one bad
-row advance the watermark and drop everything after it.  Instead every
-watermark is on ``received_at``, and event-time aggregations also group by
-the arrival hour or day, the bucket that the watermark closes.  Operator
-state is then evicted as arrivals move on, while the lateness rule of each
-job ("counted only if it arrived at most an hour after the window end") is
-applied exactly, row by row.  Readers sum the arrival buckets away.
+No job depends on the order in which files land.  Distinct rows are found by
+comparing a batch with the stored rows of the same arrival times, as exact
+repeats share ``received_at``.  Counts are stored as one partial count a batch
+and added when read.  Lateness rules ("counted only if it arrived at most an
+hour after the window end") are applied row by row.  So there is no watermark
+that could drop rows, and no operator state that grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,8 +30,6 @@ from starling.sources.tables import RATING_COLUMNS
 from starling.streaming.sinks import AppendLog, UpsertLog
 
 RATING_SCHEMA = "user_id bigint, item_id bigint, rating int, rated_at bigint, received_at timestamp"
-# Exact re-deliveries share received_at, so state for a row can go once arrivals are this far past it.
-DEDUP_DELAY = "1 hour"
 SESSION_GAP_SECONDS = 1800
 
 
@@ -47,8 +46,25 @@ def _valid(df: DataFrame) -> DataFrame:
     return df.where(valid_star() & F.col("rated_at").isNotNull())
 
 
-def _distinct_rows(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(list(RATING_COLUMNS))
+def _unseen(batch: DataFrame, batch_id: int, *logs: AppendLog) -> DataFrame:
+    """Distinct rows of a batch that no earlier batch has stored in ``logs``."""
+    spark = batch.sparkSession
+    rows = batch.select(*RATING_COLUMNS).distinct()
+    low, high = batch.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
+    if low is None:
+        return rows
+    arrived = F.col("received_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
+    for log in logs:
+        stored = log.read(spark, f"{RATING_SCHEMA}, batch_id bigint").where(arrived & (F.col("batch_id") < batch_id))
+        same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in RATING_COLUMNS])
+        rows = rows.alias("new").join(stored.alias("old"), same, "left_anti")
+    return rows
+
+
+def _seconds(c: Column | str) -> Column:
+    """Timestamp of epoch seconds; NULL beyond the range of timestamps."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(F.abs(c) < 9_000_000_000_000, F.timestamp_seconds(c))
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str = "append", once: bool = True) -> StreamingQuery:
@@ -77,19 +93,19 @@ def ingest_ratings(stream: DataFrame, out_root: str, checkpoint: str, once: bool
     ok = valid_star() & F.col("rated_at").isNotNull()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        table.write(batch.where(ok), batch_id)
-        quarantine.write(batch.where(~ok), batch_id)
-        batch.unpersist()
+        new = _unseen(batch, batch_id, table, quarantine).persist()
+        table.write(new.where(ok), batch_id)
+        quarantine.write(new.where(~ok), batch_id)
+        new.unpersist()
 
-    q = _start(_distinct_rows(stream), sink, checkpoint, once=once)
+    q = _start(stream, sink, checkpoint, once=once)
     return Job(q, lambda spark: table.read(spark, RATING_SCHEMA))
 
 
 def dedup_ratings(stream: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> Job:
     """Pass every distinct row (valid or not) exactly once to an append-only table."""
     table = AppendLog(f"{out_root}/table")
-    q = _start(_distinct_rows(stream), table.write, checkpoint, once=once)
+    q = _start(stream, lambda batch, batch_id: table.write(_unseen(batch, batch_id, table), batch_id), checkpoint, once=once)
     return Job(q, lambda spark: table.read(spark, RATING_SCHEMA))
 
 
@@ -98,23 +114,23 @@ def late_rating_counts(stream: DataFrame, out_root: str, checkpoint: str, once:
     # Decimal arithmetic: any bigint rated_at, however absurd, compares without overflow.
     delay = F.unix_micros("received_at").cast("decimal(38,0)") - F.col("rated_at").cast("decimal(38,0)") * 1_000_000
     hour, day = 3600 * 1_000_000, 86400 * 1_000_000
-    counts = (
-        stream.withWatermark("received_at", "1 hour")
-        .groupBy(F.window("received_at", "1 day").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when((delay >= 0) & (delay <= hour), 1)).alias("on_time"),
-            F.count(F.when((delay > hour) & (delay <= day), 1)).alias("late"),
-            F.count(F.when(delay > day, 1)).alias("very_late"),
-            F.count(F.when(delay < 0, 1)).alias("early"),
-            F.count(F.when(F.col("rated_at").isNull(), 1)).alias("untimed"),
-        )
-        .select(day_of_timestamp("w.start").alias("day"), "rows", "on_time", "late", "very_late", "early", "untimed")
-    )
-    log = UpsertLog(out_root, ["day"])
-    q = _start(counts, log.write, checkpoint, mode="update", once=once)
-    schema = "day date, rows bigint, on_time bigint, late bigint, very_late bigint, early bigint, untimed bigint"
-    return Job(q, lambda spark: log.read(spark, schema))
+    counts = {
+        "rows": F.lit(True),
+        "on_time": (delay >= 0) & (delay <= hour),
+        "late": (delay > hour) & (delay <= day),
+        "very_late": delay > day,
+        "early": delay < 0,
+        "untimed": F.col("rated_at").isNull(),
+    }
+    log = AppendLog(out_root)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        per_day = batch.groupBy(day_of_timestamp("received_at").alias("day"))
+        log.write(per_day.agg(*[F.count(F.when(test, 1)).alias(name) for name, test in counts.items()]), batch_id)
+
+    q = _start(stream, sink, checkpoint, once=once)
+    schema = "day date, " + ", ".join(f"{name} bigint" for name in counts)
+    return Job(q, lambda spark: log.read(spark, schema).groupBy("day").agg(*[F.sum(name).alias(name) for name in counts]))
 
 
 def _event_windows(stream: DataFrame, length_hours: int) -> DataFrame:
@@ -129,14 +145,13 @@ def _event_windows(stream: DataFrame, length_hours: int) -> DataFrame:
     return (
         exploded.withColumn("_start", start)
         .withColumn("_end", end)
-        .where(F.unix_micros("received_at") <= (F.col("_end") + 3600) * 1_000_000)
+        .where(F.unix_micros("received_at").cast("decimal(38,0)") <= (F.col("_end") + 3600).cast("decimal(25,0)") * 1_000_000)
     )
 
 
 def _windowed_counts(stream: DataFrame, length_hours: int) -> DataFrame:
     return (
         _event_windows(stream, length_hours)
-        .withWatermark("received_at", "1 hour")
         .groupBy("_start", "item_id", F.window("received_at", "1 hour").alias("arrival"))
         .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").cast("bigint").alias("rating_sum"))
         .select(
@@ -155,55 +170,55 @@ _WINDOW_SCHEMA = "start_s bigint, item_id bigint, arrival bigint, ratings bigint
 def _hourly_result(rows: DataFrame) -> DataFrame:
     per = rows.groupBy("start_s", "item_id").agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"))
     return per.select(
-        F.timestamp_seconds("start_s").alias("window_start"),
-        F.timestamp_seconds(F.col("start_s") + 3600).alias("window_end"),
+        _seconds("start_s").alias("window_start"),
+        _seconds(F.col("start_s") + 3600).alias("window_end"),
         "item_id",
         "ratings",
         (F.col("rating_sum") / F.col("ratings")).alias("mean"),
     )
 
 
-# A window can still gain rows until an hour after its end (lateness rule) plus the
-# one-hour watermark on arrivals; after that it is final.
+# A window gains rows until an hour after its end (lateness rule); another hour leaves
+# room for files that land a little out of order.
 _CLOSE_AFTER_START_S = 3 * 3600
 _CLOCK_SCHEMA = "clock bigint"
-# The upsert log is partitioned by 30-day spans of event time, so closing windows reads one or two spans.
+# The log is partitioned by 30-day spans of event time, so closing windows reads one or two spans.
 _SPAN_S = 30 * 86400
 
 
 def hourly_movie_counts(stream: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> Job:
     """Ratings and mean per movie and UTC hour of event time, late arrivals dropped per window.
 
-    The result table is kept by upserts and is complete at any time.  In
-    addition, each micro-batch appends to ``<out>/closed`` the windows that
-    became final in it: windows starting at least three hours before the
-    start of the latest arrival hour among the rows counted so far.  The
-    upsert log is partitioned by 30-day spans of event time, so finding
-    those windows reads only the spans concerned.
+    The result table is complete at any time.  In addition, each micro-batch
+    writes to ``<out>/closed`` the windows that became final in it: windows
+    starting at least three hours before the start of the latest arrival hour
+    among the rows counted so far.  A window that gains rows from a file that
+    landed late is written again.  The log is partitioned by 30-day spans of
+    event time, so finding new final windows reads only the spans concerned.
     """
-    log = UpsertLog(f"{out_root}/counts", ["start_s", "item_id", "arrival"], partition_by=("span",))
+    log = AppendLog(f"{out_root}/counts", partition_by=("span",))
     closed = AppendLog(f"{out_root}/closed")
     clock_log = AppendLog(f"{out_root}/_clock")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn("span", F.floor(F.col("start_s") / _SPAN_S)).persist()
-        log.write(batch, batch_id)
+        counted = _windowed_counts(batch, 1).withColumn("span", F.floor(F.col("start_s") / _SPAN_S)).persist()
+        log.write(counted, batch_id)
         seen = clock_log.read(spark, f"{_CLOCK_SCHEMA}, batch_id bigint").where(F.col("batch_id") < batch_id)
         before = seen.agg(F.max("clock")).first()[0]
-        newest = batch.agg(F.max("arrival")).first()[0]
-        batch.unpersist()
+        newest = counted.agg(F.max("arrival")).first()[0]
         clock = max(c for c in (before, newest // 1_000_000 if newest is not None else None, 0) if c is not None)
         clock_log.write(spark.createDataFrame([(clock,)], _CLOCK_SCHEMA), batch_id)
         low, high = (before or 0) - _CLOSE_AFTER_START_S, clock - _CLOSE_AFTER_START_S
-        if high <= low:
-            return
         spans = F.col("span").between(low // _SPAN_S, high // _SPAN_S)
         window = (F.col("start_s") > low) & (F.col("start_s") <= high)
-        rows = log.read(spark, _WINDOW_SCHEMA, where=spans & window)
-        closed.write(_hourly_result(rows), batch_id)
+        rows = log.read(spark, _WINDOW_SCHEMA)
+        again = counted.where(F.col("start_s") <= low).select("span", "start_s", "item_id").distinct()
+        final = rows.where(spans & window).unionByName(rows.join(again, ["span", "start_s", "item_id"], "left_semi"))
+        closed.write(_hourly_result(final), batch_id)
+        counted.unpersist()
 
-    q = _start(_windowed_counts(stream, 1), sink, checkpoint, mode="update", once=once)
+    q = _start(stream, sink, checkpoint, once=once)
     return Job(q, lambda spark: _hourly_result(log.read(spark, _WINDOW_SCHEMA)))
 
 
@@ -211,8 +226,8 @@ _CLOSED_SCHEMA = "window_start timestamp, window_end timestamp, item_id bigint,
 
 
 def closed_hourly_windows(spark: SparkSession, out_root: str) -> DataFrame:
-    """The append-only table of hourly windows that were final when written."""
-    return AppendLog(f"{out_root}/closed").read(spark, _CLOSED_SCHEMA)
+    """Hourly windows that were final when written, each as it was written last."""
+    return UpsertLog(f"{out_root}/closed", ["window_start", "item_id"]).read(spark, _CLOSED_SCHEMA).select("window_start", "window_end", "item_id", "ratings", "mean")
 
 
 def _sliding_counts(stream: DataFrame, length_hours: int) -> DataFrame:
@@ -225,16 +240,13 @@ def _sliding_counts(stream: DataFrame, length_hours: int) -> DataFrame:
     row and window; windows are expanded from the aggregated rows when read.
     """
     hour_s = F.floor(F.col("rated_at") / 3600) * 3600
-    deadline_us = (hour_s + (length_hours + 1) * 3600) * 1_000_000
-    reach = F.least(
-        F.floor((deadline_us - F.unix_micros("received_at")) / 3_600_000_000), F.lit(length_hours - 1)
-    ).cast("int")
+    hours_left = (hour_s + (length_hours + 1) * 3600).cast("double") / 3600 - F.ceil(F.unix_micros("received_at") / 3_600_000_000)
+    reach = F.greatest(F.lit(-1.0), F.least(hours_left, F.lit(length_hours - 1.0))).cast("int")
     return (
         _valid(stream)
         .withColumn("_h", hour_s.cast("bigint"))
         .withColumn("_reach", reach)
         .where(F.col("_reach") >= 0)
-        .withWatermark("received_at", "1 hour")
         .groupBy("_h", "item_id", "_reach", F.window("received_at", "1 hour").alias("arrival"))
         .agg(F.count(F.lit(1)).alias("ratings"))
         .select(
@@ -252,8 +264,8 @@ def trending_movies(stream: DataFrame, out_root: str, checkpoint: str, k: int =
     from pyspark.sql import Window
 
     length = 24
-    log = UpsertLog(out_root, ["hour_s", "item_id", "reach", "arrival"])
-    q = _start(_sliding_counts(stream, length), log.write, checkpoint, mode="update", once=once)
+    log = AppendLog(out_root)
+    q = _start(stream, lambda batch, batch_id: log.write(_sliding_counts(batch, length), batch_id), checkpoint, once=once)
     schema = "hour_s bigint, item_id bigint, reach int, arrival bigint, ratings bigint"
 
     def read(spark: SparkSession) -> DataFrame:
@@ -268,8 +280,8 @@ def trending_movies(stream: DataFrame, out_root: str, checkpoint: str, k: int =
             per.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select(
-                F.timestamp_seconds("start_s").alias("window_start"),
-                F.timestamp_seconds(F.col("start_s") + length * 3600).alias("window_end"),
+                _seconds("start_s").alias("window_start"),
+                _seconds(F.col("start_s") + length * 3600).alias("window_end"),
                 "rank",
                 "item_id",
                 "ratings",
@@ -304,20 +316,21 @@ def latest_rating_upsert(stream: DataFrame, out_root: str, checkpoint: str, once
 
 def running_movie_stats(stream: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> Job:
     """Per-movie count, mean and last arrival over distinct valid rows (exact repeats once)."""
-    per_day = (
-        _distinct_rows(stream)
-        .where(valid_star())
-        .groupBy("item_id", F.window("received_at", "1 day").alias("arrival"))
-        .agg(
+    rows, log = AppendLog(f"{out_root}/rows"), AppendLog(f"{out_root}/totals")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = _unseen(batch.where(valid_star()), batch_id, rows).persist()
+        rows.write(new, batch_id)
+        totals = new.groupBy("item_id").agg(
             F.count(F.lit(1)).alias("ratings"),
             F.sum("rating").cast("bigint").alias("rating_sum"),
             F.max("received_at").alias("last_received_at"),
         )
-        .select("item_id", F.unix_micros("arrival.start").alias("arrival"), "ratings", "rating_sum", "last_received_at")
-    )
-    log = UpsertLog(out_root, ["item_id", "arrival"])
-    q = _start(per_day, log.write, checkpoint, mode="update", once=once)
-    schema = "item_id bigint, arrival bigint, ratings bigint, rating_sum bigint, last_received_at timestamp"
+        log.write(totals, batch_id)
+        new.unpersist()
+
+    q = _start(stream, sink, checkpoint, once=once)
+    schema = "item_id bigint, ratings bigint, rating_sum bigint, last_received_at timestamp"
 
     def read(spark: SparkSession) -> DataFrame:
         per = log.read(spark, schema).groupBy("item_id").agg(

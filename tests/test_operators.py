@@ -236,3 +236,13 @@ def test_projection_helpers(spark):
     assert [r.a for r in rel.filter_equals(df, "a", 2).collect()] == [2, 2]
     assert sorted(r.a for r in rel.distinct_keys(df, "a").collect()) == [1, 2]
     assert rel.preview(df.orderBy("a"), 1).first().a == 1
+
+
+def test_numbers_before_a_line_break_are_not_plain(spark):
+    from starling.functions.columns import is_ascii_integer, is_plain_decimal, month_of_epoch_seconds
+
+    # Invented fields, some with a deliberately misplaced line break.
+    df = spark.createDataFrame([("24.0", 0), ("24.0\r", 0), ("24\n", 0), ("7", 1_600_000_000_000_000)], "v string, t bigint")
+    rows = df.select("v", is_plain_decimal("v").alias("plain"), is_ascii_integer("v").alias("whole"), month_of_epoch_seconds("t").alias("m")).collect()
+    assert [(r.plain, r.whole) for r in rows] == [(True, False), (False, False), (False, False), (True, True)]
+    assert rows[0].m is not None and rows[3].m is None

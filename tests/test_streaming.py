@@ -5,6 +5,8 @@ import os
 import uuid
 from collections import defaultdict
 
+import pytest
+
 from starling.runtime import checkpoint_root
 from starling.streaming import jobs
 
@@ -70,3 +72,18 @@ def test_hourly_counts_and_closed_windows(spark):
     clock = max(a for u, i, r, t, a in rows if r is not None and 1 <= r <= 5 and a <= t - t % 3600 + 7200)
     final = {k for k in got if k[0] <= clock - clock % 3600 - 3 * 3600}
     assert final <= closed.keys()
+
+
+@pytest.mark.parametrize("job", ["ingest_ratings", "dedup_ratings", "late_rating_counts", "hourly_movie_counts", "trending_movies", "running_movie_stats"])
+def test_results_do_not_depend_on_file_order(spark, data_root, job):
+    root = f"{checkpoint_root(spark).removeprefix('file:')}/order-{uuid.uuid4().hex}"
+    spark.read.parquet(f"{data_root}/sf0.001/movie_ratings.parquet").repartitionByRange(3, "received_at").write.parquet(f"{root}/landing")
+    files = sorted(name for name in os.listdir(f"{root}/landing") if name.startswith("part-"))
+    results = []
+    for order in (files, files[::-1]):
+        for age, name in enumerate(order):
+            os.utime(f"{root}/landing/{name}", (1_600_000_000 + age, 1_600_000_000 + age))
+        out = f"{root}/{len(results)}"
+        found = getattr(jobs, job)(jobs.rating_stream(spark, f"{root}/landing"), f"{out}/out", f"{out}/ckpt").wait().result(spark)
+        results.append(sorted(map(str, found.collect())))
+    assert results[0] == results[1] and results[0]

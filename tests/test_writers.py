@@ -76,5 +76,7 @@ def test_jobs_read_a_stored_clean_table(spark, data_root, tmp_path):
         shutil.copy(f"{oracle.dataset(data_root, 'odd')}/{name}.parquet", folder / f"{name}.parquet")
     derived = sorted(map(tuple, stats.movie_rating_stats(spark, str(folder)).collect()))
     write_clean_ratings(cleaning.dedup_latest_ratings(spark, str(folder)), str(folder / "clean_ratings.parquet"))
-    assert "clean_ratings.parquet" in clean_ratings(spark, str(folder)).inputFiles()[0]
+    stored = clean_ratings(spark, str(folder), stored=str(folder / "clean_ratings.parquet"))
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, clean_ratings(spark, str(folder)).collect()), key=str)
+    # A stored table that nobody names changes nothing.
     assert sorted(map(tuple, stats.movie_rating_stats(spark, str(folder)).collect())) == derived
