@@ -25,8 +25,8 @@ from starling.sources.tables import RATING_COLUMNS
 def dedup_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rating table most other jobs read, always derived from the raw rows.
 
-    Store it with :func:`starling.operators.ratings.write_clean_ratings` as
-    ``<data_dir>/clean_ratings.parquet`` and later jobs read it instead.
+    Store it with :func:`starling.operators.ratings.write_clean_ratings` and
+    name it in :func:`starling.plans.common.clean_ratings` to read it instead.
     """
     return R.dedup_latest_ratings(tables.movie_ratings(spark, data_dir))
 
