@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,6 +36,7 @@ SHORTEST, LONGEST = 3, 8
 LEAST_PRECISION = 0.9
 CAUTION = 1.0
 SURE_TEXTS = 10
+SKETCH = 8
 KNOWN_PIECES = 400_000
 
 INSULTS = "idiot idiots moron morons imbecile scumbag scum asshole bastard bitch loser dumbass retard arschloch idioten trottel wichser connard salaud salope abruti gilipollas cabrón imbécil".split()
@@ -142,17 +144,20 @@ def learn_insults(toxic: list[str], clean: list[str]) -> dict[str, float]:
 
     A beginning counts when nearly all texts with it are toxic, and so often that
     among all beginnings tried less than one would do so by chance.  Near copies
-    count once: texts that share their smallest five-word shingle hash.
+    count once: texts that share one of their smallest five-word shingle hashes.
     """
     insults = {f"{w}$": 1.0 for w in INSULTS}
-    distinct: dict[int, set[str]] = {}
+    distinct: list[set[str]] = []
+    seen: set[int] = set()
     for text in toxic:
         words = re.findall(r"\w+", text.lower())
-        shingles = [" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4))]
-        distinct.setdefault(min(hash(s) for s in shingles), set(words))
+        smallest = sorted({zlib.crc32(" ".join(words[i : i + 5]).encode()) for i in range(max(1, len(words) - 4))})[:SKETCH]
+        if seen.isdisjoint(smallest):
+            distinct.append(set(words))
+        seen.update(smallest)
     if not distinct or not clean:
         return insults
-    bad = Counter(b for words in distinct.values() for b in {b for w in words for b in beginnings(w)})
+    bad = Counter(b for words in distinct for b in {b for w in words for b in beginnings(w)})
     bad = {b: n for b, n in bad.items() if n > 1}
     good = Counter(b for text in clean for b in {b for w in set(re.findall(r"\w+", text.lower())) for b in beginnings(w) if b in bad})
     share = len(distinct) / (len(distinct) + len(clean))
@@ -165,9 +170,9 @@ def learn_insults(toxic: list[str], clean: list[str]) -> dict[str, float]:
 
     strong = {b for b in bad if evidence(b) > math.log(len(bad)) + CAUTION}
     longer: dict[str, list[str]] = {}
-    for b in strong:
+    for b in sorted(strong):
         longer.setdefault(b[:-1], []).append(b)
-    for b in sorted(strong, key=len):
+    for b in sorted(strong, key=lambda b: (len(b), b)):
         if any(b[:n] in strong for n in range(SHORTEST, len(b))):
             continue
         # The most exact beginning that still covers nearly the same texts.
