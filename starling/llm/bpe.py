@@ -13,6 +13,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.batches import by_bytes, ragged
-from starling.llm.pieces import encode_column
+from starling.llm.pieces import KnownPieces, encode_column
 from starling.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -30,7 +31,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS_PER_BUCKET = 4
 MASK = 0xFFFFFFFFFFFFFFFF
-KNOWN_PIECES = 300_000
+KNOWN_PARTS = 100_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -46,9 +47,9 @@ def read_ranks(path: str) -> list[bytes]:
 class PerfectHash:
     """Minimal perfect hash: n keys, n slots, one displacement for about every four keys."""
 
-    def __init__(self, keys: list[bytes], table: tuple[list[int], list[int]] | None = None):
+    def __init__(self, keys: list[bytes]):
         self.keys = keys
-        self.shift, self.slots = table or self._build(keys)
+        self.shift, self.slots = self._build(keys)
 
     @staticmethod
     def _place(h, shift, n):
@@ -99,10 +100,10 @@ class PerfectHash:
 class BytePairEncoder:
     """Encodes pieces of text by a ranked vocabulary that holds every single byte."""
 
-    def __init__(self, tokens: list[bytes], table: tuple[list[int], list[int]] | None = None):
-        self.whole = PerfectHash(tokens, table)
+    def __init__(self, tokens: list[bytes]):
+        self.whole = PerfectHash(tokens)
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
-        self.split = regex.compile(SPLIT).findall
+        self.split = regex.compile(SPLIT)
         self.known: dict[str, list[int]] = {}
 
     def merge(self, word: bytes) -> list[int]:
@@ -137,10 +138,10 @@ class BytePairEncoder:
         return self.merge(word) if whole < 0 else [whole]
 
     def piece(self, text: str) -> list[int]:
-        if text[0] == " " and text[1:].isalpha():
+        if text.isalpha() or text[0] == " " and text[1:].isalpha():
             return self.part(text)  # a word alone is one pre-token
         ids: list[int] = []
-        for part in self.split(text):
+        for part in self.split.findall(text):
             found = self.known.get(part)
             if found is None:
                 found = self.part(part)
@@ -151,18 +152,11 @@ class BytePairEncoder:
 
     def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and the number of ids of each."""
-        if len(self.known) > KNOWN_PIECES:
+        if len(self.known) > KNOWN_PARTS:
             self.known = {}
-        known, found = self.known, []
-        for text in texts:
-            ids = known.get(text)
-            if ids is None:
-                ids = self.piece(text)
-                if len(text) < 64:
-                    known[text] = ids
-            found.append(ids)
+        found = [self.piece(text) for text in texts]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
 
 
 def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
@@ -170,13 +164,11 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     Null and empty texts have no ids.  Repeated rows give repeated rows.
     """
-    whole = PerfectHash(tokens)
-    shared = docs.sparkSession.sparkContext.broadcast((tokens, (whole.shift, whole.slots)))  # a fixed vocabulary
+    shared = docs.sparkSession.sparkContext.broadcast(KnownPieces(BytePairEncoder(tokens).pieces))  # a fixed vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BytePairEncoder(*shared.value)
         for batch in by_bytes(batches, "text"):
-            ids, offsets = encode_column(batch.column("text"), encoder.pieces)
+            ids, offsets = encode_column(batch.column("text"), shared.value)
             yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")

@@ -1,13 +1,18 @@
-"""Cut texts into repeated pieces, so that a tokenizer sees each piece once a batch.
+"""Cut texts into repeated pieces, so that a tokenizer sees each piece once.
 
 Byte-level BPE tokenizers first split a text into pre-tokens and merge bytes
-inside each one alone.  A space that stands before a visible character always
-opens a pre-token, so a text may be cut there without changing its ids.
+inside each one alone, so a text may be cut between pre-tokens without changing
+its ids.  These places always lie between two of them:
+
+* before a space that stands before a visible character;
+* on both sides of a line break that stands before a visible character;
+* between an ASCII letter and an ASCII sign that is no apostrophe.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +21,66 @@ from starling.llm.batches import ragged, utf8
 
 # Bytes after a space that may begin white space: the ASCII kinds, and the lead bytes of the other Unicode ones.
 MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
+SIGN = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'))
+
+
+# Pieces that a Python worker remembers, and ids that it keeps for them.
+KNOWN_PIECES = 1 << 20
+KNOWN_IDS = 1 << 23
+
+
+class KnownPieces:
+    """Remembers the ids of pieces, so that ``encode`` sees each piece once.
+
+    ``encode`` maps texts to all their ids in a row and to the number of ids of
+    each.  Where there are too many pieces, all are forgotten.  As the value of a
+    broadcast variable it serves all tasks of a Python worker.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
+        self.rows: dict[bytes, int] = {}
+        self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def find(self, pieces: list[bytes]) -> np.ndarray:
+        """Row of each piece: its ids are ``ids[starts[row] : starts[row + 1]]``."""
+        if len(self.rows) > KNOWN_PIECES or len(self.ids) > KNOWN_IDS:
+            self.forget()
+        rows = np.fromiter(map(self.rows.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            fresh = [pieces[i] for i in new.tolist()]
+            ids, counts = self.encode([piece.decode("utf-8", "replace") for piece in fresh])
+            rows[new] = np.arange(len(new)) + len(self.starts) - 1
+            self.rows.update(zip(fresh, rows[new].tolist()))
+            self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(counts)))
+            self.ids = np.concatenate((self.ids, ids))
+        return rows
 
 
-def encode_column(column: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def encode_column(column: pa.Array, known: KnownPieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all rows of a text column, and their row offsets.
 
-    ``encode`` maps distinct pieces to all their ids in a row and to the number
-    of ids of each.  Null counts as empty; bytes that are not UTF-8 are replaced.
+    Null counts as empty; bytes that are not UTF-8 are replaced.
     """
     data, rows = utf8(column)
     if not len(data):
         return np.empty(0, np.int32), np.zeros(len(rows), np.int64)
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == 0x20) & ~MAY_BE_SPACE[data[1:]]
+    visible = ~MAY_BE_SPACE[data[1:]]
+    visible[rows[(rows > 0) & (rows < len(data))] - 1] = False  # nothing comes after the end of a text
+    lines = (data[:-1] == 0x0A) & visible
+    cut[:-2] = (data[:-1] == 0x20) & visible | lines
+    cut[1:-1] |= lines | LETTER[data[:-1]] & SIGN[data[1:]]
     cut[rows] = True
     cuts = np.flatnonzero(cut)
     values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))])
     coded = values.dictionary_encode()
-    ids, counts = encode([piece.decode("utf-8", "replace") for piece in coded.dictionary.to_pylist()])
-    codes = coded.indices.to_numpy()
-    lengths = counts[codes]
+    at = known.find(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    starts, lengths = known.starts[at], known.starts[at + 1] - known.starts[at]
     ends = np.concatenate(([0], np.cumsum(lengths)))
-    return ids[ragged((np.cumsum(counts) - counts)[codes], lengths)], ends[np.searchsorted(cuts, rows)]
+    return known.ids[ragged(starts, lengths)], ends[np.searchsorted(cuts, rows)]

@@ -23,14 +23,17 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.llm.batches import by_bytes
-from starling.llm.pieces import encode_column
+from starling.llm.pieces import KnownPieces, encode_column
 from starling.runtime import work_folder
 from starling.sources.tables import read_table
 
@@ -42,9 +45,10 @@ MAGIC = b"TKB1"
 MAX_LANES = 2048
 LANE_IDS = 256
 PAIR_SLOTS = 1 << 18
-TRUST = 8
+TRUST_BITS = 3
+TRUST = 1 << TRUST_BITS
 REFRESH = 16
-KNOWN_PIECES = 400_000
+JOINED_PIECES = 16
 WEIGHT_BITS = 16
 COUNT_STEP = 32
 
@@ -80,9 +84,9 @@ class MixedModel:
         """Set the candidates for the next id after each pair, and the row of mixing weights."""
         self.before1 = before1
         self.slot = ((before2 * 0x9E3779B1 + before1 * 0x85EBCA77) >> 12) & (PAIR_SLOTS - 1)
-        self.entry2, self.entry1 = self.table2[self.slot], self.table1[before1]
-        self.guess2, self.guess1 = self.entry2 // TRUST, self.entry1 // TRUST
-        self.sure2, self.sure1 = self.entry2 % TRUST, self.entry1 % TRUST
+        self.entry2, self.entry1 = self.table2.take(self.slot), self.table1.take(before1)
+        self.guess2, self.guess1 = self.entry2 >> TRUST_BITS, self.entry1 >> TRUST_BITS
+        self.sure2, self.sure1 = self.entry2 & (TRUST - 1), self.entry1 & (TRUST - 1)
         self.where = (self.sure2 * TRUST + self.sure1) * 8 + (self.guess1 == self.guess2) * 4
 
     def update(self, ids: np.ndarray, chosen: np.ndarray) -> None:
@@ -228,6 +232,48 @@ def read_block(block: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.array(doc_ids, mask=present == 0), lengths.astype(np.int64), ids
 
 
+class LibraryTokenizer:
+    """Encodes pieces with the tokenizers library; travels as the text of its byte-level BPE file."""
+
+    def __init__(self, definition: str):
+        self.definition = definition
+
+    def __getstate__(self) -> dict:
+        return {"definition": self.definition}
+
+    @cached_property
+    def tokenizer(self):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        return tokenizer
+
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        """Bytes of each token: its name has one character for each."""
+        size = self.tokenizer.get_vocab_size()
+        return np.fromiter((len(self.tokenizer.id_to_token(i) or "") for i in range(size)), np.int64, size)
+
+    def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in a row, and the number of ids of each.
+
+        Every call of the library has a cost, so words that begin with a space,
+        where a new pre-token opens anyway, are encoded several at a time.
+        """
+        joined: list[list[str]] = []
+        for text in texts:
+            if joined and text[0] == " " and not text[1:2].isspace() and len(text) > 1 and len(joined[-1]) < JOINED_PIECES:
+                joined[-1].append(text)
+            else:
+                joined.append([text])
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(["".join(group) for group in joined], add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.int32, sum(map(len, found)))
+        ends = np.cumsum(np.fromiter((len(text.encode()) for text in texts), np.int64, len(texts)))
+        return ids, np.diff(np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1, prepend=0)
+
+
 def write_token_blocks(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
     """Encode ``docs(doc_id, text)`` and write blocks below ``path`` in ascending doc_id order.
 
@@ -237,27 +283,9 @@ def write_token_blocks(docs: DataFrame, tokenizer_file: str, path: str, end_id:
     them as a whole, to any store, and a lost executor's blocks are written again.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())  # a fixed vocabulary
+        shared = docs.sparkSession.sparkContext.broadcast(KnownPieces(LibraryTokenizer(file.read()).pieces))  # a fixed vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from pyspark import TaskContext
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
-        known: dict[str, list[int]] = {}
-
-        def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            if len(known) > KNOWN_PIECES:
-                known.clear()
-            new = [p for p in pieces if p not in known]
-            known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            found = [known[p] for p in pieces]
-            counts = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
-
         part, block, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def flush() -> pa.RecordBatch:
@@ -266,7 +294,7 @@ def write_token_blocks(docs: DataFrame, tokenizer_file: str, path: str, end_id:
             return pa.record_batch([pa.array([part]), pa.array([block]), pa.array([size]), pa.array([data], pa.binary())], ["part", "block", "n_ids", "data"])
 
         for batch in by_bytes(batches, "text", 8 << 20):
-            ids, offsets = encode_column(batch.column("text"), encode)
+            ids, offsets = encode_column(batch.column("text"), shared.value)
             ids = np.insert(ids, offsets[1:], end_id)
             held.append((batch.column("doc_id"), np.diff(offsets) + 1, ids))
             size += len(ids)

@@ -10,6 +10,7 @@ import tiktoken
 
 from starling.llm import bpe, decontamination, legacy_archive, main_text, nearest, personal_data, sharding, simhash, token_blocks, toxicity
 from starling.llm.components import connected_components
+from starling.llm.pieces import KnownPieces, encode_column
 
 
 def test_index_links_what_brute_force_links():
@@ -48,16 +49,21 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [3, 7]
 
 
-def test_encoder_agrees_with_tiktoken():
-    tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+def test_encoders_agree_with_tiktoken():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokens = bpe.read_ranks(os.path.join(folder, bpe.RANK_FILE))
     encoder = bpe.BytePairEncoder(tokens)
     assert sorted(encoder.whole.slots) == list(range(len(tokens)))
+    with open(os.path.join(folder, token_blocks.TOKENIZER_FILE), encoding="utf-8") as file:
+        library = token_blocks.LibraryTokenizer(file.read())
     other = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
-    parts = ["a", "the", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "é", "²", "7", "!", "'s", "中", "😀", "\r"]
-    texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(3000)]
-    ids, offsets = bpe.encode_column(pa.array(texts), encoder.pieces)
-    for i, text in enumerate(texts):
-        assert ids[offsets[i] : offsets[i + 1]].tolist() == other.encode_ordinary(text)
+    parts = ["a", "the", "The", " ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "é", "²", "7", "!", ".", "-", "_", "'s", "'", "中", "😀", "\r", "e\u0301"]
+    for known in (KnownPieces(encoder.pieces), KnownPieces(library.pieces)):
+        for _ in range(3):  # later batches meet known pieces
+            texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(2000)]
+            ids, offsets = encode_column(pa.array(texts), known)
+            for i, text in enumerate(texts):
+                assert ids[offsets[i] : offsets[i + 1]].tolist() == other.encode_ordinary(text)
 
 
 @pytest.mark.parametrize("n", [0, 1, 255, 600, 40_000])
