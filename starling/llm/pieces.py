@@ -25,31 +25,37 @@ LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 SIGN = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'))
 
 
-# Pieces that a Python worker remembers, and ids that it keeps for them.
-KNOWN_PIECES = 1 << 20
-KNOWN_IDS = 1 << 23
+# With more pieces, or more ids for them, a Python worker keeps only those in use.
+KNOWN_PIECES = 300_000
+KNOWN_IDS = 4_000_000
 
 
 class KnownPieces:
     """Remembers the ids of pieces, so that ``encode`` sees each piece once.
 
     ``encode`` maps texts to all their ids in a row and to the number of ids of
-    each.  Where there are too many pieces, all are forgotten.  As the value of a
-    broadcast variable it serves all tasks of a Python worker.
+    each.  Where there are too many pieces, only those asked for next are kept.  As
+    the value of a broadcast variable it serves all tasks of a Python worker.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self.forget()
-
-    def forget(self) -> None:
         self.rows: dict[bytes, int] = {}
         self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
+    def keep(self, pieces: list[bytes]) -> None:
+        """Forget all but ``pieces``."""
+        kept = [piece for piece in pieces if piece in self.rows]
+        rows = np.fromiter(map(self.rows.get, kept), np.int64, len(kept))
+        counts = self.starts[rows + 1] - self.starts[rows]
+        self.ids = self.ids[ragged(self.starts[rows], counts)]
+        self.starts = np.concatenate(([0], np.cumsum(counts)))
+        self.rows = dict(zip(kept, range(len(kept))))
+
     def find(self, pieces: list[bytes]) -> np.ndarray:
         """Row of each piece: its ids are ``ids[starts[row] : starts[row + 1]]``."""
         if len(self.rows) > KNOWN_PIECES or len(self.ids) > KNOWN_IDS:
-            self.forget()
+            self.keep(pieces)
         rows = np.fromiter(map(self.rows.get, pieces, repeat(-1)), np.int64, len(pieces))
         new = np.flatnonzero(rows < 0)
         if len(new):

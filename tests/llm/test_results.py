@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from starling.llm import bpe, decontamination, legacy_archive, main_text, nearest, personal_data, sharding, simhash, token_blocks, toxicity
+from starling.llm import bpe, decontamination, legacy_archive, main_text, nearest, personal_data, pieces, sharding, simhash, token_blocks, toxicity
 from starling.llm.components import connected_components
 from starling.llm.pieces import KnownPieces, encode_column
 
@@ -49,7 +49,8 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [3, 7]
 
 
-def test_encoders_agree_with_tiktoken():
+def test_encoders_agree_with_tiktoken(monkeypatch):
+    monkeypatch.setattr(pieces, "KNOWN_PIECES", 3000)  # so that some are forgotten
     folder = os.environ["TOKENIZER_DIR"]
     tokens = bpe.read_ranks(os.path.join(folder, bpe.RANK_FILE))
     encoder = bpe.BytePairEncoder(tokens)
