@@ -17,18 +17,20 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(batch: pa.RecordBatch, offsets: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that rows of about ``limit`` units in all, by their ``offsets``, stay together; a longer row stands alone."""
+    start = 0
+    while start < batch.num_rows:
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def by_bytes(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``limit`` bytes in each; a longer row stands alone."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        ends = utf8(batch.column(column))[1][1:]
-        start = 0
-        while start < len(ends):
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        if batch.num_rows:
+            yield from slices(batch, utf8(batch.column(column))[1], limit)
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.batches import by_bytes, ragged
+from starling.llm.batches import by_bytes, ragged, slices
 from starling.llm.pieces import KnownPieces, encode_column
 from starling.sources.tables import read_table
 
@@ -32,6 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 KEYS_PER_BUCKET = 4
 MASK = 0xFFFFFFFFFFFFFFFF
 KNOWN_PARTS = 100_000
+DECODED_IDS = 1 << 19
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -184,15 +185,16 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.fromiter(map(len, shared.value), np.int64, len(shared.value))
         starts, data = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(shared.value), np.uint8)
-        for batch in batches:
-            column = batch.column("ids").fill_null([])
-            ids = column.flatten().to_numpy(zero_copy_only=False)
-            ends = np.concatenate(([0], np.cumsum(lengths[ids])))
-            rows = column.offsets.to_numpy()
-            text = np.ascontiguousarray(data[ragged(starts[ids], lengths[ids])])
-            offsets = ends[rows - rows[0]].astype(np.int32)
-            decoded = pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
-            yield pa.record_batch([batch.column("doc_id"), column, decoded], ["doc_id", "ids", "decoded"])
+        for whole in batches:
+            for batch in slices(whole, whole.column("ids").offsets.to_numpy(), DECODED_IDS):
+                column = batch.column("ids").fill_null([])
+                ids = column.flatten().to_numpy(zero_copy_only=False)
+                ends = np.concatenate(([0], np.cumsum(lengths[ids])))
+                rows = column.offsets.to_numpy()
+                text = np.ascontiguousarray(data[ragged(starts[ids], lengths[ids])])
+                offsets = ends[rows - rows[0]].astype(np.int32)
+                decoded = pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+                yield pa.record_batch([batch.column("doc_id"), column, decoded], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
