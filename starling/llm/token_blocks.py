@@ -118,30 +118,31 @@ def compress_ids(ids: np.ndarray, alphabet: int) -> tuple[int, np.ndarray, np.nd
     model = MixedModel(alphabet)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 0xFFFFFFFFFFFFFFFF, np.uint64)
     digits, used = np.zeros((lanes, 2 * steps + 2), np.uint64), np.zeros(lanes, np.int64)
-    half, bits = np.uint64(32), np.uint64(WEIGHT_BITS)
+    half, bits, room = np.uint64(32), np.uint64(WEIGHT_BITS), np.uint64(1 << 32)
+    every = np.arange(lanes)
 
-    def narrow(at: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+    def narrow(at: np.ndarray | slice, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         was = low[at]
         now, wide = was + unit * start, unit * size
-        carry = at[now < was]
+        carry = np.flatnonzero(now < was)
         if len(carry):
-            digits[carry, used[carry] - 1] += np.uint64(1)
-        short = np.flatnonzero(wide >> half == 0)
+            lane = every[at][carry]
+            digits[lane, used[lane] - 1] += np.uint64(1)
+        short = np.flatnonzero(wide < room)
         if len(short):
-            lane = at[short]
+            lane = every[at][short]
             digits[lane, used[lane]] = now[short] >> half
             used[lane] += 1
             now[short] <<= half
             wide[short] <<= half
         low[at], width[at] = now, wide
 
-    every = np.arange(lanes)
     before2 = before1 = np.zeros(lanes, np.int64)
     for row in grid:
         model.predict(before2, before1)
         outcome = (row != model.guess2) * (1 + (row != model.guess1))
         chosen = model.where + outcome
-        narrow(every, width >> bits, model.edges[chosen], model.sizes[chosen])
+        narrow(slice(None), width >> bits, model.edges[chosen], model.sizes[chosen])
         rest = np.flatnonzero(outcome == 2)
         if len(rest):
             new = row[rest]
@@ -163,21 +164,22 @@ def expand_ids(n: int, alphabet: int, lanes: int, used: np.ndarray, digits: np.n
     model = MixedModel(alphabet)
     digits = np.concatenate((digits, np.zeros(2, np.uint32))).astype(np.uint64)
     at = np.cumsum(used.astype(np.int64)) - used
-    half, bits = np.uint64(32), np.uint64(WEIGHT_BITS)
+    half, bits, room = np.uint64(32), np.uint64(WEIGHT_BITS), np.uint64(1 << 32)
+    every = np.arange(lanes)
     code, width = digits[at] << half | digits[at + 1], np.full(lanes, 0xFFFFFFFFFFFFFFFF, np.uint64)
     at += 2
 
-    def narrow(lane: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+    def narrow(lane: np.ndarray | slice, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         rest, wide = code[lane] - unit * start, unit * size
-        short = np.flatnonzero(wide >> half == 0)
+        short = np.flatnonzero(wide < room)
         if len(short):
-            behind = lane[short]
+            behind = every[lane][short]
             rest[short] = rest[short] << half | digits[np.minimum(at[behind], len(digits) - 1)]
             wide[short] <<= half
             at[behind] += 1
         code[lane], width[lane] = rest, wide
 
-    every, grid = np.arange(lanes), np.empty((steps, lanes), np.int64)
+    grid = np.empty((steps, lanes), np.int64)
     before2 = before1 = np.zeros(lanes, np.int64)
     full = np.uint64(1 << WEIGHT_BITS)
     for row in grid:
@@ -186,13 +188,14 @@ def expand_ids(n: int, alphabet: int, lanes: int, used: np.ndarray, digits: np.n
         value = np.minimum(code // unit, full - np.uint64(1))
         outcome = (value >= model.edges[model.where + 1]) + (value >= model.edges[model.where + 2]).astype(np.int64)
         chosen = model.where + outcome
-        narrow(every, unit, model.edges[chosen], model.sizes[chosen])
+        narrow(slice(None), unit, model.edges[chosen], model.sizes[chosen])
         row[:] = np.where(outcome == 0, model.guess2, model.guess1)
         rest = np.flatnonzero(outcome == 2)
         if len(rest):
             unit = width[rest] // model.upto[-1]
             value = np.minimum(code[rest] // unit, model.upto[-1] - np.uint64(1))
-            new = np.searchsorted(model.upto, value, "right") - 1
+            order, new = np.argsort(value), np.empty(len(rest), np.int64)
+            new[order] = np.searchsorted(model.upto, value[order], "right") - 1  # in order, for the sake of the cache
             narrow(rest, unit, model.upto[new], model.upto[new + 1] - model.upto[new])
             row[rest] = new
         model.update(row, chosen)
