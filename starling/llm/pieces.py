@@ -6,7 +6,9 @@ its ids.  These places always lie between two of them:
 
 * before a space that stands before a visible character;
 * on both sides of a line break that stands before a visible character;
-* between an ASCII letter and an ASCII sign that is no apostrophe.
+* between an ASCII letter and an ASCII sign other than an apostrophe or underscore.
+
+None of them lies inside a word of letters, digits and underscores.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from starling.llm.batches import ragged, utf8
 # Bytes after a space that may begin white space: the ASCII kinds, and the lead bytes of the other Unicode ones.
 MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
-SIGN = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'))
+SIGN = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;<=>?@[\\]^`{|}~'))
 
 
 # With more pieces, or more ids for them, a Python worker keeps only those in use.

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.batches import by_bytes
-from starling.llm.pieces import encode_column
+from starling.llm.pieces import KnownPieces, encode_column
 from starling.sources.tables import read_table
 
 THRESHOLD = 0.7
@@ -37,7 +37,6 @@ LEAST_PRECISION = 0.9
 CAUTION = 1.0
 SURE_TEXTS = 10
 SKETCH = 8
-KNOWN_PIECES = 400_000
 
 INSULTS = "idiot idiots moron morons imbecile scumbag scum asshole bastard bitch loser dumbass retard arschloch idioten trottel wichser connard salaud salope abruti gilipollas cabrón imbécil".split()
 THREATS = "kill murder stab strangle shoot umbringen töten abstechen tuer buter égorger matar matarte matarlos".split()
@@ -72,7 +71,7 @@ class WordTransducer:
         self.others = dict.fromkeys(".!?;:\n", END)
         for words, symbol in ((TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT), (THREATS, THREAT)):
             self.others.update(dict.fromkeys(words, symbol))
-        self.known: dict[str, list[int]] = {}
+        self.known = KnownPieces(self.pieces)
 
     def word(self, word: str) -> int | None:
         if (symbol := self.others.get(word)) is not None:
@@ -83,16 +82,7 @@ class WordTransducer:
         return None
 
     def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > KNOWN_PIECES:
-            self.known = {}
-        found = []
-        for text in texts:
-            symbols = self.known.get(text)
-            if symbols is None:
-                symbols = [s for w in WORD.findall(text.lower()) if (s := self.word(w)) is not None]
-                if len(text) < 64:
-                    self.known[text] = symbols
-            found.append(symbols)
+        found = [[s for w in WORD.findall(text.lower()) if (s := self.word(w)) is not None] for text in texts]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((s for x in found for s in x), np.int32, int(counts.sum())), counts
 
@@ -130,7 +120,7 @@ def clause_sums(symbols: list[int], weights: list[float]) -> np.ndarray:
 
 def text_features(column: pa.Array, words: WordTransducer, weights: list[float]) -> np.ndarray:
     """One row of clause features for every text, with a constant last."""
-    symbols, offsets = encode_column(column, words.pieces)
+    symbols, offsets = encode_column(column, words.known)
     features = np.zeros((len(column), len(PRIOR)))
     features[:, -1] = 1
     hit = np.concatenate(([0], np.cumsum(symbols >= THREAT)))
