@@ -200,7 +200,9 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -
     insults = learn_insults(toxic, clean)
     if not rows:
         return Grammar(insults, PRIOR.tolist())
-    features = text_features(pa.array(toxic + clean, pa.string()), WordTransducer(insults), list(insults.values()))
+    words, weights = WordTransducer(insults), list(insults.values())
+    batch = pa.record_batch([pa.array(toxic + clean, pa.string())], ["text"])
+    features = np.concatenate([text_features(part.column("text"), words, weights) for part in by_bytes(iter([batch]), "text", 1 << 20)])
     return Grammar(insults, fit_weights(features, np.arange(len(rows)) < len(toxic)))
 
 
