@@ -25,7 +25,10 @@ from starling.sources.tables import read_table
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
 HINTS = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 # Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript template iframe object svg math canvas audio video head title select textarea button".split())
+SILENT = frozenset("script style noscript template iframe object svg math canvas audio video title select textarea button".split())
+# Those that run to the end of the page without an end tag, as markup in them is plain text.
+RAW = frozenset("script style textarea title".split())
+SILENT_TAGS = re.compile(rf"""<(?:!--.*?(?:-->|\Z)|({"|".join(sorted(RAW))})(?=[\s/>]).*?(?:</\1\s*>|\Z)|(/?)({"|".join(sorted(SILENT - RAW))})(?=[\s/>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>)""", re.S | re.I)
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 PARAGRAPH_ENDS = frozenset("p li dt dd tr td th option".split())
@@ -62,13 +65,29 @@ def hint(tag: str, attributes: str, inside: float) -> float:
         if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
             return BOILERPLATE
         words.update(re.split(r"[^a-z]+", value))
-    if words & BOILERPLATE_WORDS and tag not in ("body", "html", "article", "main"):
+    if words & BOILERPLATE_WORDS and tag not in ("body", "html", "head", "article", "main"):
         return BOILERPLATE
     if tag == "header" and inside <= 0:
         return HEADER
     return CONTENT if tag in CONTENT_TAGS or words & CONTENT_WORDS else 0.0
 
 
+def silent_ends(page: str) -> dict[int, int]:
+    """Where each silent element that has an end tag ends, by the end of its start tag."""
+    ends: dict[int, int] = {}
+    starts: dict[str, list[int]] = {}
+    for tag in SILENT_TAGS.finditer(page):
+        if not tag[3]:
+            continue
+        same = starts.setdefault(tag[3].lower(), [])
+        if not tag[2]:
+            if not tag[4].endswith("/"):
+                same.append(tag.end())
+        elif same:
+            ends[same.pop()] = tag.end()
+    return ends
+
+
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, each with the classifier's score."""
     found: list[Block] = []
@@ -76,6 +95,7 @@ def blocks(page: str) -> list[Block]:
     text: list[str] = []
     linked = links = number = 0
     heading = False
+    ends: dict[int, int] | None = None
 
     def close() -> None:
         nonlocal linked
@@ -104,8 +124,12 @@ def blocks(page: str) -> list[Block]:
         closing, name = bool(tag[1]), tag[2].lower()
         if name in SILENT:
             if not closing and not tag[3].endswith("/"):
-                stop = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = stop.end() if stop else end
+                if name in RAW:
+                    stop = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+                    at = stop.end() if stop else end
+                else:
+                    ends = silent_ends(page) if ends is None else ends
+                    at = ends.get(at, at)  # without an end tag, only the tag is left out
             text.append(" ")
             continue
         if name in INLINE:

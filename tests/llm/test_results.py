@@ -143,6 +143,14 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.extract(page) == "A & B\n\nFirst bold line goes on.\n\nSecond."
 
 
+@pytest.mark.parametrize("start", ["<head><title>t</title>", "<button>", "<select>", "<svg>", "<object data=x>", "<noscript>", "<svg><svg></svg></svg>"])
+def test_elements_without_end_tag_keep_the_page(start):
+    story = "A story long enough to count as the text of its page. " * 3
+    page = f"<html>{start}<body><article><p>{story}<p>{story}</article><button>Send</button><svg><text>x</text></svg></body></html>"
+    assert main_text.extract(page) == f"{story.strip()}\n\n{story.strip()}"
+    assert main_text.extract(f"<p>{story}<script>var a = 1; <p>{story}") == story.strip()
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(5)
     for _ in range(60):
