@@ -44,32 +44,55 @@ CONTENT_WORDS = frozenset("article content main post entry story body text".spli
 # Weights of the block classifier; positive speaks for content.
 BIAS, CONTENT, BOILERPLATE, LINKS, LENGTH, HEADING, HEADER = -0.5, 4.0, -12.0, -3.0, 1.5, 0.5, -6.0
 BESIDE, SAME_PARENT = 0.3, 0.3
+# Text in articles counts so many times in the shares of the page's text.
+IN_ARTICLE = 4
 
 
 class Block:
     """A run of text between block-level tags."""
 
-    __slots__ = ("text", "score", "parent")
+    __slots__ = ("text", "score", "parent", "plain", "marks")
 
-    def __init__(self, text: str, score: float, parent: int):
-        self.text, self.score, self.parent = text, score, parent
+    def __init__(self, text: str, score: float, parent: int, plain: int, marks: tuple[int, ...]):
+        self.text, self.score, self.parent, self.plain, self.marks = text, score, parent, plain, marks
 
 
-def hint(tag: str, attributes: str, inside: float) -> float:
-    """What an element says about the text in it, added to what its ancestors say."""
+def hint(tag: str, attributes: str, inside: float) -> tuple[float, bool]:
+    """What an element says about the text in it, added to what its ancestors say, and whether its names mark boilerplate."""
     if tag in BOILERPLATE_TAGS:
-        return BOILERPLATE
+        return BOILERPLATE, False
+    names: set[str] = set()
     words: set[str] = set()
     for name, *values in HINTS.findall(attributes) if attributes else ():
         value = "".join(values).lower()
         if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
-            return BOILERPLATE
+            return BOILERPLATE, False
+        names.update(value.split())
         words.update(re.split(r"[^a-z]+", value))
-    if words & BOILERPLATE_WORDS and tag not in ("body", "html", "head", "article", "main"):
-        return BOILERPLATE
+    # A whole name such as "content" outweighs words in other names, such as "has-sidebar".
+    marked = bool(words & BOILERPLATE_WORDS) and not names & CONTENT_WORDS and tag not in ("body", "html", "head")
     if tag == "header" and inside <= 0:
-        return HEADER
-    return CONTENT if tag in CONTENT_TAGS or words & CONTENT_WORDS else 0.0
+        return HEADER, marked
+    return CONTENT if tag in CONTENT_TAGS or (words & CONTENT_WORDS and not marked) else 0.0, marked
+
+
+def weigh_marks(found: list[Block], wrapped: dict[int, int]) -> None:
+    """Lower the scores of blocks in elements whose names mark boilerplate.
+
+    Names of layout wrappers hold the same words as names of boxes.  So a name
+    counts less the more of the page's unlinked text its element holds, nothing
+    from half of it, and nothing if the element wraps a single article.
+    """
+    held: dict[int, int] = {}
+    for block in found:
+        for mark in block.marks:
+            held[mark] = held.get(mark, 0) + block.plain
+    if not held:
+        return
+    total = max(1, sum(block.plain for block in found))
+    cost = {mark: 0.0 if wrapped.get(mark) == 1 else BOILERPLATE * max(0.0, 1 - 2 * plain / total) for mark, plain in held.items()}
+    for block in found:
+        block.score += sum(cost[mark] for mark in block.marks)
 
 
 def silent_ends(page: str) -> dict[int, int]:
@@ -91,7 +114,9 @@ def silent_ends(page: str) -> dict[int, int]:
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, each with the classifier's score."""
     found: list[Block] = []
-    open_: list[tuple[str, float, int]] = [("", 0.0, 0)]  # element, hint so far, number
+    # Element, hint so far, number, elements around it whose names mark boilerplate, and how many of those are around its article.
+    open_: list[tuple[str, float, int, tuple[int, ...], int]] = [("", 0.0, 0, (), 0)]
+    wrapped: dict[int, int] = {}  # articles in each marked element
     text: list[str] = []
     linked = links = number = 0
     heading = False
@@ -101,11 +126,14 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            _, inside, parent = open_[-1]
+            _, inside, parent, marks, around = open_[-1]
             if open_[-1][0] in PARAGRAPH_ENDS and len(open_) > 1:
                 parent = open_[-2][2]
             score = BIAS + inside + LINKS * min(1.0, linked / len(words)) + LENGTH * min(1.0, len(words) / 200) + HEADING * heading
-            found.append(Block(words, score, parent))
+            plain = max(0, len(words) - linked) if inside > BOILERPLATE else 0
+            if inside >= CONTENT and len(marks) == around:
+                plain *= IN_ARTICLE
+            found.append(Block(words, score, parent, plain, marks))
         text.clear()
         linked = 0
 
@@ -137,7 +165,10 @@ def blocks(page: str) -> list[Block]:
                 links = 0 if closing else 1
             elif name == "br":
                 text.append(" ")
-            if closing or name in EMPTY or not tag[3].strip() or hint(name, tag[3], 0.0) != BOILERPLATE:
+            if closing or name in EMPTY or not tag[3].strip():
+                continue
+            own, marked = hint(name, tag[3], 0.0)
+            if own != BOILERPLATE and not marked:
                 continue
         close()
         links = 0
@@ -151,11 +182,18 @@ def blocks(page: str) -> list[Block]:
             heading = len(name) == 2 and name[0] == "h" and name[1].isdigit()
             if open_[-1][0] == "p" or (open_[-1][0] == name and name in PARAGRAPH_ENDS):
                 open_.pop()  # its end tag is left out
-            inside = open_[-1][1]
+            _, inside, _, marks, around = open_[-1]
             number += 1
-            own = hint(name, tag[3], inside)
-            open_.append((name, inside + own if own < 0 else max(inside, own) if inside >= 0 else inside, number))
+            own, marked = hint(name, tag[3], inside)
+            if name in CONTENT_TAGS:
+                if not marked:
+                    for mark in marks[around:]:
+                        wrapped[mark] = wrapped.get(mark, 0) + 1
+                    around = len(marks)
+                marked = False
+            open_.append((name, inside + own if own < 0 else max(inside, own) if inside >= 0 else inside, number, (*marks, number) if marked else marks, around))
     close()
+    weigh_marks(found, wrapped)
     return found
 
 

@@ -151,6 +151,17 @@ def test_elements_without_end_tag_keep_the_page(start):
     assert main_text.extract(f"<p>{story}<script>var a = 1; <p>{story}") == story.strip()
 
 
+@pytest.mark.parametrize("wrapper", ['class="content has-sidebar"', 'class="has-sidebar"', 'id="page-with-comments"', 'role="search"'])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_names_of_wrappers_do_not_hide_the_article(wrapper, inner):
+    # Invented page and comments.
+    story = "A story long enough to count as the text of its page. " * 4
+    comments = "".join(f'<li class="comment"><article class="comment-body"><p>{"I read this twice and liked it. " * 7}</article></li>' for _ in range(3 if inner == "div" else 12))
+    page = f"""<body><div {wrapper}><{inner}><h1>Title</h1><p>{story}<p>{story}<p>{story}<div class="ad">{"Buy now! " * 9}</div></{inner}>
+    <div class="sidebar"><a href=x>More stories of this kind</a></div></div><ol class="comment-list">{comments}</ol></body>"""
+    assert main_text.extract(page).removeprefix("Title\n\n") == "\n\n".join([story.strip()] * 3)
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(5)
     for _ in range(60):
