@@ -3,8 +3,10 @@
 Strict patterns find e-mail addresses, IPv4 addresses, payment cards and phone
 numbers; these base spans always count.  Wider patterns propose more candidates,
 such as phone numbers without a plus sign, which may overlap each other.
-Gradient-boosted trees score the candidates by their format and by the words
-around them, and a threshold calibrated on held-out candidates selects spans.
+Gradient-boosted trees score these by their format and by the words around them.
+They learn from base matches rewritten in the wider forms, and thresholds
+calibrated on held-out texts select spans.  A kind with too few examples to learn
+from is decided by format checks.
 
 Everything runs as DataFrame operations.  Patterns use possessive repeats and
 start at the edges of runs, so their time stays in proportion to the text.
@@ -40,9 +42,11 @@ NEEDS = {"email": r"@|(?i)[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]"
 # Words that announce personal data, in the languages of the corpus.
 CONTEXT = r"(?i)\b(?:e-?mail|mail|contact|contacto|kontakt|tel|phone|call|mobile|fax|telefon|handy|téléphone|teléfono|card|visa|karte|carte|tarjeta|ip|host|server)\b[^.\n]{0,12}$"
 AROUND = 24
-FIT_CANDIDATES = 20_000
+# Examples to fit on, for each kind and label, and the fewest of each label that both parts of them need.
+FIT_EXAMPLES = 3_000
+LEAST_EXAMPLES = 50
 LEAST_PRECISION = 0.98
-FEATURES = ("digits", "length", "separators", "luhn", "plus", "at", "dots", "brackets", "octets", "letters_before", "letters_after", "announced", "kind_no")
+FEATURES = ("digits", "length", "separators", "luhn", "at", "dots", "brackets", "octets", "letters_before", "letters_after", "announced", "kind_no")
 
 
 def digits(text: Column) -> Column:
@@ -74,6 +78,11 @@ def sound(kind: Column, found: Column) -> Column:
     )
 
 
+def well_formed(kind: Column, found: Column) -> Column:
+    """Whether a wider candidate has the format of its kind."""
+    return sound(kind, found) & ((kind != "email") | found.rlike("[A-Za-z]{2}$"))
+
+
 def labelled(kind: str, strict: bool):
     return lambda s: F.struct(F.lit(kind).alias("kind"), s.start.alias("start"), s.found.alias("found"), F.lit(strict).alias("strict"))
 
@@ -121,7 +130,6 @@ def with_features(spans: DataFrame) -> DataFrame:
         "length": F.least(F.length(found), F.lit(100)),
         "separators": count(r"[\x20./_-]"),
         "luhn": F.coalesce(F.call_function("luhn_check", number), F.lit(False)),
-        "plus": found.startswith("+"),
         "at": found.rlike(r"@|(?i)[\[(]at[\])]"),
         "dots": count(r"\."),
         "brackets": count(r"[()\[\]]"),
@@ -134,36 +142,72 @@ def with_features(spans: DataFrame) -> DataFrame:
     return spans.withColumns({name: value.cast("double") for name, value in values.items()})
 
 
+def wider_forms() -> Column:
+    """Array of ``(kind, found, real)``: a base match written as wider candidates, and look-alikes made from it."""
+    kind, found, base = F.col("kind"), F.col("found"), F.col("base")
+    number = digits(found)
+    other = F.pmod(F.xxhash64("row_id", "start"), F.lit(2)) == 0  # half of the matches take the second form
+    form = lambda name, text, real: F.struct(F.lit(name).alias("kind"), text.alias("found"), real.alias("real"))
+    in_fours = lambda number, mark: F.regexp_replace(number, "^(.{4})(.{4})(.{4})(.{4})$", f"$1{mark}$2{mark}$3{mark}$4")
+    address = F.when(other, F.regexp_replace(F.regexp_replace(found, r"\.(?=[^@]*$)", " [dot] "), "@", " [at] ")).otherwise(F.regexp_replace(found, "@", "(at)"))
+    local = F.regexp_replace(F.regexp_replace(found, r"^\+[0-9]{1,3}[\x20.-]*\(", "("), r"^\+", "00")
+    wrong_digit = F.concat(F.left(number, F.lit(15)), F.pmod(F.right(number, F.lit(1)).try_cast("int") + 1, F.lit(10)).cast("string"))
+    forms = (
+        F.when(kind == "email", F.array(form("email", address, F.lit(True))))
+        .when(kind == "phone", F.array(form("phone", F.when(other, F.regexp_replace(local, r"^\(0*([0-9]{2,4})\)", "0$1")).otherwise(local), base)))
+        .when(kind == "ip", F.array(form("phone", F.concat(F.lit("0"), found), F.lit(False))))
+        .when(F.length(number) == 16, F.array(form("card", in_fours(number, "."), base), form("card", in_fours(wrong_digit, "."), ~base & F.call_function("luhn_check", wrong_digit)), form("phone", in_fours(F.concat(F.lit("0"), F.right(number, F.lit(15))), " "), F.lit(False))))
+        .when(F.length(number) < 5, F.array(form("email", F.concat(number, F.when(other, " [at] ").otherwise("(at)"), number, F.lit(".50")), F.lit(False))))
+    )
+    fits = lambda s: F.coalesce(*(F.when(s.kind == name, s.found.rlike(f"^(?:{pattern})$")) for name, pattern in WIDE.items()))
+    return F.filter(forms, fits)
+
+
 class SpanModel:
-    """Boosted trees over candidate features, and the score from which a candidate counts."""
+    """Boosted trees over candidate features, and for each kind they decide the score from which a candidate counts."""
 
-    def __init__(self, trees, threshold: float):
-        self.trees, self.threshold = trees, threshold
+    def __init__(self, trees=None, thresholds: dict[str, float] | None = None):
+        self.trees, self.thresholds = trees, thresholds or {}
 
     def score(self, spans: DataFrame) -> DataFrame:
         scored = self.trees.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(spans))
         return scored.withColumn("score", vector_to_array("probability")[1])
 
+    def choose(self, spans: DataFrame) -> DataFrame:
+        """Wider candidates that count, with their scores; format checks decide the kinds without a threshold."""
+        counts = well_formed(F.col("kind"), F.col("found"))
+        if not self.thresholds:
+            return spans.where(counts).withColumn("score", F.lit(1.0))
+        for kind, threshold in self.thresholds.items():
+            counts = F.when(F.col("kind") == kind, F.col("score") >= threshold).otherwise(counts)
+        return self.score(with_features(spans)).where(counts)
+
 
-def fit_spans(spans: DataFrame, most: int = FIT_CANDIDATES) -> SpanModel | None:
-    """Fit on at most ``most`` matches of the base patterns, with their format checks as labels.
+def fit_spans(spans: DataFrame, most: int = FIT_EXAMPLES) -> SpanModel:
+    """Fit on about ``most`` real and ``most`` false examples of each kind, made from matches of the base patterns.
 
-    A quarter of them is kept apart to set the threshold: the lowest score from
-    which ``LEAST_PRECISION`` of the candidates are real.  Without both real and
-    failed matches there is nothing to learn, and the result is ``None``.
+    The examples of a quarter of the texts are kept apart to set the thresholds:
+    for each kind the lowest score from which ``LEAST_PRECISION`` of them are real.
     """
-    sample = spans.where("strict").orderBy(F.xxhash64("row_id", "start", "kind"), "row_id", "start", "kind").limit(most)
-    sample = cut_lineage(with_features(sample).select("base", *FEATURES, (F.pmod(F.xxhash64("row_id", "end"), F.lit(4)) == 0).alias("apart")))
-    parts = {(r.base, r.apart) for r in sample.select("base", "apart").distinct().collect()}
-    if len(parts) < 4:
-        return None
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample.withColumn("label", F.col("base").cast("double")))
+    forms = spans.where("strict").select("row_id", "start", "before", "after", F.explode(wider_forms()).alias("s")).select("row_id", "start", "before", "after", "s.*")
+    counts = {(r.kind, r.real): r["count"] for r in forms.groupBy("kind", "real").count().collect()}
+    learnt = [kind for kind in WIDE if min(counts.get((kind, real), 0) for real in (True, False)) >= LEAST_EXAMPLES]
+    if not learnt:
+        return SpanModel()
+    share = F.coalesce(*(F.when((F.col("kind") == kind) & (F.col("real") == real), F.lit(most / counts[kind, real])) for kind in learnt for real in (True, False)))
+    drawn = forms.where(F.pmod(F.xxhash64("row_id", "start", "found"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = cut_lineage(with_features(drawn).select("kind", "real", *FEATURES, (F.pmod(F.xxhash64("row_id"), F.lit(4)) == 0).alias("apart")))
+    parts = {(r.kind, r.real, r.apart): r["count"] for r in sample.groupBy("kind", "real", "apart").count().collect()}
+    learnt = [kind for kind in learnt if min(parts.get((kind, real, apart), 0) for real in (True, False) for apart in (True, False)) >= LEAST_EXAMPLES]
+    if not learnt:
+        return SpanModel()
+    sample = sample.where(F.col("kind").isin(learnt))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample.withColumn("label", F.col("real").cast("double")))
     trees = GBTClassifier(maxIter=8, maxDepth=4, seed=1, featuresCol="features", labelCol="label").fit(vectors.where("NOT apart"))
-    scored = SpanModel(trees, 1.0).score(sample.where("apart")).groupBy("score").agg(F.sum(F.col("base").cast("long")).alias("real"), F.count("*").alias("all"))
-    down = Window.orderBy(F.desc("score"))  # at most a quarter of the sample
-    precise = scored.select("score", (F.sum("real").over(down) / F.sum("all").over(down)).alias("precision")).where(F.col("precision") >= LEAST_PRECISION)
-    lowest = precise.agg(F.min("score")).first()[0]
-    return SpanModel(trees, 1.1 if lowest is None else max(0.5, lowest))
+    scored = SpanModel(trees).score(sample.where("apart")).groupBy("kind", "score").agg(F.sum(F.col("real").cast("long")).alias("real"), F.count("*").alias("all"))
+    down = Window.partitionBy("kind").orderBy(F.desc("score"))  # at most a quarter of the sample
+    precise = scored.select("kind", "score", (F.sum("real").over(down) / F.sum("all").over(down)).alias("precision")).where(F.col("precision") >= LEAST_PRECISION)
+    return SpanModel(trees, {r.kind: max(0.5, r.lowest) for r in precise.groupBy("kind").agg(F.min("score").alias("lowest")).collect()})
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -175,11 +219,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     that starts in it.
     """
     spans = cut_lineage(candidates(docs))
-    model = fit_spans(spans)
     kept = spans.where("base").withColumn("score", F.lit(2.0))
-    if model:
-        added = model.score(with_features(spans.where("NOT strict"))).where(F.col("score") >= model.threshold)
-        kept = kept.unionAll(added.select(kept.columns))
+    kept = kept.unionAll(fit_spans(spans).choose(spans.where("NOT strict")).select(kept.columns))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     found = kept.groupBy("row_id").agg(F.sort_array(F.collect_set(F.struct(order.alias("order"), "start", "end", "kind", "base", "score"))).alias("all"))
     clear = lambda s: s.base | ~F.exists("all", lambda o: (o.start < s.end) & (s.start < o.end) & (o.base | (o.score > s.score) | ((o.score == s.score) & (F.struct(o.start, o.order) < F.struct(s.start, s.order)))))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from starling.llm import bpe, decontamination, legacy_archive, main_text, nearest, personal_data, pieces, sharding, simhash, token_blocks, toxicity
 from starling.llm.components import connected_components
@@ -183,6 +184,35 @@ def test_redaction(spark):
     assert personal_data.redact(docs).first().text == "Write to <email> or <phone> é <ip>, card <card>, not 4111 1111 1111 1112."
 
 
+# Invented addresses and numbers in wider forms, and numbers that only look like them.
+WIDER = "Write to jo.e [at] mail.example.com or call (0262) 555-0152 now, card 4111.1111.1111.1111, not 4111.1111.1111.1112 or 12 (at) 3.50 each."
+WIDER_REDACTED = "Write to <email> or call <phone> now, card <card>, not 4111.1111.1111.1112 or 12 (at) 3.50 each."
+
+
+def test_wider_forms_in_a_small_table(spark):
+    for others in ([], [(2, "1234 and 56, 78, 90")], [(2, "mail a@b.example")]):
+        docs = spark.createDataFrame([(1, WIDER), *others], "doc_id long, text string")
+        assert personal_data.redact(docs).where("doc_id = 1").first().text == WIDER_REDACTED
+
+
+def test_wider_forms_beside_number_tables(spark):
+    rng = random.Random(4)
+
+    def card():
+        number = f"4{rng.randrange(10**14):014}"
+        total = sum(sum(divmod(int(d) * (2 - k % 2), 10)) for k, d in enumerate(number))
+        return number + str(-total % 10)
+
+    # Invented people, and one table that holds far more numbers than they do.
+    people = [f"Ask n{i}.x@mail{i % 9}.example.com, +{rng.randrange(1, 99)} ({rng.randrange(100, 999)}) 555-{rng.randrange(1000, 9999)}, {card()}, 10.{i % 250}.{rng.randrange(250)}.7 for it." for i in range(600)]
+    table = [" | ".join(str(rng.randrange(10, 9999)) for _ in range(1000)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate([WIDER, *people, *table])), "doc_id long, text string")
+    spans = personal_data.candidates(docs.select(F.col("doc_id").alias("row_id"), "text")).cache()
+    model = personal_data.fit_spans(spans, 400)
+    assert set(model.thresholds) == set(personal_data.WIDE)
+    assert {r.found for r in model.choose(spans.where("NOT strict AND row_id = 0")).collect()} == {"jo.e [at] mail.example.com", "(0262) 555-0152", "4111.1111.1111.1111"}
+
+
 def test_toxic_clauses_learnt_from_labels(spark, data_root):
     grammar = toxicity.Grammar({"idiot$": 1.0}, toxicity.PRIOR.tolist())
     docs = spark.createDataFrame([(1, "You are an idiot."), (2, "He is not an idiot."), (3, "A kind word.")], "doc_id long, text string")
