@@ -38,7 +38,7 @@ WIDE = {
     "phone": r"(?<![0-9+.(-])(?:\([0-9]{2,5}\)|00[0-9]{1,3}|0[0-9]{2,4})[\x20./-][0-9](?:[\x20./-]?[0-9]){5,11}+(?![0-9])",
 }
 # Text that has to be there for a pattern to match; a cheap test before the patterns.
-NEEDS = {"email": r"@|(?i)[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]", "phone": r"\+[0-9]|[0-9][\x20./-]"}
+NEEDS = {"email": r"@|(?i)[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]", "phone": r"\+[0-9]|[0-9][)\x20./-]"}
 # Words that announce personal data, in the languages of the corpus.
 CONTEXT = r"(?i)\b(?:e-?mail|mail|contact|contacto|kontakt|tel|phone|call|mobile|fax|telefon|handy|téléphone|teléfono|card|visa|karte|carte|tarjeta|ip|host|server)\b[^.\n]{0,12}$"
 AROUND = 24

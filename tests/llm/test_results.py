@@ -195,6 +195,11 @@ def test_wider_forms_in_a_small_table(spark):
         assert personal_data.redact(docs).where("doc_id = 1").first().text == WIDER_REDACTED
 
 
+def test_phone_number_before_a_comma(spark):
+    docs = spark.createDataFrame([(1, "Ring (030) 1234567, please.")], "doc_id long, text string")  # invented number
+    assert personal_data.redact(docs).first().text == "Ring <phone>, please."
+
+
 def test_wider_forms_beside_number_tables(spark):
     rng = random.Random(4)
 
