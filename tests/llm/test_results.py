@@ -216,6 +216,17 @@ def test_wider_forms_beside_number_tables(spark):
     model = personal_data.fit_spans(spans, 400)
     assert set(model.thresholds) == set(personal_data.WIDE)
     assert {r.found for r in model.choose(spans.where("NOT strict AND row_id = 0")).collect()} == {"jo.e [at] mail.example.com", "(0262) 555-0152", "4111.1111.1111.1111"}
+    # Unseen texts, invented as well: three real spans each, and three look-alikes.
+    unseen, real = [], set()
+    for i in range(200):
+        good, phone = card(), f"0{rng.randrange(100, 999)} 555-{rng.randrange(1000, 9999)}"
+        bad = good[:-1] + str((int(good[-1]) + 3) % 10)
+        dotted, wrong = (".".join(x[k : k + 4] for k in (0, 4, 8, 12)) for x in (good, bad))
+        unseen.append((i, f"By u{i} [at] site{i % 7}.example.org or {phone}, {dotted}; {wrong}, {i} (at) {i}.75, 0{rng.randrange(100, 999)} 1111 2222 3333"))
+        real |= {(i, f"u{i} [at] site{i % 7}.example.org"), (i, phone), (i, dotted)}
+    others = personal_data.candidates(spark.createDataFrame(unseen, "row_id long, text string")).where("NOT strict")
+    found = {(r.row_id, r.found) for r in model.choose(others).collect()}
+    assert len(found & real) > 0.95 * len(real) and len(found & real) > 0.95 * len(found)
 
 
 def test_toxic_clauses_learnt_from_labels(spark, data_root):
