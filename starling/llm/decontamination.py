@@ -25,7 +25,8 @@ from starling.sources.tables import read_table
 
 Q = 8  # one machine word
 EDIT_SHARE = 0.1
-SHORTEST_PASSAGE = 50
+# Shorter passages leave the q-gram count no room for edits.
+SHORTEST_EDITED = 2 * Q
 PASSAGES_AT_ONCE = 2000
 FILTER_BITS = 22
 FEWEST_SHARED = 6
@@ -122,10 +123,61 @@ class PassageIndex:
         return int(cost.min())
 
 
+def inside_word(data: np.ndarray, start: int, at: int, stop: int) -> bool:
+    """Whether ``at`` lies between two letters or digits of the text ``data[start:stop]``."""
+    before = data[max(start, at - 4) : at].tobytes().decode("utf-8", "ignore")[-1:]
+    after = data[at : min(stop, at + 4)].tobytes().decode("utf-8", "ignore")[:1]
+    return before.isalnum() and after.isalnum()
+
+
+class ExactIndex:
+    """Passages too short for edits, found as exact matches at word boundaries."""
+
+    def __init__(self, passages: list[bytes]):
+        self.items: dict[int, dict[bytes, list[int]]] = {}  # by length
+        self.filters: dict[int, np.ndarray] = {}  # by length, up to that of a q-gram
+        for i, passage in enumerate(passages):
+            passage, size = passage.lower(), len(passage)
+            self.items.setdefault(size, {}).setdefault(passage, []).append(i)
+            filter_ = self.filters.setdefault(min(size, Q), np.zeros(1 << FILTER_BITS, bool))
+            filter_[filter_slots(grams(np.frombuffer(passage, np.uint8))[:1])] = True
+
+    def matches(self, data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(row, passage, 0)`` for each passage that a row of a text column holds."""
+        data = LOWER[data]
+        words, done = grams(data), set()
+        for head, filter_ in self.filters.items():
+            at = np.flatnonzero(filter_[filter_slots(words & np.uint64((1 << 8 * head) - 1))])
+            sizes = [size for size in self.items if min(size, Q) == head]
+            for a, row in zip(at.tolist(), (np.searchsorted(rows, at, "right") - 1).tolist()):
+                start, stop = int(rows[row]), int(rows[row + 1])
+                for size in sizes:
+                    items = self.items[size].get(data[a : a + size].tobytes()) if a + size <= stop else None
+                    if items and (row, items[0]) not in done and not inside_word(data, start, a, stop) and not inside_word(data, start, a + size, stop):
+                        done.add((row, items[0]))
+                        yield from ((row, i, 0) for i in items)
+
+
+class Passages:
+    """Benchmark passages of any length."""
+
+    def __init__(self, passages: list[bytes]):
+        self.parts = []
+        for kind, edited in ((PassageIndex, True), (ExactIndex, False)):
+            if numbers := [i for i, p in enumerate(passages) if (len(p) >= SHORTEST_EDITED) == edited]:
+                self.parts.append((kind([passages[i] for i in numbers]), numbers))
+
+    def matches(self, data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(row, passage, edits)`` for the passages that a text column holds."""
+        for index, numbers in self.parts:
+            for row, i, edits in index.matches(data, rows):
+                yield row, numbers[i], edits
+
+
 def passage_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
     """Benchmark passages in blocks of fixed size, in order of ``item_id``."""
-    long_enough = benchmark.where(F.col("item_id").isNotNull() & (F.octet_length("text") >= SHORTEST_PASSAGE))
-    texts, last = long_enough.select("item_id", "text").distinct(), None
+    worded = benchmark.where(F.col("item_id").isNotNull() & F.col("text").rlike(r"[\p{L}\p{N}]"))
+    texts, last = worded.select("item_id", "text").distinct(), None
     while True:
         some = (texts if last is None else texts.where(F.struct("item_id", "text") > F.struct(F.lit(last[0]), F.lit(last[1])))).orderBy("item_id", "text").limit(PASSAGES_AT_ONCE).collect()
         if some:
@@ -138,8 +190,9 @@ def passage_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, edits)`` for each passage of ``benchmark(item_id, text)`` that a document holds.
 
-    Up to a tenth of a passage's bytes may be edited.  Null texts hold nothing;
-    passages under 50 bytes are too common to tell a leak and are left out.
+    Up to a tenth of a passage's bytes may be edited.  Passages under 16 bytes
+    have to be there unchanged, at word boundaries.  Null texts hold nothing, and
+    passages without a letter or digit are left out.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits int")
@@ -147,7 +200,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(block)  # at most PASSAGES_AT_ONCE passages
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            names, index = [i for i, _ in shared.value], PassageIndex([p for _, p in shared.value])
+            names, index = [i for i, _ in shared.value], Passages([p for _, p in shared.value])
             for batch in by_bytes(batches, "text"):
                 if hits := list(index.matches(*utf8(batch.column("text")))):
                     row, item, edits = zip(*hits)
@@ -163,7 +216,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(block)  # at most PASSAGES_AT_ONCE passages
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = PassageIndex([p for _, p in shared.value])
+            index = Passages([p for _, p in shared.value])
             for batch in by_bytes(batches, "text"):
                 clean = np.ones(batch.num_rows, bool)
                 clean[[row for row, _, _ in index.matches(*utf8(batch.column("text")))]] = False

@@ -92,6 +92,15 @@ def test_edited_passages_are_found():
     assert not list(index.matches(clean, np.array([0, len(clean)])))
 
 
+def test_short_passages_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "7 + 5 = ?"), (3, "cat"), (4, "Name the capital of Peru."), (5, "?"), (6, "CAT")], "item_id long, text string")
+    texts = ["So: who wrote Hamlot?", "is 7 + 5 = ? hard", "“Cat”", "concatenate, écat", "name the capitol of Peru.", "Why? ca", "t"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert found == {(0, 1, 1), (1, 2, 0), (2, 3, 0), (2, 6, 0), (4, 4, 1)}
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [3, 5, 6]
+
+
 def test_neighbours_agree_with_brute_force(spark):
     rng = np.random.default_rng(3)
     data = rng.standard_normal((800, 48))
