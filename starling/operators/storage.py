@@ -1,144 +1,54 @@
-"""Versioned Parquet tables with a commit log, for jobs that merge into stored results.
+"""Plain Parquet tables that jobs update where they lie.
 
-Plain Parquet has no in-place update.  A merge therefore writes a complete
-new version under ``<root>/v=<n>`` and then appends one row to the commit log
-``<root>/_commits`` naming the version and the inputs it applied.  Readers
-and restarts trust only committed versions: a job stopped between the data
-write and the commit simply rewrites that version on the next run, and an
-input listed in the log is never applied twice.  Every step is an ordinary
-Spark write, so the table can live on any shared file system.
+A stored table is partitioned by ``bucket``, a hash of its key.  An update reads
+and rewrites only the partitions that hold its keys, with Spark's dynamic
+partition overwrite, so its cost follows the delivery and not the table.  Every
+update here gives the same table when it is repeated, so a job that was stopped
+midway is simply run again.
 """
 
 from __future__ import annotations
 
-import datetime
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version bigint, inputs array<string>, committed_at timestamp"
+from starling.runtime import cut_lineage
 
+BUCKETS = 64
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
 
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_commits"
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
 
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+def update_stored(rows: DataFrame, path: str, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = BUCKETS) -> DataFrame:
+    """Bring ``rows`` into the table at ``path`` and return the stored table.
 
-    def state(self) -> tuple[int | None, set[str]]:
-        """(latest committed version or None, names of every applied input).
-
-        The log holds one small row per commit, so bringing it to the driver
-        is bounded by the number of merges, not by the data.
-        """
-        rows = self.commits().select("version", "inputs").collect()
-        if not rows:
-            return None, set()
-        applied = {name for r in rows for name in (r["inputs"] or [])}
-        return max(r["version"] for r in rows), applied
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        if version is None:
-            version, _ = self.state()
-        if version is None:
-            return None
-        return self.spark.read.parquet(self._version_path(version))
-
-    def commit(self, data: DataFrame, inputs: list[str], version: int) -> DataFrame:
-        """Write ``data`` as ``version`` and record ``inputs`` as applied; return the stored table."""
-        data.write.mode("overwrite").parquet(self._version_path(version))
-        entry = self.spark.createDataFrame(
-            [(version, list(inputs), datetime.datetime.now(datetime.timezone.utc))], COMMIT_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self._log)
-        return self.spark.read.parquet(self._version_path(version))
-
-
-def pending_inputs(available: list[str], applied: set[str]) -> list[str]:
-    return sorted(name for name in available if name not in applied)
-
-
-def distinct_values(df: DataFrame, column: str) -> list[str]:
-    """Distinct values of a low-cardinality column such as delivery file names."""
-    return [r[0] for r in df.select(column).distinct().orderBy(column).collect()]
-
-
-
-LAYERED_SCHEMA = "version bigint, kind string, inputs array<string>, committed_at timestamp"
-
-
-class LayeredTable:
-    """Merge-on-read table: a compacted base plus small delta layers, one per merge.
-
-    For tables whose merge rule is an associative, idempotent reduction (such
-    as "keep the row with the greatest key"), a merge only writes the new
-    rows as a delta layer, so its cost follows the size of the delivery, not
-    of the table.  Readers apply the reduction to the base and the deltas
-    committed after it; :meth:`compact` folds them into a new base.  Commits
-    are rows of a log, as in :class:`VersionedTable`, so a stopped merge is
-    redone and an applied input is never applied twice.
+    ``combine(stored, rows)`` gives the new content of the touched partitions; it sees
+    all stored rows with the keys of ``rows``, and some others, which it has to keep.
     """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/layer={version:08d}"
-
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LAYERED_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return self.spark.createDataFrame([], LAYERED_SCHEMA)
-
-    def state(self) -> tuple[int | None, int | None, list[int], set[str]]:
-        """(latest version, latest base version, delta versions after that base, applied inputs)."""
-        rows = self.commits().select("version", "kind", "inputs").collect()
-        if not rows:
-            return None, None, [], set()
-        bases = [r["version"] for r in rows if r["kind"] == "base"]
-        base = max(bases) if bases else None
-        deltas = sorted(r["version"] for r in rows if r["kind"] == "delta" and (base is None or r["version"] > base))
-        applied = {name for r in rows for name in (r["inputs"] or [])}
-        return max(r["version"] for r in rows), base, deltas, applied
-
-    def layers(self) -> DataFrame | None:
-        """Union of the live layers (base and later deltas), not yet reduced."""
-        _, base, deltas, _ = self.state()
-        versions = ([base] if base is not None else []) + deltas
-        if not versions:
-            return None
-        return self.spark.read.parquet(*[self._path(v) for v in versions])
-
-    def _commit(self, data: DataFrame, kind: str, inputs: list[str]) -> None:
-        latest, _, _, _ = self.state()
-        version = 0 if latest is None else latest + 1
-        data.write.mode("overwrite").parquet(self._path(version))
-        entry = self.spark.createDataFrame(
-            [(version, kind, list(inputs), datetime.datetime.now(datetime.timezone.utc))], LAYERED_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-
-    def set_base(self, rows: DataFrame, inputs: list[str]) -> None:
-        self._commit(rows, "base", inputs)
-
-    def add_delta(self, rows: DataFrame, inputs: list[str]) -> None:
-        self._commit(rows, "delta", inputs)
-
-    def compact(self, reduce, inputs: list[str] | None = None) -> None:
-        live = self.layers()
-        if live is not None:
-            self._commit(reduce(live), "base", inputs or [])
+    spark, bucket = rows.sparkSession, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    stored = read_stored(spark, path)
+    if stored is not None:
+        rows = cut_lineage(rows)
+        touched = [r[0] for r in rows.select(bucket).distinct().collect()]  # one small number for each bucket at most
+        held = stored.where(F.col("bucket").isin(touched)).select(rows.columns)
+        rows = cut_lineage(combine(held, rows))  # the rows may not come from the files that are overwritten
+    placed = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    written = read_stored(spark, path)
+    return rows if written is None else written.select(rows.columns)
+
+
+def replace_keys(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A ``combine`` that puts new rows in place of all stored rows with the same key."""
+    return lambda stored, rows: stored.join(rows.select(key).distinct(), key, "left_anti").unionByName(rows)

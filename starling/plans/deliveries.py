@@ -1,10 +1,9 @@
 """Raw rating deliveries: parsing with reasons, per-file quality, merges into stored tables.
 
-Stored results (the merged rating table, the per-movie summary) are
-:class:`~starling.operators.storage.VersionedTable` instances below a folder
-the caller names, by default a fresh folder under ``spark.checkpoint.dir``.
-Their commit logs record which delivery files were applied, so a re-run or a
-restart after a stop skips files already merged.
+The merged rating table and the per-movie totals are plain Parquet tables below a
+folder that the caller names, by default a fresh one under ``spark.checkpoint.dir``.
+An anti join against the file names applied before finds the new deliveries, so a
+rerun, or a restart after a stop, never applies a file twice.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.ratings import valid_star
-from starling.operators.storage import LayeredTable, VersionedTable, distinct_values, pending_inputs
+from starling.operators.storage import read_stored, update_stored
 from starling.runtime import cut_lineage, work_folder
 from starling.sources import tables
 from starling.sources.rating_lines import LINE_REASONS, parse_rating_lines
@@ -67,8 +66,9 @@ FROM ({_PARSED_LINES_SQL}) p GROUP BY file_name
 """
 
 
-def _good_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_rating_lines(spark, data_dir).where(F.col("reason").isNull()).drop("reason")
+def good_ratings(lines: DataFrame) -> DataFrame:
+    """``(user_id, item_id, rating, rated_at)`` of the good ones among raw delivery lines."""
+    return parse_rating_lines(lines).where(F.col("reason").isNull()).select("user_id", "item_id", "rating", "rated_at")
 
 
 def latest_per_pair(pool: DataFrame) -> DataFrame:
@@ -77,56 +77,36 @@ def latest_per_pair(pool: DataFrame) -> DataFrame:
     return pool.groupBy("user_id", "item_id").agg(best).select("user_id", "item_id", "b.rating", "b.rated_at")
 
 
-# Live delta layers above which a merge also compacts the stored table.
-COMPACT_AFTER_DELTAS = 8
+def new_lines(lines: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """Lines of delivery files whose names are not in ``applied(file_name)``."""
+    return lines if applied is None else lines.join(applied.select("file_name").distinct(), "file_name", "left_anti")
 
 
-def merge_deliveries(
-    table: LayeredTable,
-    initial: DataFrame,
-    good_lines: DataFrame,
-    files: list[str],
-    files_per_merge: int | None = None,
-    compact_after: int = COMPACT_AFTER_DELTAS,
-) -> DataFrame:
-    """Upsert delivery files into the stored rating table; files already applied are skipped.
+def merge_deliveries(initial: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Upsert the good ones of raw delivery ``lines`` into the rating table below ``root``.
 
-    ``initial`` seeds the base layer when the table is new.  A merge writes
-    the delivered lines, reduced per pair, as a delta layer: its cost follows
-    the delivery, not the table.  Reading reduces the base and the deltas
-    with :func:`latest_per_pair`, a max per pair, so applying a file again
-    cannot change the result and the order of files does not matter.  After
-    ``compact_after`` deltas the layers are folded into a new base.
+    ``initial`` seeds a new table.  The table keeps the latest rating of each viewer and
+    movie, which is a maximum, so neither the order of files nor a repeated file matters.
+    Applied files are recorded after the merge: one that stopped in between is repeated.
     """
-    latest, _, _, applied = table.state()
-    todo = pending_inputs(files, applied)
-
-    def delivered(names: list[str]) -> DataFrame:
-        return good_lines.where(F.col("file_name").isin(names)).select("user_id", "item_id", "rating", "rated_at")
-
-    if latest is None:
-        # A new table is seeded and merged with every pending file in one write.
-        table.set_base(latest_per_pair(initial.unionByName(delivered(todo))), ["<initial>", *todo])
-        return table.layers()
-    step = files_per_merge or max(len(todo), 1)
-    for start in range(0, len(todo), step):
-        batch = todo[start : start + step]
-        table.add_delta(latest_per_pair(delivered(batch)), batch)
-    _, _, deltas, _ = table.state()
-    if len(deltas) >= compact_after:
-        table.compact(latest_per_pair)
-        deltas = []
-    # A lone base layer is already reduced.
-    return latest_per_pair(table.layers()) if deltas else table.layers()
+    spark = lines.sparkSession
+    ratings, applied = f"{root}/ratings", read_stored(spark, f"{root}/files")
+    todo = new_lines(lines, applied)
+    files = cut_lineage(todo.select("file_name").distinct())
+    if applied is not None and files.isEmpty():
+        return spark.read.parquet(ratings).drop("bucket")
+    rows = good_ratings(todo)
+    if read_stored(spark, ratings) is None:
+        rows = initial.unionByName(rows)
+    merged = update_stored(latest_per_pair(rows), ratings, "user_id", lambda stored, new: latest_per_pair(stored.unionByName(new)))
+    files.write.mode("append").parquet(f"{root}/files")
+    return merged
 
 
 def merge_rating_deliveries(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
     """Merge parsed deliveries into the valid rating rows, keeping each pair's latest valid rating."""
-    table = LayeredTable(spark, state_root or work_folder(spark, "rating_table"))
     target = tables.movie_ratings(spark, data_dir).where(valid_star()).select("user_id", "item_id", "rating", "rated_at")
-    good = _good_lines(spark, data_dir)
-    files = distinct_values(tables.rating_lines(spark, data_dir), "file_name")
-    return merge_deliveries(table, target, good, files)
+    return merge_deliveries(target, tables.rating_lines(spark, data_dir), state_root or work_folder(spark, "rating_table"))
 
 
 MERGE_RATING_DELIVERIES_SQL = f"""
@@ -140,56 +120,27 @@ SELECT user_id, item_id, rating, rated_at FROM (
 """
 
 
-def _file_totals(good_lines: DataFrame) -> DataFrame:
-    """Per (file, movie): good lines and their rating sum, in one pass over the lines."""
-    return good_lines.groupBy("file_name", "item_id").agg(
-        F.count(F.lit(1)).alias("ratings"), F.sum("rating").cast("bigint").alias("rating_sum")
-    )
-
-
-def merge_movie_totals(summary: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add per-movie totals of new files to a stored summary (full outer merge on item_id)."""
-    s, d = summary.alias("s"), delta.alias("d")
-
-    def plus(c):
-        return (F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c)
-
-    return s.join(d, "item_id", "full_outer").select(
-        "item_id",
-        plus("ratings"),
-        plus("rating_sum"),
-        plus("files"),
-        F.greatest(F.col("s.last_file"), F.col("d.last_file")).alias("last_file"),
-    )
-
-
 def incremental_movie_stats(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
-    """Per-movie totals maintained by merging one delivery file at a time into a stored summary.
+    """Per-movie totals of all good delivery lines, maintained file by file.
 
-    The delivery lines are parsed and reduced to per-(file, movie) totals in
-    one pass and checkpointed; each file's merge then reads only its own
-    small slice of those totals and rewrites a summary bounded by the
-    catalogue.  Files already in the commit log are skipped.
+    The stored table holds the totals of each file and movie, so one write both adds a
+    file and records that it has been applied.  A file without good lines leaves a row
+    without movie.  All new files are added by one job, and the totals of a movie are
+    sums over its few rows.
     """
-    table = VersionedTable(spark, state_root or work_folder(spark, "movie_totals"))
-    version, applied = table.state()
-    if version is None:
-        empty = spark.createDataFrame([], "item_id bigint, ratings bigint, rating_sum bigint, files bigint, last_file string")
-        table.commit(empty, ["<initial>"], 0)
-        version = 0
-    files = distinct_values(tables.rating_lines(spark, data_dir), "file_name")
-    todo = pending_inputs(files, applied)
-    if todo:
-        per_file = cut_lineage(_file_totals(_good_lines(spark, data_dir).where(F.col("file_name").isin(todo))))
-        for name in todo:
-            delta = per_file.where(F.col("file_name") == name).select(
-                "item_id", "ratings", "rating_sum", F.lit(1).cast("bigint").alias("files"), F.col("file_name").alias("last_file")
-            )
-            version += 1
-            table.commit(merge_movie_totals(table.read(version - 1), delta), [name], version)
-    final = table.read(version)
-    return final.select(
-        "item_id", "ratings", "rating_sum", (F.col("rating_sum") / F.col("ratings")).alias("mean"), "files", "last_file"
+    path = f"{state_root or work_folder(spark, 'movie_totals')}/totals"
+    todo = new_lines(tables.rating_lines(spark, data_dir), read_stored(spark, path))
+    parsed = parse_rating_lines(todo)
+    parsed.groupBy("file_name", "item_id").agg(
+        F.count("rating").alias("ratings"), F.coalesce(F.sum("rating"), F.lit(0)).cast("bigint").alias("rating_sum")
+    ).write.mode("append").parquet(path)
+    totals = spark.read.parquet(path).where(F.col("item_id").isNotNull())
+    return totals.groupBy("item_id").agg(
+        F.sum("ratings").alias("ratings"),
+        F.sum("rating_sum").alias("rating_sum"),
+        (F.sum("rating_sum") / F.sum("ratings")).alias("mean"),
+        F.count(F.lit(1)).alias("files"),
+        F.max("file_name").alias("last_file"),
     )
 
 
