@@ -7,7 +7,7 @@ are shuffled between blocks every half-iteration, with intermediate RDDs
 checkpointed into ``spark.checkpoint.dir`` when that is set.
 
 Fitted models are memoised per (session, data, training set, settings), so
-jobs in one session that need the same model fit it once.
+jobs in one session that need the same model fit it once, as long as the data stays the same.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,7 +37,7 @@ DEFAULT_SETTINGS = FactorSettings()
 # Spark's own defaults, as used by a plain ALS() call.
 LIBRARY_DEFAULT_SETTINGS = FactorSettings(rank=10)
 
-_MODELS: dict[tuple, ALSModel] = {}
+_MODELS: dict[tuple, tuple[tuple, ALSModel]] = {}
 
 
 def fit_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> ALSModel:
@@ -65,13 +65,13 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS)
     return als.fit(ratings)
 
 
-def cached_fit(key: tuple, ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> ALSModel:
-    """Fit once per session and key (which names the data and training set)."""
+def cached_fit(key: tuple, version: tuple, ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> ALSModel:
+    """Fit once per session and key (which names the data and training set), and again when ``version`` of the data changes."""
     full_key = (ratings.sparkSession.sparkContext.applicationId, key, settings)
-    model = _MODELS.get(full_key)
-    if model is None:
+    known, model = _MODELS.get(full_key, (None, None))
+    if known != version:
         model = fit_factors(ratings, settings)
-        _MODELS[full_key] = model
+        _MODELS[full_key] = version, model
     return model
 
 
@@ -89,6 +89,11 @@ def write_factors(model: ALSModel, path: str) -> None:
     both.write.mode("overwrite").partitionBy("side").parquet(path)
 
 
+def read_factors(spark: SparkSession, path: str, side: str) -> DataFrame:
+    """One side of a table stored by :func:`write_factors`, as :func:`factor_table` gives it."""
+    return spark.read.parquet(path).where(F.col("side") == side).select("id", "features")
+
+
 def float_dot(a: Column, b: Column) -> Column:
     """Dot product accumulated in float32 element by element, as ALS predictions are."""
     products = F.zip_with(a, b, lambda x, y: x * y)

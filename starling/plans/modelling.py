@@ -37,35 +37,43 @@ SWEEP_PARALLELISM = 3
 # Movies whose id is a multiple of this are withheld from training in the cold-start check.
 COLD_START_MODULUS = 50
 
-_SPLITS: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+_SPLITS: dict[tuple, tuple[tuple, tuple[DataFrame, DataFrame]]] = {}
 
 
-def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(train, test) model-ready rows, persisted once per session and data folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _SPLITS:
+def _version(spark: SparkSession, data_dir: str) -> tuple:
+    """Row count and last change of the rating files; reads no column."""
+    files = tables.movie_ratings(spark, data_dir)
+    return tuple(files.agg(F.count(F.lit(1)), F.max("_metadata.file_modification_time")).first())
+
+
+def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(train, test) model-ready rows, persisted once per session and state of the data folder."""
+    key, version = (spark.sparkContext.applicationId, data_dir), _version(spark, data_dir)
+    known, parts = _SPLITS.get(key, (None, ()))
+    if known != version:
+        for part in parts:
+            part.unpersist()
         # The hash reads the ids as decimal text, which the int cast does not change.
         rows = with_holdout_split(model_ratings(clean_ratings(spark, data_dir)))
-        train = rows.where(F.col("split") == "train").drop("split").persist()
-        test = rows.where(F.col("split") == "test").drop("split").persist()
-        _SPLITS[key] = (train, test)
-    return _SPLITS[key]
+        parts = tuple(rows.where(F.col("split") == name).drop("split").persist() for name in ("train", "test"))
+        _SPLITS[key] = version, parts
+    return parts
 
 
 def _all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ratings(clean_ratings(spark, data_dir))
 
 
-def _model(spark: SparkSession, data_dir: str, training: str, settings: FactorSettings = DEFAULT_SETTINGS):
+def factor_model(spark: SparkSession, data_dir: str, training: str, settings: FactorSettings = DEFAULT_SETTINGS):
     if training == "all":
         data = _all_ratings(spark, data_dir)
     elif training == "train":
-        data = _split(spark, data_dir)[0]
+        data = train_and_test(spark, data_dir)[0]
     elif training == "train_cold":
-        data = _split(spark, data_dir)[0].where(F.col("item_id") % COLD_START_MODULUS != 0)
+        data = train_and_test(spark, data_dir)[0].where(F.col("item_id") % COLD_START_MODULUS != 0)
     else:
         raise ValueError(training)
-    return cached_fit((data_dir, training), data, settings)
+    return cached_fit((data_dir, training), _version(spark, data_dir), data, settings)
 
 
 def _typed_scores(scored: DataFrame) -> DataFrame:
@@ -79,14 +87,14 @@ def _typed_scores(scored: DataFrame) -> DataFrame:
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test rating scored by the train-split model; NaN for unseen viewers or movies."""
-    test = _split(spark, data_dir)[1]
-    return _typed_scores(score_with_factors(test, _model(spark, data_dir, "train")))
+    test = train_and_test(spark, data_dir)[1]
+    return _typed_scores(score_with_factors(test, factor_model(spark, data_dir, "train")))
 
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows, scored and dropped rows, and RMSE over all test rows and over scored rows."""
-    test = _split(spark, data_dir)[1]
-    scored = score_with_factors(test, _model(spark, data_dir, "train"))
+    test = train_and_test(spark, data_dir)[1]
+    scored = score_with_factors(test, factor_model(spark, data_dir, "train"))
     s = rmse_summary(scored)
     return s.select(
         "test_rows",
@@ -99,8 +107,8 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error when every movie with id % 50 == 0 is withheld from training."""
-    test = _split(spark, data_dir)[1]
-    scored = score_with_factors(test, _model(spark, data_dir, "train_cold"))
+    test = train_and_test(spark, data_dir)[1]
+    scored = score_with_factors(test, factor_model(spark, data_dir, "train_cold"))
     return rmse_summary(scored)
 
 
@@ -112,11 +120,11 @@ def param_sweep(
     All 18 scorings are unioned into one plan and reduced by a single
     aggregation, so the metrics come from one Spark job.
     """
-    train, test = _split(spark, data_dir)
+    train, test = train_and_test(spark, data_dir)
     grid = [FactorSettings(rank=rank, reg=reg) for rank, reg in product(ranks, regs)]
     # Each fit is a chain of small jobs; fitting a few at once keeps every core busy.
     with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
-        models = list(pool.map(lambda st: _model(spark, data_dir, "train", st), grid))
+        models = list(pool.map(lambda st: factor_model(spark, data_dir, "train", st), grid))
     parts = []
     for settings, model in zip(grid, models):
         rank, reg = settings.rank, settings.reg
@@ -146,12 +154,12 @@ def select_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewer vectors of a model fitted with the library's default rank (10) on the train split."""
-    return factor_table(_model(spark, data_dir, "train", LIBRARY_DEFAULT_SETTINGS), "user")
+    return factor_table(factor_model(spark, data_dir, "train", LIBRARY_DEFAULT_SETTINGS), "user")
 
 
 def fit_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewer and movie vectors of the model fitted on all clean ratings (side, id, features)."""
-    model = _model(spark, data_dir, "all")
+    model = factor_model(spark, data_dir, "all")
     return (
         factor_table(model, "user").select(F.lit("user").alias("side"), "id", "features")
         .unionByName(factor_table(model, "item").select(F.lit("item").alias("side"), "id", "features"))
@@ -169,7 +177,7 @@ def recommend_items_for_user(spark: SparkSession, data_dir: str, user_id: int =
     table), so it is broadcast and joined on the viewer id that every
     candidate carries; candidates join the movie vectors on item_id.
     """
-    model = _model(spark, data_dir, "all")
+    model = factor_model(spark, data_dir, "all")
     candidates = unrated_items(valid_ratings(spark, data_dir), user_id).where(_in_int_range("item_id"))
     user_vec = factor_table(model, "user").where(F.col("id") == user_id).select(
         F.col("id").alias("user_id"), F.col("features").alias("uf")
@@ -188,7 +196,7 @@ def recommend_items_for_user(spark: SparkSession, data_dir: str, user_id: int =
 
 def recommend_users_for_item(spark: SparkSession, data_dir: str, item_id: int = 64, n: int = 10) -> DataFrame:
     """The n viewers without a rating of this movie who score it highest."""
-    model = _model(spark, data_dir, "all")
+    model = factor_model(spark, data_dir, "all")
     candidates = non_raters(valid_ratings(spark, data_dir), item_id).where(_in_int_range("user_id"))
     item_vec = factor_table(model, "item").where(F.col("id") == item_id).select(
         F.col("id").alias("item_id"), F.col("features").alias("vf")
@@ -211,7 +219,7 @@ def _long_recs(top: DataFrame, query: str, cand: str) -> DataFrame:
 
 def recommend_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top k movies for every viewer in the training data, rated movies included, as an array."""
-    model = _model(spark, data_dir, "all")
+    model = factor_model(spark, data_dir, "all")
     top = _long_recs(top_k_per_row(factor_table(model, "user"), factor_table(model, "item"), k), "user_id", "item_id")
     ordered = F.array_sort(F.collect_list(F.struct("rank", "item_id", "prediction")))
     return top.groupBy("user_id").agg(
@@ -228,7 +236,7 @@ def write_recommendations(recs: DataFrame, path: str) -> None:
 
 def recommend_unrated_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top k not-yet-rated movies for every viewer in the training data."""
-    model = _model(spark, data_dir, "all")
+    model = factor_model(spark, data_dir, "all")
     rated = _all_ratings(spark, data_dir).groupBy(F.col("user_id").cast("bigint").alias("id")).agg(
         F.collect_list(F.col("item_id").cast("bigint")).alias("rated")
     )
@@ -239,14 +247,14 @@ def recommend_unrated_all_users(spark: SparkSession, data_dir: str, k: int = 10)
 
 def recommend_all_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top k viewers for every movie in the training data, raters included."""
-    model = _model(spark, data_dir, "all")
+    model = factor_model(spark, data_dir, "all")
     top = top_k_per_broadcast(factor_table(model, "user"), factor_table(model, "item"), k)
     return _long_recs(top, "item_id", "user_id")
 
 
 def similar_movies_from_factors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every movie, the k other movies whose vectors have the largest cosine similarity."""
-    items = factor_table(_model(spark, data_dir, "all"), "item")
+    items = factor_table(factor_model(spark, data_dir, "all"), "item")
     top = top_k_per_row(items, items, k, metric="cosine", dtype="float64", exclude_self=True)
     return top.select(
         F.col("query_id").alias("item_id"), "rank", F.col("cand_id").alias("similar_item_id"), F.col("score").alias("cosine")
@@ -255,8 +263,8 @@ def similar_movies_from_factors(spark: SparkSession, data_dir: str, k: int = 10)
 
 def ranking_metrics_holdout(spark: SparkSession, data_dir: str, k: int = 10, relevant_min: int = 4) -> DataFrame:
     """Precision and recall at k of train-split recommendations against highly rated test movies."""
-    train, test = _split(spark, data_dir)
-    model = _model(spark, data_dir, "train")
+    train, test = train_and_test(spark, data_dir)
+    model = factor_model(spark, data_dir, "train")
     relevant = test.where(F.col("rating") >= relevant_min).select(
         F.col("user_id").cast("bigint").alias("user_id"), F.col("item_id").cast("bigint").alias("item_id")
     )

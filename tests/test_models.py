@@ -89,7 +89,7 @@ def _brute_top(queries, cands, k, exclude=None, cosine=False, skip_self=False):
 
 
 def test_all_user_recommendations_match_brute_force(spark, data_dir):
-    model = modelling._model(spark, data_dir, "all")
+    model = modelling.factor_model(spark, data_dir, "all")
     users = _vectors(model.userFactors.select("id", "features"))
     items = _vectors(model.itemFactors.select("id", "features"))
     got = {r.user_id: [e.item_id for e in r.recommendations] for r in modelling.recommend_all_users(spark, data_dir).collect()}
@@ -132,7 +132,7 @@ def test_top_k_slices_agree_with_single_broadcast(spark, data_dir):
     from starling.operators.factors import factor_table
     from starling.operators.topk import top_k_per_broadcast, top_k_per_row
 
-    model = modelling._model(spark, data_dir, "all")
+    model = modelling.factor_model(spark, data_dir, "all")
     users, items = factor_table(model, "user"), factor_table(model, "item")
 
     def rows(df):
@@ -159,3 +159,13 @@ def test_model_recovers_planted_ratings(spark, data_root):
     summary = rmse_summary(score_with_factors(test, model)).first()
     spread = test.agg(F.stddev("rating")).first()[0]
     assert summary.rmse_clean < 0.5 * spread
+
+
+def test_new_ratings_give_a_new_model(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(f"{data_dir}/movie_ratings.parquet")
+    path = str(tmp_path / "movie_ratings.parquet")
+    rows.where("user_id % 2 = 0").write.parquet(path)
+    before = modelling.fit_default_model(spark, str(tmp_path)).count()
+    assert modelling.factor_model(spark, str(tmp_path), "all") is modelling.factor_model(spark, str(tmp_path), "all")
+    rows.where("user_id % 2 = 1").write.mode("append").parquet(path)
+    assert modelling.fit_default_model(spark, str(tmp_path)).count() > before

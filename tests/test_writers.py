@@ -58,7 +58,7 @@ def test_writers_round_trip(spark, data_root, tmp_path):
     modelling.write_recommendations(recs, os.path.join(out, "recs"))
     assert spark.read.parquet(os.path.join(out, "recs")).count() == recs.count()
 
-    write_factors(modelling._model(spark, f"{data_root}/sf0.001", "all"), os.path.join(out, "factors"))
+    write_factors(modelling.factor_model(spark, f"{data_root}/sf0.001", "all"), os.path.join(out, "factors"))
     stored = spark.read.parquet(os.path.join(out, "factors"))
     assert {r.side for r in stored.select("side").distinct().collect()} == {"user", "item"}
     assert deliveries.rating_line_defects(spark, data_dir).count() >= 1
