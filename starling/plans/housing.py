@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.metrics import rmse
+from starling.operators.regression import fit_linear
 from starling.sources import tables
 from starling.sources.housing import HOUSING_FIELDS, HOUSING_LAYOUT, housing_with_reason, parse_fixed_width
 
 # Rank accuracy of the quartile sketch: the rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+TRAIN_PERCENT = 80
 
 
 def parse_housing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +123,38 @@ def approx_housing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get("q", 1).cast("float").alias("q50"),
         F.get("q", 2).cast("float").alias("q75"),
     )
+
+
+def housing_value_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete housing records with ``split``: a hash of the line gives about 80 percent to ``train``, and equal lines to one part."""
+    number = F.conv(F.substring(F.md5(F.concat(F.lit("1:"), F.col("value"))), 1, 8), 16, 10).cast("bigint")
+    complete = housing_with_reason(tables.housing_lines(spark, data_dir)).where(F.col("reason").isNull())
+    return complete.withColumn("split", F.when(number % 100 < TRAIN_PERCENT, "train").otherwise("test"))
+
+
+def fit_housing_values(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Intercept and weights of the linear model of ``medv`` on the other fields, one row per ``term``; stored at ``model`` if named."""
+    train = housing_value_records(spark, data_dir).where("split = 'train'")
+    found = fit_linear(train, [f for f in HOUSING_FIELDS if f != "medv"], "medv")
+    terms = [("intercept", found[0]), *found[1].items()] if found else []
+    weights = spark.createDataFrame(terms, "term string, weight double")
+    if model:
+        weights.coalesce(1).write.mode("overwrite").parquet(model)
+    return weights
+
+
+def predict_housing_values(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Predicted median value of every complete record, unclipped; null when there is no training record.
+
+    With ``model``, the fitted weights are stored there.
+    """
+    weights = {r.term: r.weight for r in fit_housing_values(spark, data_dir, model).collect()}  # 14 rows at most
+    prediction = F.lit(weights.pop("intercept", None)).cast("double")
+    for field, weight in weights.items():
+        prediction = prediction + weight * F.col(field).cast("double")
+    return housing_value_records(spark, data_dir).select("file_name", "line_no", "split", "medv", prediction.alias("prediction"))
+
+
+def housing_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and root mean squared error of the value model for train and test records."""
+    return predict_housing_values(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("records"), rmse("medv").alias("rmse"))
