@@ -41,7 +41,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 20
 HEADER = "<4sIIIIII"
-MAGIC = b"TKB1"
+MAGIC = b"TKB2"
 MAX_LANES = 2048
 LANE_IDS = 256
 PAIR_SLOTS = 1 << 18
@@ -51,6 +51,15 @@ REFRESH = 16
 JOINED_PIECES = 16
 WEIGHT_BITS = 16
 COUNT_STEP = 32
+COUNT_BITS = 24
+PAIR_HASH = np.array([0x9E3779B1, 0x85EBCA77], np.uint32).view(np.int32)
+PAIR_SHIFT = np.uint32(32 - 18)
+# A lane's low end has 62 bits, so that a carry stays in it until the digit is written.
+ONE, DIGIT_BITS, TAIL_BITS = np.uint64(1), np.uint64(32), np.uint64(30)
+FULL_WIDTH, LEAST_WIDTH, TAIL = (ONE << np.uint64(62)) - ONE, ONE << TAIL_BITS, (ONE << TAIL_BITS) - ONE
+WEIGHT_SHIFT, COUNT_SHIFT = np.uint64(WEIGHT_BITS), np.uint64(COUNT_BITS)
+# How an entry changes with its trust after a miss (first eight) and after a hit.
+TRUST_CHANGE = np.array([-(t + 1 >> 1) for t in range(TRUST)] + [1] * (TRUST - 1) + [0], np.int32)
 
 
 class MixedModel:
@@ -60,7 +69,7 @@ class MixedModel:
     """
 
     def __init__(self, alphabet: int):
-        self.table1, self.table2 = np.zeros(alphabet, np.int64), np.zeros(PAIR_SLOTS, np.int64)
+        self.table1, self.table2 = np.zeros(alphabet, np.int32), np.zeros(PAIR_SLOTS, np.int32)
         self.counts = np.ones(alphabet, np.int64)
         self.outcomes = np.ones((TRUST * TRUST * 2, 3), np.int64)
         self.steps, self.recent = 0, []
@@ -72,7 +81,12 @@ class MixedModel:
             self.counts += COUNT_STEP * np.bincount(ids, minlength=len(self.counts))
             self.outcomes += np.bincount(chosen, minlength=4 * len(self.outcomes)).reshape(-1, 4)[:, :3]
             self.recent = []
-        self.upto = np.concatenate(([0], np.cumsum(self.counts))).astype(np.uint64)
+        # Order 0: shares of 2^COUNT_BITS, at least one for each id, so that coding needs shifts instead of divisions.
+        ends = np.cumsum(self.counts)
+        scale = float((1 << COUNT_BITS) - len(ends)) / ends[-1]
+        upto = np.concatenate(([0], (ends * scale).astype(np.int64) + np.arange(1, len(ends) + 1)))
+        upto[-1] = 1 << COUNT_BITS
+        self.shares, self.upto, self.index = np.diff(upto).astype(np.uint64), upto.astype(np.uint64), None
         edges = np.zeros((len(self.outcomes), 4), np.int64)
         room = (1 << WEIGHT_BITS) - 3
         edges[:, 1] = 1 + self.outcomes[:, 0] * room // self.outcomes.sum(1)
@@ -82,22 +96,32 @@ class MixedModel:
 
     def predict(self, before2: np.ndarray, before1: np.ndarray) -> None:
         """Set the candidates for the next id after each pair, and the row of mixing weights."""
-        self.before1 = before1
-        self.slot = ((before2 * 0x9E3779B1 + before1 * 0x85EBCA77) >> 12) & (PAIR_SLOTS - 1)
-        self.entry2, self.entry1 = self.table2.take(self.slot), self.table1.take(before1)
+        self.before1 = before1.astype(np.int64)  # NumPy looks up 64-bit places faster
+        self.slot = ((before2 * PAIR_HASH[0] + before1 * PAIR_HASH[1]).view(np.uint32) >> PAIR_SHIFT).astype(np.int64)
+        self.entry2, self.entry1 = self.table2.take(self.slot, mode="wrap"), self.table1.take(self.before1, mode="wrap")
         self.guess2, self.guess1 = self.entry2 >> TRUST_BITS, self.entry1 >> TRUST_BITS
         self.sure2, self.sure1 = self.entry2 & (TRUST - 1), self.entry1 & (TRUST - 1)
-        self.where = (self.sure2 * TRUST + self.sure1) * 8 + (self.guess1 == self.guess2) * 4
+        self.where = ((self.sure2 << TRUST_BITS | self.sure1) << 3).astype(np.int64) + ((self.guess1 == self.guess2).view(np.int8) << 2)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The ids whose order-0 shares hold these values."""
+        if self.index is None:  # the id at every 1024th value
+            self.index = np.repeat(np.arange(len(self.shares)), np.diff((self.upto + np.uint64(1023) >> np.uint64(10)).astype(np.int64)))
+        found = self.index.take((values >> np.uint64(10)).astype(np.int64), mode="clip")
+        later = (values >= self.upto.take(found + 1)).nonzero()[0]
+        found[later] = np.searchsorted(self.upto, np.minimum(values[later], self.upto[-1] - ONE), "right") - 1
+        return found
 
     def update(self, ids: np.ndarray, chosen: np.ndarray) -> None:
         """Learn the ids that came; ``chosen`` is the row of weights plus the order that was right."""
-        fresh = ids * TRUST
+        fresh = ids << TRUST_BITS
         for table, at, entry, guess, sure in (
             (self.table2, self.slot, self.entry2, self.guess2, self.sure2),
             (self.table1, self.before1, self.entry1, self.guess1, self.sure1),
         ):
-            doubted = np.where(sure > 1, entry - ((sure + 1) >> 1), fresh)
-            table[at] = np.where(ids == guess, entry + (sure < TRUST - 1), doubted)
+            case = sure + ((ids == guess).view(np.int8) << TRUST_BITS)
+            entry += TRUST_CHANGE.take(case.astype(np.int64), mode="wrap")
+            table[at] = np.where(case < 2, fresh, entry)  # a prediction that was hardly trusted makes room
         self.recent.append((ids, chosen))
         self.steps += 1
         if self.steps % REFRESH == 0 or self.steps & (self.steps - 1) == 0:
@@ -112,91 +136,91 @@ def _lanes(n: int) -> tuple[int, int]:
 def compress_ids(ids: np.ndarray, alphabet: int) -> tuple[int, np.ndarray, np.ndarray]:
     """Lanes, digits of each lane and all digits for ids below ``alphabet``."""
     lanes, steps = _lanes(len(ids))
-    grid = np.zeros((lanes, steps), np.int64)
+    grid = np.zeros((lanes, steps), np.int32)
     grid.ravel()[: len(ids)] = ids  # the last lane is filled up with zeros
     grid = np.ascontiguousarray(grid.T)
     model = MixedModel(alphabet)
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, 0xFFFFFFFFFFFFFFFF, np.uint64)
-    digits, used = np.zeros((lanes, 2 * steps + 2), np.uint64), np.zeros(lanes, np.int64)
-    half, bits, room = np.uint64(32), np.uint64(WEIGHT_BITS), np.uint64(1 << 32)
-    every = np.arange(lanes)
-
-    def narrow(at: np.ndarray | slice, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        was = low[at]
-        now, wide = was + unit * start, unit * size
-        carry = np.flatnonzero(now < was)
-        if len(carry):
-            lane = every[at][carry]
-            digits[lane, used[lane] - 1] += np.uint64(1)
-        short = np.flatnonzero(wide < room)
+    low, width = np.zeros(lanes, np.uint64), np.full(lanes, FULL_WIDTH)
+    # The k-th digits of all lanes lie together, as lanes need about equally many.
+    digits, place = np.zeros((2 * steps + 2) * lanes, np.uint64), np.arange(lanes)
+
+    def narrow(lane: np.ndarray | None, low: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The new low ends and widths of these lanes (all without ``lane``), after their finished digits are written."""
+        low, width = low + unit * start, unit * size
+        short = (width < LEAST_WIDTH).nonzero()[0]
         if len(short):
-            lane = every[at][short]
-            digits[lane, used[lane]] = now[short] >> half
-            used[lane] += 1
-            now[short] <<= half
-            wide[short] <<= half
-        low[at], width[at] = now, wide
-
-    before2 = before1 = np.zeros(lanes, np.int64)
+            behind = short if lane is None else lane[short]
+            at, moved = place[behind], low[short]
+            digits[at] = moved >> TAIL_BITS
+            place[behind] = at + lanes
+            low[short] = (moved & TAIL) << DIGIT_BITS
+            width[short] <<= DIGIT_BITS
+        return low, width
+
+    before2 = before1 = np.zeros(lanes, np.int32)
     for row in grid:
         model.predict(before2, before1)
-        outcome = (row != model.guess2) * (1 + (row != model.guess1))
+        missed = row != model.guess2
+        outcome = missed.astype(np.int32) << (missed & (row != model.guess1)).view(np.int8)
         chosen = model.where + outcome
-        narrow(slice(None), width >> bits, model.edges[chosen], model.sizes[chosen])
-        rest = np.flatnonzero(outcome == 2)
+        low, width = narrow(None, low, width >> WEIGHT_SHIFT, model.edges.take(chosen, mode="wrap"), model.sizes.take(chosen, mode="wrap"))
+        rest = (outcome == 2).nonzero()[0]
         if len(rest):
-            new = row[rest]
-            narrow(rest, width[rest] // model.upto[-1], model.upto[new], model.upto[new + 1] - model.upto[new])
+            new = row[rest].astype(np.int64)
+            low[rest], width[rest] = narrow(rest, low[rest], width[rest] >> COUNT_SHIFT, model.upto.take(new, mode="wrap"), model.shares.take(new, mode="wrap"))
         model.update(row, chosen)
         before2, before1 = before1, row
-    for part in (low >> half, low & np.uint64(0xFFFFFFFF)):
-        digits[every, used] = part
-        used += 1
-    for k in range(int(used.max()) - 1, 0, -1):  # carries, from the last digit to the first
-        digits[:, k - 1] += digits[:, k] >> half
-    flat = digits[np.arange(digits.shape[1]) < used[:, None]]
-    return lanes, used.astype(np.uint32), flat.astype(np.uint32)
+    for part in (low >> TAIL_BITS, (low & TAIL) << (DIGIT_BITS - TAIL_BITS)):
+        digits[place] = part
+        place += lanes
+    used = place // lanes
+    digits = np.ascontiguousarray(digits.reshape(-1, lanes)[: int(used.max())])
+    for k in range(len(digits) - 1, 0, -1):  # carries, from the last digit to the first
+        digits[k - 1] += digits[k] >> DIGIT_BITS
+    flat = digits.astype(np.uint32).T[np.arange(len(digits)) < used[:, None]]
+    return lanes, used.astype(np.uint32), flat
 
 
 def expand_ids(n: int, alphabet: int, lanes: int, used: np.ndarray, digits: np.ndarray) -> np.ndarray:
     """The ``n`` ids that :func:`compress_ids` has coded."""
     steps = -(-n // lanes)
     model = MixedModel(alphabet)
-    digits = np.concatenate((digits, np.zeros(2, np.uint32))).astype(np.uint64)
-    at = np.cumsum(used.astype(np.int64)) - used
-    half, bits, room = np.uint64(32), np.uint64(WEIGHT_BITS), np.uint64(1 << 32)
-    every = np.arange(lanes)
-    code, width = digits[at] << half | digits[at + 1], np.full(lanes, 0xFFFFFFFFFFFFFFFF, np.uint64)
-    at += 2
-
-    def narrow(lane: np.ndarray | slice, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        rest, wide = code[lane] - unit * start, unit * size
-        short = np.flatnonzero(wide < room)
+    # As in writing, the k-th digits of all lanes lie together; more steps hold what is read beyond the end.
+    queue = np.zeros((int(used.max()) + 3, lanes), np.uint64)
+    queue.T[np.arange(len(queue)) < used[:, None]] = digits
+    # The low end starts with fewer bits than two digits have, so every later digit is read with the last bits of the one before.
+    spare = DIGIT_BITS - TAIL_BITS
+    code, width = queue[0] << TAIL_BITS | queue[1] >> spare, np.full(lanes, FULL_WIDTH)
+    queue = ((queue[1:-1] & ((ONE << spare) - ONE)) << TAIL_BITS | queue[2:] >> spare).ravel()
+    place = np.arange(lanes)
+
+    def narrow(lane: np.ndarray | None, code: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        code, width = code - unit * start, unit * size
+        short = (width < LEAST_WIDTH).nonzero()[0]
         if len(short):
-            behind = every[lane][short]
-            rest[short] = rest[short] << half | digits[np.minimum(at[behind], len(digits) - 1)]
-            wide[short] <<= half
-            at[behind] += 1
-        code[lane], width[lane] = rest, wide
-
-    grid = np.empty((steps, lanes), np.int64)
-    before2 = before1 = np.zeros(lanes, np.int64)
-    full = np.uint64(1 << WEIGHT_BITS)
+            behind = short if lane is None else lane[short]
+            at = place[behind]
+            code[short] = code[short] << DIGIT_BITS | queue[at]
+            width[short] <<= DIGIT_BITS
+            place[behind] = at + lanes
+        return code, width
+
+    grid = np.empty((steps, lanes), np.int32)
+    before2 = before1 = np.zeros(lanes, np.int32)
     for row in grid:
         model.predict(before2, before1)
-        unit = width >> bits
-        value = np.minimum(code // unit, full - np.uint64(1))
-        outcome = (value >= model.edges[model.where + 1]) + (value >= model.edges[model.where + 2]).astype(np.int64)
-        chosen = model.where + outcome
-        narrow(slice(None), unit, model.edges[chosen], model.sizes[chosen])
-        row[:] = np.where(outcome == 0, model.guess2, model.guess1)
-        rest = np.flatnonzero(outcome == 2)
+        unit, where = width >> WEIGHT_SHIFT, model.where
+        # Whether the code lies beyond an edge needs no division.
+        beyond1 = code >= unit * model.edges.take(where + 1, mode="wrap")
+        beyond2 = code >= unit * model.edges.take(where + 2, mode="wrap")
+        chosen = where + beyond1 + beyond2
+        code, width = narrow(None, code, unit, model.edges.take(chosen, mode="wrap"), model.sizes.take(chosen, mode="wrap"))
+        row[:] = np.where(beyond1, model.guess1, model.guess2)
+        rest = beyond2.nonzero()[0]
         if len(rest):
-            unit = width[rest] // model.upto[-1]
-            value = np.minimum(code[rest] // unit, model.upto[-1] - np.uint64(1))
-            order, new = np.argsort(value), np.empty(len(rest), np.int64)
-            new[order] = np.searchsorted(model.upto, value[order], "right") - 1  # in order, for the sake of the cache
-            narrow(rest, unit, model.upto[new], model.upto[new + 1] - model.upto[new])
+            unit, own = width[rest] >> COUNT_SHIFT, code[rest]
+            new = model.find(own // unit)
+            code[rest], width[rest] = narrow(rest, own, unit, model.upto.take(new, mode="wrap"), model.shares.take(new, mode="wrap"))
             row[rest] = new
         model.update(row, chosen)
         before2, before1 = before1, row
