@@ -4,9 +4,9 @@ Strict patterns find e-mail addresses, IPv4 addresses, payment cards and phone
 numbers; these base spans always count.  Wider patterns propose more candidates,
 such as phone numbers without a plus sign, which may overlap each other.
 Gradient-boosted trees score these by their format and by the words around them.
-They learn from base matches rewritten in the wider forms, and thresholds
-calibrated on held-out texts select spans.  A kind with too few examples to learn
-from is decided by format checks.
+They learn from invented base matches rewritten in the wider forms, and thresholds
+calibrated on examples kept apart select spans.  The examples are always the same, so
+a text gives the same spans in every table.
 
 Everything runs as DataFrame operations.  Patterns use possessive repeats and
 start at the edges of runs, so their time stays in proportion to the text.
@@ -14,6 +14,8 @@ start at the edges of runs, so their time stays in proportion to the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -42,10 +44,14 @@ NEEDS = {"email": r"@|(?i)[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]"
 # Words that announce personal data, in the languages of the corpus.
 CONTEXT = r"(?i)\b(?:e-?mail|mail|contact|contacto|kontakt|tel|phone|call|mobile|fax|telefon|handy|téléphone|teléfono|card|visa|karte|carte|tarjeta|ip|host|server)\b[^.\n]{0,12}$"
 AROUND = 24
+BLOCK = 256
+MATCHES = "array<struct<start:int,found:string,before:string,after:string>>"
 # Examples to fit on, for each kind and label, and the fewest of each label that both parts of them need.
 FIT_EXAMPLES = 3_000
 LEAST_EXAMPLES = 50
 LEAST_PRECISION = 0.98
+EXAMPLES = 4_000
+_MODELS: dict[str, SpanModel] = {}
 FEATURES = ("digits", "length", "separators", "luhn", "at", "dots", "brackets", "octets", "letters_before", "letters_after", "announced", "kind_no")
 
 
@@ -53,18 +59,49 @@ def digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value worked out once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def in_blocks(values: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements; appending to short arrays keeps long texts linear."""
+
+    def cut(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")), lambda b: F.slice(values, b * BLOCK + 1, F.lit(BLOCK)))
+        return F.when(F.size(values) > 0, blocks).otherwise(F.slice(F.array(values), 1, 0))
+
+    return bound(values, cut)
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Array of ``(start, found)`` for all matches, left to right; starts count code points."""
+    """Array of ``(start, found, before, after)`` for all matches, left to right.
+
+    Starts count code points; ``before`` has up to ``AROUND`` characters ahead of the match,
+    ``after`` the one behind it.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # The texts between the matches give their places.
-    between = F.split(text, pattern, -1)
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,found:string>>").alias("out"))
-    step = lambda state, pair: F.struct(
-        (state.at + F.length(pair.gap) + F.length(pair.found)).alias("at"),
-        F.concat(state.out, F.array(F.struct((state.at + F.length(pair.gap)).alias("start"), pair.found.alias("found")))).alias("out"),
-    )
-    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("gap"), found.alias("found"))
-    return F.aggregate(pairs, first, step, lambda state: state.out)
+    between, none = F.split(text, pattern, -1), F.array().cast(MATCHES)
+
+    def parts(both: Column) -> Column:
+        size, later = F.size(both.found), lambda values: F.slice(values, F.lit(2), F.size(both.found))
+        return F.arrays_zip(F.slice(both.gaps, F.lit(1), size).alias("gap"), both.found.alias("found"), later(both.gaps).alias("gap_after"), later(both.found).alias("found_after"))
+
+    def state(at: Column, tail: Column, out: Column) -> Column:
+        return F.struct(at.alias("at"), tail.alias("tail"), out.alias("out"))
+
+    def step(now: Column, part: Column) -> Column:
+        start, before = now.at + F.length(part.gap), F.right(F.concat(now.tail, part.gap), F.lit(AROUND))
+        after = F.left(F.concat(part.gap_after, F.coalesce(part.found_after, F.lit(""))), F.lit(1))
+        match = F.struct(start.alias("start"), part.found.alias("found"), before.alias("before"), after.alias("after"))
+        return state(start + F.length(part.found), F.right(F.concat(before, part.found), F.lit(AROUND)), F.concat(now.out, F.array(match)))
+
+    def block_step(now: Column, block: Column) -> Column:
+        return F.aggregate(block, state(now.at, now.tail, none), step, lambda done: state(done.at, done.tail, F.concat(now.out, F.array(done.out))))
+
+    blocks = in_blocks(bound(F.struct(found.alias("found"), between.alias("gaps")), parts))
+    return F.aggregate(blocks, state(F.lit(0), F.lit(""), F.array().cast(f"array<{MATCHES}>")), block_step, lambda done: F.flatten(done.out))
 
 
 def sound(kind: Column, found: Column) -> Column:
@@ -84,7 +121,7 @@ def well_formed(kind: Column, found: Column) -> Column:
 
 
 def labelled(kind: str, strict: bool):
-    return lambda s: F.struct(F.lit(kind).alias("kind"), s.start.alias("start"), s.found.alias("found"), F.lit(strict).alias("strict"))
+    return lambda s: F.struct(F.lit(kind).alias("kind"), s.start.alias("start"), s.found.alias("found"), s.before.alias("before"), s.after.alias("after"), F.lit(strict).alias("strict"))
 
 
 def of_kind(kind: str):
@@ -99,14 +136,14 @@ def row_key() -> Column:
 def candidates(docs: DataFrame) -> DataFrame:
     """Every proposed span of ``docs(row_id, text)``: kind, start, found text, text around it, and whether it is a base span."""
     text = F.col("text")
-    none = F.array().cast("array<struct<start:int,found:string>>")
+    none = F.array().cast(MATCHES)
     proposed = []
     for kind in KINDS:
         for patterns, strict in ((BASE, True), (WIDE, False)):
             if kind in patterns:
                 spans = F.when(text.rlike(NEEDS[kind]), matches(text, patterns[kind])).otherwise(none)
                 proposed.append(F.transform(spans, labelled(kind, strict)))
-    spans = docs.where(text.rlike(r"[0-9@]|(?i)[\[(]at[\])]")).select("row_id", "text", F.explode(F.concat(*proposed)).alias("s"))
+    spans = docs.where(text.rlike(r"[0-9@]|(?i)[\[(]at[\])]")).select("row_id", F.explode(F.concat(*proposed)).alias("s"))
     length = F.length("s.found")
     return spans.select(
         "row_id",
@@ -115,8 +152,8 @@ def candidates(docs: DataFrame) -> DataFrame:
         (F.col("s.start") + length).alias("end"),
         "s.found",
         "s.strict",
-        F.expr(f"substring(text, greatest(1, s.start + 1 - {AROUND}), least(s.start, {AROUND}))").alias("before"),
-        F.expr(f"substring(text, s.start + 1 + length(s.found), {AROUND})").alias("after"),
+        "s.before",
+        "s.after",
         (F.col("s.strict") & sound(F.col("s.kind"), F.col("s.found"))).alias("base"),
     )
 
@@ -210,6 +247,34 @@ def fit_spans(spans: DataFrame, most: int = FIT_EXAMPLES) -> SpanModel:
     return SpanModel(trees, {r.kind: max(0.5, r.lowest) for r in precise.groupBy("kind").agg(F.min("score").alias("lowest")).collect()})
 
 
+def invented_spans(spark: SparkSession, n: int = EXAMPLES) -> DataFrame:
+    """Made-up matches of the base patterns to learn from: the same for every table, so that a text's spans depend on the text alone."""
+    pick = lambda salt, size: F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(size)).cast("string")
+    word = lambda salt, words: F.get(F.array(*map(F.lit, words)), pick(salt, len(words)).cast("int"))
+    number = lambda salt, size: F.lpad(pick(salt, 10**size), size, "0")
+    found = {
+        "email": F.concat(word(1, ("jo", "info", "a.lee", "max_m", "x")), pick(2, 999), F.lit("@"), word(3, ("mail", "post", "web-shop", "uni")), pick(4, 99), word(5, (".example.com", ".example.org", ".co.example", ".example"))),
+        "ip": F.concat_ws(".", *[pick(k, 256) for k in range(6, 10)]),
+        "phone": F.concat(F.lit("+"), pick(10, 99), word(11, (" (", "-(", " (0")), F.lit(1).cast("string"), number(12, 2), F.lit(") "), number(13, 3), word(14, ("-", " ", ".")), number(15, 4)),
+        # One number in ten has the right check digit, so further ones are drawn for cards.
+        "card": F.concat(F.lit("4"), number(16, 15)),
+        "count": number(17, 3),
+    }
+    rows = spark.range(10 * n).withColumn("kind", F.explode(F.array(*map(F.lit, found)))).where((F.col("id") < n) | (F.col("kind") == "card"))
+    made = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in found.items()))
+    before = word(18, ("and so ", "see ", "call ", "mail: ", "card ", "the price was ", "(", "", "no. ", "tel. ", "Kontakt: "))
+    spans = rows.select(F.col("id").cast("string").alias("row_id"), F.when(F.col("kind") == "count", "card").otherwise(F.col("kind")).alias("kind"), F.lit(0).alias("start"), made.alias("found"), before.alias("before"), word(19, (" ", ",", ".", "", ")")).alias("after"), F.lit(True).alias("strict"))
+    return spans.withColumn("base", sound(F.col("kind"), F.col("found")))
+
+
+def span_model(spark: SparkSession) -> SpanModel:
+    """The model fitted on invented examples, once for each session."""
+    key = spark.sparkContext.applicationId
+    if key not in _MODELS:
+        _MODELS[key] = fit_spans(invented_spans(spark))
+    return _MODELS[key]
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(row_id, spans)`` for rows of ``docs(row_id, text)`` with personal data.
 
@@ -220,11 +285,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     spans = cut_lineage(candidates(docs))
     kept = spans.where("base").withColumn("score", F.lit(2.0))
-    kept = kept.unionAll(fit_spans(spans).choose(spans.where("NOT strict")).select(kept.columns))
+    kept = kept.unionAll(span_model(docs.sparkSession).choose(spans.where("NOT strict")).select(kept.columns))
+    # Spans that overlap, also by way of others, form a cluster; only these are compared.
+    line = Window.partitionBy("row_id").orderBy("start", "end")
+    reached = F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    placed = kept.withColumn("opens", F.when(F.col("start") < reached, 0).otherwise(1)).withColumn("cluster", F.sum("opens").over(line.rowsBetween(Window.unboundedPreceding, 0)))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
-    found = kept.groupBy("row_id").agg(F.sort_array(F.collect_set(F.struct(order.alias("order"), "start", "end", "kind", "base", "score"))).alias("all"))
+    clusters = placed.groupBy("row_id", "cluster").agg(F.collect_set(F.struct(order.alias("order"), "start", "end", "kind", "base", "score")).alias("all"))
     clear = lambda s: s.base | ~F.exists("all", lambda o: (o.start < s.end) & (s.start < o.end) & (o.base | (o.score > s.score) | ((o.score == s.score) & (F.struct(o.start, o.order) < F.struct(s.start, s.order)))))
-    return found.select("row_id", F.filter("all", clear).alias("spans"))
+    return clusters.groupBy("row_id").agg(F.sort_array(F.flatten(F.collect_list(F.filter("all", clear)))).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
@@ -242,12 +311,24 @@ def redact(docs: DataFrame) -> DataFrame:
     numbered = docs.select(F.struct("*").alias("row"), row_key().alias("row_id"), "text")
     found = find_personal_data(numbered.select("row_id", "text"))
     in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    step = lambda state, s: F.when(
-        s.start >= state.at,
-        F.struct(s.end.alias("at"), F.concat(state.out, F.array(F.substring(F.col("text"), state.at + 1, s.start - state.at), F.concat(F.lit("<"), s.kind, F.lit(">")))).alias("out")),
-    ).otherwise(F.struct(F.greatest(state.at, s.end).alias("at"), state.out.alias("out")))
-    clean = F.aggregate(in_order, first, step, lambda state: F.concat(F.array_join(state.out, ""), F.substring(F.col("text"), state.at + 1, F.length("text"))))
+
+    def state(at: Column, rest: Column, out: Column) -> Column:
+        return F.struct(at.alias("at"), rest.alias("rest"), out.alias("out"))
+
+    def block_step(now: Column, block: Column) -> Column:
+        """Append the text up to the last end in this block of spans; only that part of the text is searched."""
+        end = F.greatest(now.at, F.array_max(F.transform(block, lambda s: s.end)))
+        part = F.left(now.rest, end - now.at)
+
+        def step(done: Column, s: Column) -> Column:
+            cut = F.array(F.substring(done.rest, done.at - now.at + 1, s.start - done.at), F.concat(F.lit("<"), s.kind, F.lit(">")))
+            return F.when(s.start >= done.at, state(s.end, done.rest, F.concat(done.out, cut))).otherwise(state(F.greatest(done.at, s.end), done.rest, done.out))
+
+        rest = F.substring(now.rest, end - now.at + 1, F.length("text"))
+        return F.aggregate(block, state(now.at, part, F.array().cast("array<string>")), step, lambda done: state(done.at, rest, F.concat(now.out, F.array(F.array_join(done.out, "")))))
+
+    first = state(F.lit(0), F.col("text"), F.array().cast("array<string>"))
+    clean = F.aggregate(in_blocks(in_order), first, block_step, lambda done: F.concat(F.array_join(done.out, ""), done.rest))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean)
     return numbered.join(found, "row_id", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
