@@ -1,8 +1,8 @@
 """Main text of web pages by minimum-cut labelling of their text blocks.
 
 A page is cut into blocks of text.  A linear classifier over tags, class names,
-link density and length gives each block a cost for either label, content or
-boilerplate.  These costs are the capacities to the two terminals of a graph.
+link density, length and the text beside it gives each block a cost for either label,
+content or boilerplate.  These costs are the capacities to the two terminals of a graph.
 Neighbouring blocks, and blocks near each other in the document tree, are joined
 by smoothness edges.  The minimum cut is the labelling with the least total cost.
 """
@@ -42,7 +42,7 @@ BOILERPLATE_WORDS = frozenset(
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article content main post entry story body text".split())
 # Weights of the block classifier; positive speaks for content.
-BIAS, CONTENT, BOILERPLATE, LINKS, LENGTH, HEADING, HEADER = -0.5, 4.0, -12.0, -3.0, 1.5, 0.5, -6.0
+BIAS, CONTENT, BOILERPLATE, LINKS, LENGTH, HEADING, HEADER, COMPANY = -0.5, 4.0, -12.0, -3.0, 1.5, 0.5, -6.0, 0.8
 BESIDE, SAME_PARENT = 0.3, 0.3
 # Text in articles counts so many times in the shares of the page's text.
 IN_ARTICLE = 4
@@ -95,6 +95,15 @@ def weigh_marks(found: list[Block], wrapped: dict[int, int]) -> None:
         block.score += sum(cost[mark] for mark in block.marks)
 
 
+def weigh_company(found: list[Block]) -> None:
+    """Raise the scores of blocks in elements that hold much unlinked text, so that short lines can make up an article."""
+    held: dict[int, int] = {}
+    for block in found:
+        held[block.parent] = held.get(block.parent, 0) + block.plain
+    for block in found:
+        block.score += COMPANY * min(1.0, held[block.parent] / 200)
+
+
 def silent_ends(page: str) -> dict[int, int]:
     """Where each silent element that has an end tag ends, by the end of its start tag."""
     ends: dict[int, int] = {}
@@ -122,12 +131,14 @@ def blocks(page: str) -> list[Block]:
     heading = False
     ends: dict[int, int] | None = None
 
-    def close() -> None:
+    def close(ended: bool) -> None:
+        """End the block; ``ended`` if by an end tag."""
         nonlocal linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
             _, inside, parent, marks, around = open_[-1]
-            if open_[-1][0] in PARAGRAPH_ENDS and len(open_) > 1:
+            # Any element that holds text alone is a line of the element around it, as paragraphs are.
+            if len(open_) > 1 and (open_[-1][0] in PARAGRAPH_ENDS or (ended and parent == number)):
                 parent = open_[-2][2]
             score = BIAS + inside + LINKS * min(1.0, linked / len(words)) + LENGTH * min(1.0, len(words) / 200) + HEADING * heading
             plain = max(0, len(words) - linked) if inside > BOILERPLATE else 0
@@ -170,7 +181,7 @@ def blocks(page: str) -> list[Block]:
             own, marked = hint(name, tag[3], 0.0)
             if own != BOILERPLATE and not marked:
                 continue
-        close()
+        close(closing)
         links = 0
         if closing:
             heading = False
@@ -192,8 +203,9 @@ def blocks(page: str) -> list[Block]:
                     around = len(marks)
                 marked = False
             open_.append((name, inside + own if own < 0 else max(inside, own) if inside >= 0 else inside, number, (*marks, number) if marked else marks, around))
-    close()
+    close(False)
     weigh_marks(found, wrapped)
+    weigh_company(found)
     return found
 
 

@@ -247,3 +247,22 @@ def test_toxic_clauses_learnt_from_labels(spark, data_root):
     rows = [(labels[r.doc_id], r.predicted) for r in toxicity.document_toxicity(spark, f"{data_root}/sf0.1").collect() if r.held_out and r.doc_id in labels]
     assert sum(a == b for a, b in rows) / len(rows) > 0.96
     assert sum(a and b for a, b in rows) / sum(a for a, _ in rows) > 0.8
+
+
+LINES = [f"Line {i} of a short poem" for i in range(12)]
+
+
+@pytest.mark.parametrize("element", ["div", "article", "section", "body"])
+@pytest.mark.parametrize("line", ["<p>{}</p>", "<li>{}", "<div>{}</div>"])
+def test_article_of_short_lines(element, line):
+    menu = "<ul>" + "".join(f'<li><a href="/{i}">Section {i}</a></li>' for i in range(9)) + "</ul>"
+    page = f"<html><body>{menu}<{element}>{''.join(line.format(x) for x in LINES)}</{element}><footer>Imprint</footer></body></html>"
+    assert main_text.extract(page) == "\n\n".join(LINES)
+
+
+def test_cut_keeps_a_short_answer_between_long_ones():
+    story = "A story long enough to count as the text of its page. " * 4
+    page = f"<body><div><p>{story}</div><div><p>Yes.</div><div><p>{story}</div><div><p>Ad</div><div><a href=x>Home</a></div></body>"
+    found = main_text.blocks(page)
+    labels = main_text.minimum_cut([b.score for b in found], main_text.edges(found))
+    assert found[1].text == "Yes." and found[1].score < 0 and labels == [True, True, True, False, False]
