@@ -15,9 +15,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,24 +31,51 @@ ARC_FIELDS = {
     b"2": ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "file", "length"),
 }
 RECORDS_PER_FILE = 10_000
+BATCH_BYTES = 16 << 20
+HEAD_END = re.compile(rb"\r?\n\r?\n")
 RECORD_SCHEMA = "record_id string, url string, ip string, date string, http_head binary, payload binary, payload_digest string"
 READ_SCHEMA = "record_type string, record_id string, refers_to string, url string, date string, payload_digest string, payload_bytes long, http_head binary, payload binary"
 
 
+def opened(data: bytes) -> BinaryIO:
+    """An archive as a stream that is unpacked while it is read, if it is gzip-compressed as a whole or by record."""
+    stream = io.BytesIO(data)
+    return gzip.GzipFile(fileobj=stream) if data.startswith(b"\x1f\x8b") else stream
+
+
+def in_batches(rows: Iterator[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of up to 1000 rows, closed once they hold ``BATCH_BYTES`` of binary values."""
+    names, kinds = zip(*(field.split() for field in schema.split(", ")))
+    kinds = [{"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[kind] for kind in kinds]
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, bytes))
+        if len(held) == 1000 or size >= BATCH_BYTES:
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names)
+
+
+def split_http(content: bytes) -> tuple[bytes, bytes]:
+    """HTTP headers and payload; lines may end with or without a carriage return."""
+    end = HEAD_END.search(content)
+    return (content[: end.start()], content[end.end() :]) if end else (b"", content)
+
+
 def parse_arc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and content of every record of one ARC file, without its version block."""
-    at, fields = 0, ARC_FIELDS[b"1"]
-    while at < len(data):
-        if data[at : at + 1] in b"\r\n":
-            at += 1
+    """Header fields and content of every record of one ARC file, compressed or not, without its version block."""
+    stream, fields = opened(data), ARC_FIELDS[b"1"]
+    while line := stream.readline():
+        if not line.strip(b"\r\n"):
             continue
-        end = data.find(b"\n", at)
-        if end < 0:
+        if not line.endswith(b"\n"):
             raise ValueError("ARC record without content")
-        line = data[at:end].rstrip(b"\r")
-        parts, start = line.split(b" "), end + 1
+        line = line.rstrip(b"\r\n")
+        parts = line.split(b" ")
         length = int(parts[-1])
-        content, at = data[start : start + length], start + length
+        content = stream.read(length)
         if len(content) < length:
             raise ValueError("ARC record is cut short")
         if line.startswith(b"filedesc:"):
@@ -72,22 +101,18 @@ def convert_arc(archives: DataFrame) -> DataFrame:
     record always gets the same identifier.  Null and empty files have no records.
     """
 
+    def rows(archive: bytes) -> Iterator[tuple]:
+        for head, content in parse_arc(archive):
+            http, payload = split_http(content) if content.startswith(b"HTTP/") else (b"", content)
+            date = warc_date(head["date"])
+            name = uuid.uuid5(uuid.NAMESPACE_URL, f"{head['url']} {date} {hashlib.sha1(content).hexdigest()}")
+            digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+            yield f"urn:uuid:{name}", head["url"], head["ip"], date, http, payload, digest
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column("content"):
-                rows = []
-                for head, content in parse_arc(archive.as_py() or b""):
-                    http, payload = b"", content
-                    if content.startswith(b"HTTP/") and b"\r\n\r\n" in content:
-                        http, _, payload = content.partition(b"\r\n\r\n")
-                    date = warc_date(head["date"])
-                    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{head['url']} {date} {hashlib.sha1(content).hexdigest()}")
-                    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                    rows.append((f"urn:uuid:{name}", head["url"], head["ip"], date, http, payload, digest))
-                if rows:
-                    kinds = [pa.string()] * 4 + [pa.binary()] * 2 + [pa.string()]
-                    names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")]
-                    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                yield from in_batches(rows(archive.as_py() or b""), RECORD_SCHEMA)
 
     return archives.select("content").mapInArrow(run, RECORD_SCHEMA)
 
@@ -131,41 +156,38 @@ def write_warc(records: DataFrame, path: str, order: str, least_revisit_bytes: i
     written.write.option("lineSep", "\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def parse_warc(raw: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers, by lower-case name, and block of every record of one WARC file, compressed or not."""
-    raw, at = gzip.decompress(raw) if raw.startswith(b"\x1f\x8b") else raw, 0
-    while at < len(raw):
-        end = raw.index(b"\r\n\r\n", at)
-        lines = raw[at:end].decode("utf-8", "replace").split("\r\n")
-        if not lines[0].startswith("WARC/"):
+    stream = opened(data)
+    while line := stream.readline():
+        if not line.strip(b"\r\n"):
+            continue
+        if not line.startswith(b"WARC/"):
             raise ValueError("not a WARC record")
-        head = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
-        stop = end + 4 + int(head["content-length"])
-        yield head, raw[end + 4 : stop]
-        at = stop + 4
+        lines = [x.decode("utf-8", "replace") for x in iter(lambda: stream.readline().rstrip(b"\r\n"), b"")]
+        head = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
+        length = int(head["content-length"])
+        block = stream.read(length)
+        if len(block) < length:
+            raise ValueError("WARC record is cut short")
+        yield head, block
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row for every record of the WARC files below ``path``; a revisit's payload is null."""
 
+    def rows(archive: bytes) -> Iterator[tuple]:
+        for head, block in parse_warc(archive):
+            http, payload = split_http(block) if head.get("content-type", "").startswith("application/http") else (b"", block)
+            kind = head["warc-type"]
+            size = int(head.get("x-payload-length", len(payload)))
+            name, kept = (head[k].strip("<>") if k in head else None for k in ("warc-record-id", "warc-refers-to"))
+            digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
+            yield kind, name, kept, head.get("warc-target-uri"), head.get("warc-date"), digest, size, http, None if kind == "revisit" else payload
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [x.split()[0] for x in READ_SCHEMA.split(", ")]
-        kinds = [pa.string()] * 6 + [pa.int64()] + [pa.binary()] * 2
         for batch in batches:
             for archive in batch.column("content"):
-                rows = []
-                for head, block in parse_warc(archive.as_py()):
-                    http, payload = b"", block
-                    if head.get("content-type", "").startswith("application/http"):
-                        http, _, payload = block.partition(b"\r\n\r\n")
-                    kind = head["warc-type"]
-                    size = int(head.get("x-payload-length", len(payload)))
-                    strip = lambda k: head[k].strip("<>") if k in head else None
-                    rows.append((kind, strip("warc-record-id"), strip("warc-refers-to"), head.get("warc-target-uri"), head.get("warc-date"), head.get("warc-payload-digest", "").removeprefix("sha1:"), size, http, None if kind == "revisit" else payload))
-                    if len(rows) == 1000:
-                        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                        rows = []
-                if rows:
-                    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                yield from in_batches(rows(archive.as_py()), READ_SCHEMA)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, READ_SCHEMA)

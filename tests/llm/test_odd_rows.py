@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starling.llm import bpe, decontamination, legacy_archive, main_text, nearest, personal_data, sharding, simhash, token_blocks, toxicity
+from starling.llm import bpe, decontamination, exact_copies, fill_in_middle, legacy_archive, main_text, nearest, periodic_runs, personal_data, sharding, simhash, token_blocks, toxicity
 
 TEXTS = [(1, "One plain sentence."), (1, "One plain sentence."), (2, None), (3, ""), (None, "no id"), (4, "word " * 40_000), (5, "x" * 50_000), (6, " \n\t ")]
 
@@ -34,6 +34,9 @@ ONE_ROW_EACH = {
     "drop_toxic": lambda docs: toxicity.drop_toxic(docs, GRAMMAR),
     "drop_contaminated": lambda docs: decontamination.drop_contaminated(docs, passages(docs)),
     "redact": personal_data.redact,
+    "fill_in_middle": fill_in_middle.fill_in_middle,
+    "periodic_runs": periodic_runs.strongest_runs,
+    "exact_copies": exact_copies.exact_copies,
     "main_text": lambda docs: main_text.extract_main_text(docs.select(F.col("doc_id").alias("page_id"), F.lit(None).alias("url"), F.col("text").alias("html"))),
 }
 
@@ -41,7 +44,7 @@ ONE_ROW_EACH = {
 @pytest.mark.parametrize("name", ONE_ROW_EACH)
 def test_each_row_gives_a_row(spark, name):
     # The extra columns have names that the operators use themselves.
-    docs = spark.createDataFrame(TEXTS, "doc_id long, text string").select("*", *[F.lit("x").alias(c) for c in ("ids", "row_id", "fingerprint", "component", "place", "spans", "kept_id")])
+    docs = spark.createDataFrame(TEXTS, "doc_id long, text string").select("*", *[F.lit("x").alias(c) for c in ("ids", "row_id", "fingerprint", "component", "place", "spans", "kept_id", "runs", "digest", "copies", "draw0")])
     rows = ONE_ROW_EACH[name](docs).collect()
     key = "page_id" if name == "main_text" else "doc_id"
     assert sorted((r[key] is None, r[key] or 0) for r in rows) == sorted((i is None, i or 0) for i, _ in TEXTS)
