@@ -133,7 +133,7 @@ def runs_of_texts(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nd
     after = np.ones(len(kept), np.int64)  # the byte after a word becomes the space behind it
     after[np.flatnonzero(np.diff(text[kept], append=-1))] = 0
     sizes = ends[kept] - starts[kept] + after
-    remaining = data[ragged(starts[kept], sizes)] if len(kept) else data[:0]
+    remaining = data[ragged(starts[kept], sizes)]
     remaining[(np.cumsum(sizes) - 1)[after > 0]] = 0x20
     remaining_rows = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(text[kept], np.arange(len(rows)))]
     return offsets, start - before[owner], length, period, remaining, remaining_rows
