@@ -25,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.batches import by_bytes, utf8
@@ -167,14 +167,16 @@ class GrayIndex:
 
 
 def fingerprint_links(codes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links ``(a, b)`` that connect all of ``codes(fingerprint)`` lying within ``max_distance`` bits.
+    """Links ``(a, b)`` that connect all of ``codes(fingerprint, first_id)`` lying within ``max_distance`` bits.
+
+    The ends are nodes as ``node`` makes them, so that links carry the ids along.
 
     The links span the same connected groups as the full set of close pairs,
     with at most one link for each fingerprint and bucket.
     """
     masks = [m - (1 << 64) if m >> 63 else m for m in segment_masks(max_distance)]
-    keyed = codes.select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])).alias("mask", "shared"))
-    keyed = keyed.select("fingerprint", F.xxhash64("mask", "shared").alias("bucket"))
+    keyed = codes.select("fingerprint", "first_id", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])).alias("mask", "shared"))
+    keyed = keyed.select("fingerprint", "first_id", F.xxhash64("mask", "shared").alias("bucket"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -182,8 +184,10 @@ def fingerprint_links(codes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 
         def link(table: pa.Table) -> pa.RecordBatch:
             codes, buckets = (table.column(c).to_numpy() for c in ("fingerprint", "bucket"))
-            a, b = GrayIndex(codes.view(np.uint64), buckets, max_distance).link()
-            return pa.record_batch([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+            known, row = np.unique(codes, return_index=True)
+            ends = [end.view(np.int64) for end in GrayIndex(codes.view(np.uint64), buckets, max_distance).link()]
+            ids = [table.column("first_id").take(pa.array(row[np.searchsorted(known, end)])).combine_chunks() for end in ends]
+            return pa.record_batch([ids[0], pa.array(ends[0]), ids[1], pa.array(ends[1])], ["a_id", "a_code", "b_id", "b_code"])
 
         for batch in batches:
             held.append(batch)
@@ -199,7 +203,13 @@ def fingerprint_links(codes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
         if rows:
             yield link(pa.Table.from_batches(held))
 
-    return keyed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "a long, b long")
+    found = keyed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "a_id long, a_code long, b_id long, b_code long")
+    return found.select(node("a_id", "a_code").alias("a"), node("b_id", "b_code").alias("b"))
+
+
+def node(first_id: str, code: str) -> Column:
+    """A fingerprint as a node that sorts by its smallest doc_id, null last, so that a group's smallest node names the group."""
+    return F.struct(F.col(first_id).isNull().alias("unnamed"), F.col(first_id).alias("first_id"), F.col(code).alias("fingerprint"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -213,17 +223,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     """
     prints = cut_lineage(with_fingerprints(docs, shingle_words))
     codes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    group = connected_components(fingerprint_links(codes, max_distance))
-    grouped = codes.join(group, codes.fingerprint == group.node, "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
+    group = connected_components(fingerprint_links(codes, max_distance)).select(F.col("node.fingerprint"), F.col("component.first_id").alias("group_id"))
+    named = codes.join(group, "fingerprint", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
 
-    Rows without a doc_id cannot be named as a group's document and stay.
+    Rows without a doc_id cannot be named as a group's document and stay.  Rows
+    that share a doc_id count as one document, of which one row stays.
     """
     kept = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     named = docs.join(kept, docs.doc_id == kept.kept_id, "left_semi").dropDuplicates(["doc_id"])

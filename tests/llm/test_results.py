@@ -2,11 +2,13 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 from starling.llm import bpe, decontamination, legacy_archive, main_text, nearest, personal_data, pieces, sharding, simhash, token_blocks, toxicity
@@ -50,6 +52,33 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [3, 7]
 
 
+def test_fingerprints_and_groups_agree_with_plain_python(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcXYZé", k=3))
+    texts: list[str | None] = [None, "", " \t ", "One Two", "one two"]
+    for _ in range(12):
+        words = [word() for _ in range(600)]
+        for _ in range(5):
+            words[rng.randrange(600)] = word()
+            texts.append(" ".join(words))
+    rows = [(i, text) for i, text in zip(rng.sample(range(1000), len(texts)), texts)] + [(None, texts[-1]), (None, "no id at all")]
+
+    def plain(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    codes = [plain(text) for _, text in rows]
+    group = [1000 if i is None else i for i, _ in rows]
+    for _ in rows:
+        group = [min(g for g, d in zip(group, codes) if (c ^ d).bit_count() <= 4) for c in codes]
+    expected = [(str(i), f"{c:016x}", None if g == 1000 else g) for (i, _), c, g in zip(rows, codes, group)]
+    assert len(set(group)) < len(set(codes)) - 5  # different fingerprints are linked
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, expected)) == sorted(str((str(r.doc_id), r.fingerprint, r.component_id)) for r in found)
+
+
 def test_encoders_agree_with_tiktoken(monkeypatch):
     monkeypatch.setattr(pieces, "KNOWN_PIECES", 3000)  # so that some are forgotten
     folder = os.environ["TOKENIZER_DIR"]
