@@ -278,6 +278,29 @@ def test_toxic_clauses_learnt_from_labels(spark, data_root):
     assert sum(a and b for a, b in rows) / sum(a for a, _ in rows) > 0.8
 
 
+def test_negation_in_contractions(spark):
+    grammar = toxicity.Grammar({"idiot$": 1.0}, toxicity.PRIOR.tolist())
+    texts = ["You are not an idiot.", "You aren't an idiot.", "He isn’t an idiot.", "You AREN'T an idiot."]  # invented
+    docs = spark.createDataFrame([*enumerate(texts), (9, "You are an idiot.")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, grammar).collect()}
+    assert {score[i] for i in range(4)} == {score[0]} and score[0] < 0.5 < score[9]
+
+
+def test_threats_and_long_texts_teach_the_grammar(spark):
+    # Invented texts: "hurt" is harmless unless somebody is named, and one insult stands only at the end of long texts.
+    rng = random.Random(6)
+    filler = lambda n: " ".join("".join(rng.choices("abdegiklmnoprstuv", k=5)) for _ in range(n))
+    rows = [(f"{filler(20)}. I will hurt you badly. {filler(9)}", 1) for _ in range(40)] + [(f"{filler(5000)}. A zworf", 1) for _ in range(20)]
+    rows += [(f"{filler(20)}. My knee hurt badly. Thank you for {filler(9)}", 0) for _ in range(300)]
+    rows += [(f"{filler(5000)}. A knee", 0) for _ in range(80)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(rows)], "doc_id long, toxic int")
+    grammar = toxicity.fit_grammar(docs, labels)
+    assert any("hurt$".startswith(start) for start in grammar.threats) and any("zworf$".startswith(start) for start in grammar.insults)
+    new = [(1, "They will hurt you"), (2, "What a zworf"), (3, "The knee hurt"), (4, "Thank you badly")]
+    assert {r.doc_id: r.score >= 0.7 for r in toxicity.score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), grammar).collect()} == {1: True, 2: True, 3: False, 4: False}
+
+
 LINES = [f"Line {i} of a short poem" for i in range(12)]
 
 
