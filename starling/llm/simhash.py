@@ -39,6 +39,7 @@ HASH_SEED = 42
 FANOUT = 4
 PAIRS_AT_ONCE = 1 << 18
 NEIGHBOURS = 8
+FREQUENT = 0.001  # share of all rows
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -222,10 +223,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Repeated rows give repeated rows.
     """
     prints = cut_lineage(with_fingerprints(docs, shingle_words))
-    codes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    codes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     group = connected_components(fingerprint_links(codes, max_distance)).select(F.col("node.fingerprint"), F.col("component.first_id").alias("group_id"))
-    named = codes.join(group, "fingerprint", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    named = codes.join(group, "fingerprint", "left").select("fingerprint", "copies", F.coalesce("group_id", "first_id").alias("component_id"))
+    # Fewer than ``1 / FREQUENT`` fingerprints can be this frequent; their copies stay where they are.
+    frequent = F.broadcast(named.where(F.col("copies") > FREQUENT * prints.count()))
+    rest = prints.join(frequent, "fingerprint", "left_anti").join(named, "fingerprint")
+    return prints.join(frequent, "fingerprint").unionByName(rest).select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
