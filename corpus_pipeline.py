@@ -1,17 +1,19 @@
 """From raw documents to token ids: the order in which the corpus operators are applied.
 
-Every stage takes the documents its predecessor kept and writes what it keeps, so
-a failed run can go on from the last finished stage.
+Every stage takes the documents its predecessor kept and writes what it keeps.  A
+run with a named folder goes on after the last stage that finished there.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import bpe, decontamination, personal_data, simhash, toxicity
+from starling.operators.storage import read_stored
 from starling.runtime import work_folder
 from starling.sources.tables import read_table
 
@@ -52,11 +54,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``data_dir``; each result is written and read again."""
-    docs, folder = read_table(spark, data_dir, "documents"), work_folder(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``data_dir``; each result is written and read again.
+
+    ``folder`` keeps the results, by default a fresh one below the shared work
+    folder.  Its table ``finished`` lists the finished stages and where they wrote,
+    and a later run with the same folder skips them.  What a stopped stage left
+    behind is never read.
+    """
+    folder = folder or work_folder(spark, "corpus")
+    finished = read_stored(spark, f"{folder}/finished")
+    paths = {r.stage: r.path for r in finished.collect()} if finished is not None else {}  # one row a stage
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        if name not in paths:
+            paths[name] = f"{folder}/{uuid.uuid4().hex}"
+            stage(spark, docs, data_dir).write.parquet(paths[name])
+            spark.createDataFrame([(name, paths[name])], "stage string, path string").coalesce(1).write.mode("append").parquet(f"{folder}/finished")
+        docs = spark.read.parquet(paths[name])
     return docs

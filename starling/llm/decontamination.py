@@ -7,8 +7,8 @@ only bands that reach this number are aligned.  The commonest q-grams of a
 passage are not counted, and the number falls by as many.  The filter never misses a passage
 within its edit budget, and the alignment decides.
 
-Texts are compared in ASCII lower case.  Every document is scanned in one pass
-against a block of benchmark passages.
+Texts are compared in ASCII lower case.  One scan of the documents searches for
+8 MB of benchmark passages; each Python worker indexes them once.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ Q = 8  # one machine word
 EDIT_SHARE = 0.1
 # Shorter passages leave the q-gram count no room for edits.
 SHORTEST_EDITED = 2 * Q
-PASSAGES_AT_ONCE = 2000
+# What one scan of the documents searches for: the index takes about 30 bytes for each byte of a passage.
+PASSAGES_AT_ONCE, BYTES_AT_ONCE = 100_000, 8 << 20
 FILTER_BITS = 22
 FEWEST_SHARED = 6
 LOWER = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), np.arange(65, 91)).astype(np.uint8)
@@ -39,8 +40,8 @@ def grams(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
-def filter_slots(words: np.ndarray) -> np.ndarray:
-    return (words * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
+def filter_slots(words: np.ndarray, bits: int = FILTER_BITS) -> np.ndarray:
+    return (words * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
 
 
 class PassageIndex:
@@ -63,16 +64,17 @@ class PassageIndex:
         keep = order[rank >= (least - self.least)[item]]
         words, item, place = words[keep], item[keep], place[keep]
         order = np.argsort(words, kind="stable")
-        self.item, self.place = item[order], place[order]
+        self.item, self.place = item[order].astype(np.int32), place[order].astype(np.int32)
         self.words, self.first, self.count = np.unique(words[order], return_index=True, return_counts=True)
-        self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[filter_slots(self.words)] = True
+        self.bits = max(FILTER_BITS, (4 * len(self.words)).bit_length())
+        self.filter = np.zeros(1 << self.bits, bool)
+        self.filter[filter_slots(self.words, self.bits)] = True
 
     def matches(self, data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """``(row, passage, edits)`` for each band of a text column that holds a passage."""
         data = LOWER[data]
         words = grams(data)
-        at = np.flatnonzero(self.filter[filter_slots(words)])
+        at = np.flatnonzero(self.filter[filter_slots(words, self.bits)])
         found = np.minimum(np.searchsorted(self.words, words[at]), len(self.words) - 1)
         row = np.searchsorted(rows, at, "right") - 1
         real = (self.words[found] == words[at]) & (at + Q <= rows[row + 1])
@@ -174,17 +176,33 @@ class Passages:
                 yield row, numbers[i], edits
 
 
-def passage_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
-    """Benchmark passages in blocks of fixed size, in order of ``item_id``."""
+class PassageBlock:
+    """Passages that one scan searches for.  As the value of a broadcast variable it is indexed once in each Python worker."""
+
+    def __init__(self, items: list[int], passages: list[bytes]):
+        self.items, self.passages = items, passages
+        self.index: Passages | None = None
+
+    def matches(self, column: pa.Array) -> list[tuple[int, int, int]]:
+        """``(row, item_id, edits)`` for the passages that a text column holds."""
+        self.index = self.index or Passages(self.passages)
+        return [(row, self.items[i], edits) for row, i, edits in self.index.matches(*utf8(column))]
+
+
+def passage_blocks(benchmark: DataFrame) -> Iterator[PassageBlock]:
+    """Benchmark passages in blocks of bounded size, in order of ``item_id``."""
     worded = benchmark.where(F.col("item_id").isNotNull() & F.col("text").rlike(r"[\p{L}\p{N}]"))
-    texts, last = worded.select("item_id", "text").distinct(), None
-    while True:
-        some = (texts if last is None else texts.where(F.struct("item_id", "text") > F.struct(F.lit(last[0]), F.lit(last[1])))).orderBy("item_id", "text").limit(PASSAGES_AT_ONCE).collect()
-        if some:
-            yield [(r.item_id, r.text.encode()) for r in some]
-        if len(some) < PASSAGES_AT_ONCE:
-            return
-        last = some[-1]
+    items, passages, size = [], [], 0
+    for row in worded.select(F.col("item_id").cast("long"), "text").distinct().orderBy("item_id", "text").toLocalIterator():
+        passage = row.text.encode()
+        if items and (len(items) == PASSAGES_AT_ONCE or size + len(passage) > BYTES_AT_ONCE):
+            yield PassageBlock(items, passages)
+            items, passages, size = [], [], 0
+        items.append(row.item_id)
+        passages.append(passage)
+        size += len(passage)
+    if items:
+        yield PassageBlock(items, passages)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -197,14 +215,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits int")
     for block in passage_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(block)  # at most PASSAGES_AT_ONCE passages
+        shared = docs.sparkSession.sparkContext.broadcast(block)  # of bounded size
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            names, index = [i for i, _ in shared.value], Passages([p for _, p in shared.value])
             for batch in by_bytes(batches, "text"):
-                if hits := list(index.matches(*utf8(batch.column("text")))):
+                if hits := shared.value.matches(batch.column("text")):
                     row, item, edits = zip(*hits)
-                    yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), pa.array([names[i] for i in item], pa.int64()), pa.array(edits, pa.int32())], ["doc_id", "item_id", "edits"])
+                    yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), pa.array(item, pa.int64()), pa.array(edits, pa.int32())], ["doc_id", "item_id", "edits"])
 
         found = found.unionAll(rows.mapInArrow(run, "doc_id long, item_id long, edits int"))
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
@@ -213,13 +230,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
     for block in passage_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(block)  # at most PASSAGES_AT_ONCE passages
+        shared = docs.sparkSession.sparkContext.broadcast(block)  # of bounded size
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = Passages([p for _, p in shared.value])
             for batch in by_bytes(batches, "text"):
                 clean = np.ones(batch.num_rows, bool)
-                clean[[row for row, _, _ in index.matches(*utf8(batch.column("text")))]] = False
+                clean[[row for row, _, _ in shared.value.matches(batch.column("text"))]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)

@@ -130,6 +130,18 @@ def test_short_passages_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [3, 5, 6]
 
 
+def test_passages_in_several_blocks(spark, monkeypatch):
+    rng = random.Random(3)
+    passages = ["".join(rng.choices("abcdefgh ", k=90)) + "x" for _ in range(50)]
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"before {p} after") for i, p in enumerate(passages)] + [(99, "clean")], "doc_id long, text string")
+    for limit in (decontamination.BYTES_AT_ONCE, 1000):
+        monkeypatch.setattr(decontamination, "BYTES_AT_ONCE", limit)
+        assert len(list(decontamination.passage_blocks(benchmark))) == (1 if limit > 1000 else 5)
+        assert sorted(tuple(r) for r in decontamination.find_passages(docs, benchmark).collect()) == [(i, i, 0) for i in range(50)]
+        assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [99]
+
+
 def test_neighbours_agree_with_brute_force(spark):
     rng = np.random.default_rng(3)
     data = rng.standard_normal((800, 48))
