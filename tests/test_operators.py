@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -246,3 +247,21 @@ def test_numbers_before_a_line_break_are_not_plain(spark):
     rows = df.select("v", is_plain_decimal("v").alias("plain"), is_ascii_integer("v").alias("whole"), month_of_epoch_seconds("t").alias("m")).collect()
     assert [(r.plain, r.whole) for r in rows] == [(True, False), (False, False), (False, False), (True, True)]
     assert rows[0].m is not None and rows[3].m is None
+
+
+def test_nearest_items_leave_no_table_of_all_pairs(spark):
+    from starling.operators.cooccurrence import LEAST_BLOCKS, chosen_pair_sums, most_common, nearest_items
+
+    # Made-up ratings: 30 viewers rate all of 120 items, so every pair is co-rated, and many pairs tie.
+    stars = {(u, i): 1 + (u * i + i // 7) % 5 for u in range(30) for i in range(120)}
+    ratings = spark.createDataFrame([(u, i, r) for (u, i), r in stars.items()], "user_id bigint, item_id bigint, rating int")
+    pairs = chosen_pair_sums(ratings, nearest_items(1)).collect()
+    assert len(pairs) <= 120 * LEAST_BLOCKS < 120 * 119 // 2
+
+    dot = lambda a, b: sum(stars[u, a] * stars[u, b] for u in range(30))
+    for item in range(120):
+        near = [(-Fraction(r.dot) ** 2 / Fraction(r.squares_b if r.item_a == item else r.squares_a), r.item_a + r.item_b - item) for r in pairs if item in (r.item_a, r.item_b)]
+        assert min(near) == min((-Fraction(dot(item, b)) ** 2 / dot(b, b), b) for b in range(120) if b != item)
+
+    top = chosen_pair_sums(ratings, most_common(3)).collect()
+    assert {(0, 1), (0, 2), (0, 3)} <= {(r.item_a, r.item_b) for r in top} and len(top) < 120 * 119 // 2
