@@ -46,19 +46,39 @@ def _valid(df: DataFrame) -> DataFrame:
     return df.where(valid_star() & F.col("rated_at").isNotNull())
 
 
-def _unseen(batch: DataFrame, batch_id: int, *logs: AppendLog) -> DataFrame:
-    """Distinct rows of a batch that no earlier batch has stored in ``logs``."""
-    spark = batch.sparkSession
-    rows = batch.select(*RATING_COLUMNS).distinct()
-    low, high = batch.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
-    if low is None:
+class _Seen:
+    """The rows that earlier batches stored in ``logs``.
+
+    A batch is compared only with batches whose arrival times overlap its own, so its cost does
+    not grow with the history.  These times are read from the logs once after a start.
+    """
+
+    def __init__(self, *logs: AppendLog):
+        self.logs = logs
+        self.spans: dict[int, tuple[int, int]] | None = None
+
+    def _stored_spans(self, spark: SparkSession) -> dict[int, tuple[int, int]]:
+        stored = reduce(DataFrame.unionByName, [log.read(spark, "received_at timestamp, batch_id bigint") for log in self.logs])
+        arrived = F.unix_micros("received_at")
+        return {r[0]: (r[1], r[2]) for r in stored.groupBy("batch_id").agg(F.min(arrived), F.max(arrived)).collect()}  # one row a batch
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Distinct rows of a batch that no earlier batch has stored."""
+        spark = batch.sparkSession
+        rows = batch.select(*RATING_COLUMNS).distinct()
+        low, high = batch.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
+        if self.spans is None:
+            self.spans = self._stored_spans(spark) if batch_id else {}
+        if low is None:
+            return rows
+        near = [b for b, (first, last) in self.spans.items() if b < batch_id and first <= high and last >= low]
+        self.spans[batch_id] = low, high
+        arrived = F.col("received_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
+        for log in self.logs if near else ():
+            stored = log.read(spark, RATING_SCHEMA, near).where(arrived)
+            same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in RATING_COLUMNS])
+            rows = rows.alias("new").join(stored.alias("old"), same, "left_anti")
         return rows
-    arrived = F.col("received_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
-    for log in logs:
-        stored = log.read(spark, f"{RATING_SCHEMA}, batch_id bigint").where(arrived & (F.col("batch_id") < batch_id))
-        same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in RATING_COLUMNS])
-        rows = rows.alias("new").join(stored.alias("old"), same, "left_anti")
-    return rows
 
 
 def _seconds(c: Column | str) -> Column:
@@ -90,10 +110,11 @@ class Job:
 def ingest_ratings(stream: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> Job:
     """Append each distinct valid row once to ``<out>/table``; invalid rows go to ``<out>/quarantine``."""
     table, quarantine = AppendLog(f"{out_root}/table"), AppendLog(f"{out_root}/quarantine")
+    seen = _Seen(table, quarantine)
     ok = valid_star() & F.col("rated_at").isNotNull()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = _unseen(batch, batch_id, table, quarantine).persist()
+        new = seen.unseen(batch, batch_id).persist()
         table.write(new.where(ok), batch_id)
         quarantine.write(new.where(~ok), batch_id)
         new.unpersist()
@@ -105,7 +126,8 @@ def ingest_ratings(stream: DataFrame, out_root: str, checkpoint: str, once: bool
 def dedup_ratings(stream: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> Job:
     """Pass every distinct row (valid or not) exactly once to an append-only table."""
     table = AppendLog(f"{out_root}/table")
-    q = _start(stream, lambda batch, batch_id: table.write(_unseen(batch, batch_id, table), batch_id), checkpoint, once=once)
+    seen = _Seen(table)
+    q = _start(stream, lambda batch, batch_id: table.write(seen.unseen(batch, batch_id), batch_id), checkpoint, once=once)
     return Job(q, lambda spark: table.read(spark, RATING_SCHEMA))
 
 
@@ -317,9 +339,10 @@ def latest_rating_upsert(stream: DataFrame, out_root: str, checkpoint: str, once
 def running_movie_stats(stream: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> Job:
     """Per-movie count, mean and last arrival over distinct valid rows (exact repeats once)."""
     rows, log = AppendLog(f"{out_root}/rows"), AppendLog(f"{out_root}/totals")
+    seen = _Seen(rows)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = _unseen(batch.where(valid_star()), batch_id, rows).persist()
+        new = seen.unseen(batch.where(valid_star()), batch_id).persist()
         rows.write(new, batch_id)
         totals = new.groupBy("item_id").agg(
             F.count(F.lit(1)).alias("ratings"),

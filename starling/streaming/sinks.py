@@ -29,10 +29,14 @@ class AppendLog:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/batch_id={batch_id:012d}")
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All batch outputs; the ``batch_id`` folder column is kept only if ``schema`` names it."""
+    def read(self, spark: SparkSession, schema: str, batches: list[int] | None = None) -> DataFrame:
+        """All batch outputs, or only those of ``batches``, which no other folder is listed for.
+
+        The ``batch_id`` folder column is kept only if ``schema`` names it.
+        """
+        paths = [self.root] if batches is None else [f"{self.root}/batch_id={b:012d}" for b in batches]
         try:
-            rows = spark.read.schema(schema).parquet(self.root)
+            rows = spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
         except AnalysisException:
             return spark.createDataFrame([], schema)
         return rows if "batch_id" in schema else rows.drop("batch_id")

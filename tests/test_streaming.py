@@ -9,6 +9,7 @@ import pytest
 
 from starling.runtime import checkpoint_root
 from starling.streaming import jobs
+from starling.streaming.sinks import AppendLog
 
 UTC = datetime.timezone.utc
 
@@ -87,3 +88,23 @@ def test_results_do_not_depend_on_file_order(spark, data_root, job):
         found = getattr(jobs, job)(jobs.rating_stream(spark, f"{root}/landing"), f"{out}/out", f"{out}/ckpt").wait().result(spark)
         results.append(sorted(map(str, found.collect())))
     assert results[0] == results[1] and results[0]
+
+
+@pytest.mark.parametrize("job", ["ingest_ratings", "running_movie_stats", "dedup_ratings"])
+def test_batches_read_only_stored_batches_of_their_time(spark, monkeypatch, job):
+    rows = [r for r in _made_up_rows() if r[2] is not None]
+    root = f"{checkpoint_root(spark).removeprefix('file:')}/near-{uuid.uuid4().hex}"
+    read, seen = AppendLog.read, []
+    monkeypatch.setattr(AppendLog, "read", lambda log, spark, schema, batches=None: seen.append(batches) or read(log, spark, schema, batches))
+
+    def run():
+        stream = spark.readStream.schema(jobs.RATING_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{root}/landing")
+        return getattr(jobs, job)(stream, f"{root}/out", f"{root}/ckpt").wait()
+
+    _land(spark, rows, f"{root}/landing")
+    run()
+    assert seen == []  # the four files cover different times
+    # After a restart, a file that repeats the rows of the second batch adds none of them.
+    _land(spark, rows[76:152], f"{root}/landing/again", files=1)
+    found = run().result(spark)
+    assert [1] in seen and (found.agg({"ratings": "sum"}).first()[0] if job == "running_movie_stats" else found.count()) == len(rows)
