@@ -225,7 +225,7 @@ def hourly_movie_counts(stream: DataFrame, out_root: str, checkpoint: str, once:
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counted = _windowed_counts(batch, 1).withColumn("span", F.floor(F.col("start_s") / _SPAN_S)).persist()
-        log.write(counted, batch_id)
+        log.write(counted.hint("rebalance", "span"), batch_id)  # a few files for each span, not one from every task
         seen = clock_log.read(spark, f"{_CLOCK_SCHEMA}, batch_id bigint").where(F.col("batch_id") < batch_id)
         before = seen.agg(F.max("clock")).first()[0]
         newest = counted.agg(F.max("arrival")).first()[0]
@@ -236,7 +236,8 @@ def hourly_movie_counts(stream: DataFrame, out_root: str, checkpoint: str, once:
         window = (F.col("start_s") > low) & (F.col("start_s") <= high)
         rows = log.read(spark, _WINDOW_SCHEMA)
         again = counted.where(F.col("start_s") <= low).select("span", "start_s", "item_id").distinct()
-        final = rows.where(spans & window).unionByName(rows.join(again, ["span", "start_s", "item_id"], "left_semi"))
+        reopened = F.col("span").isin([r[0] for r in again.select("span").distinct().collect()])  # one number for 30 days
+        final = rows.where(spans & window).unionByName(rows.where(reopened).join(again, ["span", "start_s", "item_id"], "left_semi"))
         closed.write(_hourly_result(final), batch_id)
         counted.unpersist()
 
