@@ -135,6 +135,25 @@ def _best_k(scores: np.ndarray, cand_ids: np.ndarray, k: int) -> tuple[np.ndarra
     return chosen, valid
 
 
+def _keep_best(best_s: np.ndarray, best_c: np.ndarray, scores: np.ndarray, cand_ids: np.ndarray) -> None:
+    """Bring new candidates into the best k of every row, which lie in order (score desc, id asc).
+
+    Nearly all scores fall short of their row's k-th best one, so a comparison is all they cost.
+    """
+    k = best_s.shape[1]
+    r, c = np.nonzero(scores >= best_s[:, -1:].astype(scores.dtype)) if k else ((), ())
+    if not len(r):
+        return
+    touched = np.unique(r)
+    rows = np.concatenate([np.repeat(touched, k), r])
+    found = np.concatenate([best_s[touched].ravel(), np.where(np.isfinite(scores[r, c]), scores[r, c], -np.inf)])
+    ids = np.concatenate([best_c[touched].ravel(), cand_ids[c]])
+    order = np.lexsort((ids, -found, rows))
+    rows = rows[order]
+    first = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    best_s[touched], best_c[touched] = found[first].reshape(-1, k), ids[first].reshape(-1, k)
+
+
 def _spread(df: DataFrame) -> DataFrame:
     """Spread the streamed vectors over every core.
 
@@ -270,8 +289,7 @@ def top_k_per_broadcast(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, mat = shared.value
-        best_s = np.full((len(ids), 0), -np.inf)
-        best_c = np.zeros((len(ids), 0), dtype=np.int64)
+        best_s, best_c = np.full((len(ids), k), -np.inf), np.full((len(ids), k), np.iinfo(np.int64).max)
         for pdf in batches:
             pdf = pdf[pdf["features"].notna()]
             if pdf.empty:
@@ -280,16 +298,9 @@ def top_k_per_broadcast(
             c_mat = np.array(pdf["features"].tolist(), dtype=np.float64).reshape(len(pdf), -1)
             step = max(1, min(CANDIDATE_CHUNK, SCORE_CELLS // max(len(ids), 1)))
             for start in range(0, len(c_ids), step):
-                cid = c_ids[start : start + step]
-                s = _scores(mat, c_mat[start : start + step], np_dtype).astype(np.float64)
-                all_s = np.concatenate([best_s, s], axis=1)
-                all_c = np.concatenate([best_c, np.broadcast_to(cid, (len(ids), len(cid)))], axis=1)
-                sel, _ = _best_k(all_s, all_c, k)
-                best_s = np.take_along_axis(all_s, sel, axis=1)
-                best_c = np.take_along_axis(all_c, sel, axis=1)
-        if best_s.shape[1]:
-            rr, cc = np.nonzero(np.isfinite(best_s))
-            yield pd.DataFrame({"query_id": ids[rr], "cand_id": best_c[rr, cc], "score": best_s[rr, cc]})
+                _keep_best(best_s, best_c, _scores(mat, c_mat[start : start + step], np_dtype), c_ids[start : start + step])
+        rr, cc = np.nonzero(np.isfinite(best_s))
+        yield pd.DataFrame({"query_id": ids[rr], "cand_id": best_c[rr, cc], "score": best_s[rr, cc]})
 
     partial = _spread(stream.select("id", "features")).mapInPandas(run, "query_id bigint, cand_id bigint, score double")
     w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("cand_id"))

@@ -265,3 +265,18 @@ def test_nearest_items_leave_no_table_of_all_pairs(spark):
 
     top = chosen_pair_sums(ratings, most_common(3)).collect()
     assert {(0, 1), (0, 2), (0, 3)} <= {(r.item_a, r.item_b) for r in top} and len(top) < 120 * 119 // 2
+
+
+def test_best_candidates_are_kept_without_sorting_the_others():
+    import numpy as np
+
+    from starling.operators.topk import _keep_best
+
+    rng = np.random.default_rng(1)
+    scores, ids = rng.integers(0, 40, (7, 500)).astype(np.float32), rng.permutation(500)
+    best_s, best_c = np.full((7, 5), -np.inf), np.full((7, 5), np.iinfo(np.int64).max)
+    for start in range(0, 500, 60):
+        _keep_best(best_s, best_c, scores[:, start : start + 60], ids[start : start + 60])
+    for row in range(7):
+        expected = sorted(zip(-scores[row], ids))[:5]
+        assert list(zip(-best_s[row], best_c[row])) == expected
