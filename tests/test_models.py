@@ -169,3 +169,21 @@ def test_new_ratings_give_a_new_model(spark, data_dir, tmp_path):
     assert modelling.factor_model(spark, str(tmp_path), "all") is modelling.factor_model(spark, str(tmp_path), "all")
     rows.where("user_id % 2 = 1").write.mode("append").parquet(path)
     assert modelling.fit_default_model(spark, str(tmp_path)).count() > before
+
+
+def test_fit_equals_the_blocked_solver(spark, data_dir, monkeypatch):
+    from starling.operators import alternating
+    from starling.operators.factors import fit_factors
+
+    monkeypatch.setattr(alternating, "STEP", 40)  # viewers go on from one batch to the next
+    monkeypatch.setattr(alternating, "PIECE", 7)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9")
+    try:
+        data = model_ratings(clean_ratings(spark, data_dir))
+        found, blocked = fit_factors(data), fit_factors(data, most_sums=0)
+        for side in ("userFactors", "itemFactors"):
+            a, b = (_vectors(getattr(m, side)) for m in (found, blocked))
+            assert a.keys() == b.keys() and all(np.allclose(a[k], b[k], atol=1e-3) for k in a)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
