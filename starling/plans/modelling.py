@@ -14,6 +14,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.alternating import by_viewer
 from starling.operators.factors import (
     DEFAULT_SETTINGS,
     LIBRARY_DEFAULT_SETTINGS,
@@ -37,7 +38,7 @@ SWEEP_PARALLELISM = 3
 # Movies whose id is a multiple of this are withheld from training in the cold-start check.
 COLD_START_MODULUS = 50
 
-_SPLITS: dict[tuple, tuple[tuple, tuple[DataFrame, DataFrame]]] = {}
+_SPLITS: dict[tuple, tuple[tuple, DataFrame]] = {}
 
 
 def _version(spark: SparkSession, data_dir: str) -> tuple:
@@ -47,17 +48,17 @@ def _version(spark: SparkSession, data_dir: str) -> tuple:
 
 
 def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(train, test) model-ready rows, persisted once per session and state of the data folder."""
+    """(train, test) model-ready rows, laid out by viewer and persisted once per session and state of the data folder."""
     key, version = (spark.sparkContext.applicationId, data_dir), _version(spark, data_dir)
-    known, parts = _SPLITS.get(key, (None, ()))
+    known, rows = _SPLITS.get(key, (None, None))
     if known != version:
-        for part in parts:
-            part.unpersist()
+        if rows is not None:
+            rows.unpersist()
         # The hash reads the ids as decimal text, which the int cast does not change.
-        rows = with_holdout_split(model_ratings(clean_ratings(spark, data_dir)))
-        parts = tuple(rows.where(F.col("split") == name).drop("split").persist() for name in ("train", "test"))
-        _SPLITS[key] = version, parts
-    return parts
+        rows = by_viewer(with_holdout_split(model_ratings(clean_ratings(spark, data_dir)))).persist()
+        _SPLITS[key] = version, rows
+    train, test = (rows.where(F.col("split") == name).drop("split") for name in ("train", "test"))
+    return train, test
 
 
 def _all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def factor_model(spark: SparkSession, data_dir: str, training: str, settings: Fa
         data = train_and_test(spark, data_dir)[0].where(F.col("item_id") % COLD_START_MODULUS != 0)
     else:
         raise ValueError(training)
-    return cached_fit((data_dir, training), _version(spark, data_dir), data, settings)
+    return cached_fit((data_dir, training), _version(spark, data_dir), data, settings, grouped=training != "all")
 
 
 def _typed_scores(scored: DataFrame) -> DataFrame:
