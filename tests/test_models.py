@@ -187,3 +187,8 @@ def test_fit_equals_the_blocked_solver(spark, data_dir, monkeypatch):
             assert a.keys() == b.keys() and all(np.allclose(a[k], b[k], atol=1e-3) for k in a)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
+def test_sweep_reads_each_part_once_for_all_settings(spark, data_dir):
+    plan = modelling.param_sweep(spark, data_dir, ranks=(2, 1), regs=(0.1, 1.0))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("split#" in line and "InMemoryRelation" in line for line in plan.splitlines()) == 2
