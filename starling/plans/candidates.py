@@ -38,6 +38,11 @@ def non_raters(clean: DataFrame, item_id: int) -> DataFrame:
     )
 
 
+def rated_items(clean: DataFrame) -> DataFrame:
+    """``(id, rated)``: the distinct movies of every viewer, from the clean table or the valid raw rows."""
+    return clean.groupBy(F.col("user_id").alias("id")).agg(F.collect_set("item_id").alias("rated"))  # bounded by the catalogue
+
+
 def unrated_movies_for_user(spark: SparkSession, data_dir: str, user_id: int = 688) -> DataFrame:
     """Every rated movie the viewer has not rated, paired with the viewer: the recommendation candidates."""
     return unrated_items(valid_ratings(spark, data_dir), user_id)

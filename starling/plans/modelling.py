@@ -29,7 +29,7 @@ from starling.operators.metrics import rmse_clean, rmse_summary
 from starling.operators.ratings import INT32_MAX, model_ratings
 from starling.operators.relational import attach_titles, top_k
 from starling.operators.topk import top_k_per_broadcast, top_k_per_row
-from starling.plans.candidates import non_raters, unrated_items, with_holdout_split
+from starling.plans.candidates import non_raters, rated_items, unrated_items, with_holdout_split
 from starling.plans.common import clean_ratings, valid_ratings
 from starling.sources import tables
 
@@ -230,10 +230,7 @@ def write_recommendations(recs: DataFrame, path: str) -> None:
 def recommend_unrated_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top k not-yet-rated movies for every viewer in the training data."""
     model = factor_model(spark, data_dir, "all")
-    rated = _all_ratings(spark, data_dir).groupBy(F.col("user_id").cast("bigint").alias("id")).agg(
-        F.collect_list(F.col("item_id").cast("bigint")).alias("rated")
-    )
-    viewers = factor_table(model, "user").join(rated, "id", "left")
+    viewers = factor_table(model, "user").join(rated_items(valid_ratings(spark, data_dir)), "id", "left")
     top = top_k_per_row(viewers, factor_table(model, "item"), k, exclude_col="rated")
     return _long_recs(top, "user_id", "item_id")
 
