@@ -12,7 +12,8 @@ from starling.operators.factors import factor_table, score_with_factors
 from starling.operators.metrics import rmse_summary, squared_error
 from starling.operators.ratings import model_ratings
 from starling.operators.storage import read_stored
-from starling.plans.common import clean_ratings
+from starling.plans.candidates import rated_items
+from starling.plans.common import clean_ratings, valid_ratings
 from starling.plans.modelling import factor_model, train_and_test
 from starling.sources import tables
 
@@ -45,9 +46,7 @@ def diverse_recommendations(spark: SparkSession, data_dir: str, k: int = 10, pen
     overlap with the movies before it in the list.  With ``out``, the table is stored there.
     """
     model = factor_model(spark, data_dir, "all")
-    rated = model_ratings(clean_ratings(spark, data_dir)).groupBy(F.col("user_id").cast("bigint").alias("id")).agg(
-        F.collect_list(F.col("item_id").cast("bigint")).alias("exclude")  # bounded by the catalogue
-    )
+    rated = rated_items(valid_ratings(spark, data_dir)).withColumnRenamed("rated", "exclude")
     movies = factor_table(model, "item").join(genre_bits(tables.movies(spark, data_dir)), "id", "left").fillna(0, ["labels"])
     chosen = diverse_top_k(factor_table(model, "user").join(rated, "id", "left"), movies, k, penalty)
     found = chosen.select(F.col("query_id").alias("user_id"), "rank", F.col("cand_id").alias("item_id"), F.col("score").alias("prediction"), "similarity")
