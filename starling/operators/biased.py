@@ -1,9 +1,8 @@
 """Matrix factorisation with a mean and an offset for every viewer and movie.
 
 Alternating least squares: with one side held fixed, the offset and vector of each node on
-the other side solve one small linear system together.  All systems of a side are
-built by one aggregation, which combines rows before the shuffle.  Ratings are partitioned by
-viewer once; movie vectors are broadcast after a count check.
+the other side solve one small linear system together.  Ratings are partitioned by
+viewer once and the movies' solutions are broadcast (see :mod:`starling.operators.alternating`).
 """
 
 from __future__ import annotations
@@ -14,10 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starling.operators.alternating import alternate, by_viewer, collect_solutions, few_tasks, solution_table
 from starling.operators.equations import solve_groups
 from starling.operators.factors import DEFAULT_SETTINGS, FactorSettings, float_dot
-from starling.operators.joins import bounded_broadcast
-from starling.runtime import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -41,24 +39,22 @@ def fit_biased(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS)
     Minimises the squared errors plus ``reg`` times each node's squared offset and vector,
     weighted by its number of ratings.  Every iteration solves the movies, then the viewers.
     """
-    rows = ratings.repartition("user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = by_viewer(ratings).persist(StorageLevel.MEMORY_AND_DISK)
     mean = rows.agg(F.avg("rating")).first()[0]
     if mean is None:
         return None
-
-    def solved(other: DataFrame, other_key: str, key: str) -> DataFrame:
-        known = rows.join(other.withColumnRenamed("id", other_key), other_key)
-        vector = F.concat(F.array(F.lit(1.0).cast("float")), F.col("features"))
-        target = F.col("rating") - F.lit(mean) - F.col("bias")
-        found = solve_groups(known, [key], vector, target, settings.rank + 1, settings.reg)
-        return cut_lineage(found.select(F.col(key).cast("bigint").alias("id"), F.get("solution", 0).alias("bias"), F.slice("solution", 2, settings.rank).alias("features")))
-
-    users = rows.select(F.col("user_id").alias("id")).distinct().select("id", F.lit(0.0).cast("float").alias("bias"), _start("id", settings).alias("features"))
-    for _ in range(settings.max_iter):
-        items = solved(users, "user_id", "item_id")
-        users = solved(bounded_broadcast(items)[0], "item_id", "user_id")
+    size = settings.rank + 1
+    start = rows.select(F.col("user_id").alias("id")).distinct().select("id", _start("id", settings).alias("features"))
+    vector = F.concat(F.array(F.lit(1.0).cast("float")), F.col("features"))
+    first = solve_groups(few_tasks(rows).join(start, F.col("user_id") == F.col("id")), ["item_id"], vector, F.col("rating") - F.lit(mean), size, settings.reg)
+    ids, items = collect_solutions(first, size)
+    users, items = alternate(rows, ids, items, settings.max_iter - 1, settings.reg, mean)
     rows.unpersist()
-    return BiasedModel(mean, users, items)
+
+    def side(found: DataFrame) -> DataFrame:
+        return found.select(F.col("id").cast("bigint").alias("id"), F.get("solution", 0).alias("bias"), F.slice("solution", 2, settings.rank).alias("features"))
+
+    return BiasedModel(mean, side(users), side(solution_table(ratings.sparkSession, ids, items)))
 
 
 def score_biased(pairs: DataFrame, model: BiasedModel) -> DataFrame:
