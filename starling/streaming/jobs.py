@@ -46,39 +46,61 @@ def _valid(df: DataFrame) -> DataFrame:
     return df.where(valid_star() & F.col("rated_at").isNotNull())
 
 
+def _arrival_hour() -> Column:
+    return F.floor(F.unix_micros("received_at") / 3_600_000_000)
+
+
 class _Seen:
     """The rows that earlier batches stored in ``logs``.
 
-    A batch is compared only with batches whose arrival times overlap its own, so its cost does
-    not grow with the history.  These times are read from the logs once after a start.
+    For each batch and hour of arrival, the first and last arrival are known.  Only rows of hours
+    in which an earlier batch has rows of the same time are compared with stored ones, so files that
+    land a little out of order cost no more than the hours they share.  These times are read from
+    the logs once after a start.
     """
 
     def __init__(self, *logs: AppendLog):
         self.logs = logs
-        self.spans: dict[int, tuple[int, int]] | None = None
+        self.spans: dict[int, dict[int, tuple[int, int]]] | None = None
 
-    def _stored_spans(self, spark: SparkSession) -> dict[int, tuple[int, int]]:
-        stored = reduce(DataFrame.unionByName, [log.read(spark, "received_at timestamp, batch_id bigint") for log in self.logs])
+    @staticmethod
+    def _spans(rows: DataFrame, *keys: str) -> list:
         arrived = F.unix_micros("received_at")
-        return {r[0]: (r[1], r[2]) for r in stored.groupBy("batch_id").agg(F.min(arrived), F.max(arrived)).collect()}  # one row a batch
+        hours = rows.where(F.col("received_at").isNotNull()).groupBy(*keys, _arrival_hour().alias("hour"))
+        return hours.agg(F.min(arrived), F.max(arrived)).collect()  # one row for each hour of a batch
+
+    def _stored_spans(self, spark: SparkSession) -> dict[int, dict[int, tuple[int, int]]]:
+        stored = reduce(DataFrame.unionByName, [log.read(spark, "received_at timestamp, batch_id bigint") for log in self.logs])
+        spans: dict[int, dict[int, tuple[int, int]]] = {}
+        for batch, hour, first, last in self._spans(stored, "batch_id"):
+            spans.setdefault(batch, {})[hour] = first, last
+        return spans
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Distinct rows of a batch that no earlier batch has stored."""
         spark = batch.sparkSession
-        rows = batch.select(*RATING_COLUMNS).distinct()
-        low, high = batch.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
+        rows = batch.select(*RATING_COLUMNS)
         if self.spans is None:
             self.spans = self._stored_spans(spark) if batch_id else {}
-        if low is None:
-            return rows
-        near = [b for b, (first, last) in self.spans.items() if b < batch_id and first <= high and last >= low]
-        self.spans[batch_id] = low, high
+        own = {hour: (first, last) for hour, first, last in self._spans(batch)}
+        near, hours = [], set()
+        for b, known in self.spans.items():
+            both = {h for h in own.keys() & known.keys() if known[h][0] <= own[h][1] and known[h][1] >= own[h][0]}
+            if b < batch_id and both:
+                near.append(b)
+                hours |= both
+        self.spans[batch_id] = own
+        if not near:
+            return rows.distinct()
+        shared = F.coalesce(_arrival_hour().isin(sorted(hours)), F.lit(False))
+        low, high = own[min(hours)][0], own[max(hours)][1]
         arrived = F.col("received_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
-        for log in self.logs if near else ():
-            stored = log.read(spark, RATING_SCHEMA, near).where(arrived)
+        again = rows.where(shared).distinct()
+        for log in self.logs:
+            stored = log.read(spark, RATING_SCHEMA, near).where(arrived & shared)
             same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in RATING_COLUMNS])
-            rows = rows.alias("new").join(stored.alias("old"), same, "left_anti")
-        return rows
+            again = again.alias("new").join(stored.alias("old"), same, "left_anti")
+        return rows.where(~shared).distinct().unionByName(again)
 
 
 def _seconds(c: Column | str) -> Column:

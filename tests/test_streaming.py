@@ -108,3 +108,19 @@ def test_batches_read_only_stored_batches_of_their_time(spark, monkeypatch, job)
     _land(spark, rows[76:152], f"{root}/landing/again", files=1)
     found = run().result(spark)
     assert [1] in seen and (found.agg({"ratings": "sum"}).first()[0] if job == "running_movie_stats" else found.count()) == len(rows)
+
+
+def test_only_shared_hours_are_compared_with_stored_rows(spark, monkeypatch):
+    rows = [r for r in _made_up_rows() if r[2] is not None]
+    root = f"{checkpoint_root(spark).removeprefix('file:')}/hours-{uuid.uuid4().hex}"
+    read, seen = AppendLog.read, []
+    monkeypatch.setattr(AppendLog, "read", lambda log, spark, schema, batches=None: seen.append(batches) or read(log, spark, schema, batches))
+    # The first batch has the earliest and latest rows, the second one those between them.
+    hours = sorted({r[4] // 3600 for r in rows})
+    outer = [r for r in rows if not hours[2] <= r[4] // 3600 <= hours[4]]
+    _land(spark, outer, f"{root}/landing/a", files=1)
+    _land(spark, [r for r in rows if r not in outer], f"{root}/landing/b", files=1)
+    stream = spark.readStream.schema(jobs.RATING_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{root}/landing")
+    found = jobs.ingest_ratings(stream, f"{root}/out", f"{root}/ckpt").wait()
+    assert seen == []
+    assert found.result(spark).count() == len(rows)
