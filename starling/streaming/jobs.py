@@ -19,7 +19,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -304,10 +304,12 @@ def _sliding_counts(stream: DataFrame, length_hours: int) -> DataFrame:
     )
 
 
+# Stored groups that one task expands into their windows; about five million counts.
+_GROUPS_PER_TASK = 200_000
+
+
 def trending_movies(stream: DataFrame, out_root: str, checkpoint: str, k: int = 10, once: bool = True) -> Job:
     """Top k movies by counted rows in 24-hour windows sliding by one hour."""
-    from pyspark.sql import Window
-
     length = 24
     log = AppendLog(out_root)
     q = _start(stream, lambda batch, batch_id: log.write(_sliding_counts(batch, length), batch_id), checkpoint, once=once)
@@ -315,12 +317,19 @@ def trending_movies(stream: DataFrame, out_root: str, checkpoint: str, k: int =
 
     def read(spark: SparkSession) -> DataFrame:
         groups = log.read(spark, schema)
+        # A group goes to the one or two days in which its windows start.  All windows of a day are
+        # counted and ranked where the day's groups lie, so the 24 windows of a row are never shuffled.
+        tasks = max(spark.sparkContext.defaultParallelism, groups.count() // _GROUPS_PER_TASK)
+        first, last, day = F.col("hour_s") - F.col("reach") * 3600, F.col("hour_s"), F.lit(86400).cast("bigint")
+        days = groups.withColumn("_day", F.explode(F.sequence(first - F.pmod(first, day), last - F.pmod(last, day), day)))
+        starts = F.sequence(F.greatest(first, F.col("_day")), F.least(last, F.col("_day") + 23 * 3600), F.lit(3600).cast("bigint"))
         per = (
-            groups.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("reach"))))
-            .groupBy((F.col("hour_s") - F.col("_k") * 3600).alias("start_s"), "item_id")
+            days.repartition(tasks, "_day")
+            .select("_day", F.explode(starts).alias("start_s"), "item_id", "ratings")
+            .groupBy("_day", "start_s", "item_id")
             .agg(F.sum("ratings").alias("ratings"))
         )
-        w = Window.partitionBy("start_s").orderBy(F.desc("ratings"), F.asc("item_id"))
+        w = Window.partitionBy("_day", "start_s").orderBy(F.desc("ratings"), F.asc("item_id"))
         return (
             per.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)

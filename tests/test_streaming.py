@@ -124,3 +124,15 @@ def test_only_shared_hours_are_compared_with_stored_rows(spark, monkeypatch):
     found = jobs.ingest_ratings(stream, f"{root}/out", f"{root}/ckpt").wait()
     assert seen == []
     assert found.result(spark).count() == len(rows)
+
+
+def _shuffles(found):
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning")
+
+
+def test_windows_are_counted_and_ranked_after_one_shuffle(spark):
+    root = f"{checkpoint_root(spark).removeprefix('file:')}/trend-{uuid.uuid4().hex}"
+    _land(spark, _made_up_rows(), f"{root}/landing", files=1)
+    stream = spark.readStream.schema(jobs.RATING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/landing")
+    assert _shuffles(jobs.trending_movies(stream, f"{root}/out", f"{root}/ckpt").wait().result(spark)) == 1
