@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starling.functions.columns import day_of_timestamp
 from starling.operators.ratings import valid_star
-from starling.operators.scan import ordered_running_totals
 from starling.sources.tables import RATING_COLUMNS
 from starling.streaming.sinks import AppendLog, UpsertLog
 
@@ -401,25 +400,32 @@ def running_movie_stats(stream: DataFrame, out_root: str, checkpoint: str, once:
 def sessionize(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Activity sessions per viewer: runs of ratings at most ``gap_seconds`` apart.
 
-    Two bucketed ordered scans (see :mod:`starling.operators.scan`) find each
-    row's previous event and then carry the latest session start forward, so
-    a viewer with a huge history is spread over many tasks.
+    The rows of one viewer and day are cut into runs first, so a viewer with a huge history
+    is spread over many tasks.  Runs of neighbouring days are then joined where the gap allows
+    it; a day holds few runs however many ratings it has, so a viewer's runs fit one task.
     """
-    timed = rows.select("user_id", "item_id", "rated_at")
-    bucket = F.floor(F.col("rated_at") / 86400)
-    with_prev = ordered_running_totals(timed, "user_id", ["rated_at", "item_id"], bucket)
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(F.col("prev_first").isNull() | (F.col("rated_at") - F.col("prev_first") > gap_seconds), F.col("rated_at")),
-    ).drop("seq", "prev_first")
-    carried = ordered_running_totals(starts, "user_id", ["rated_at", "item_id"], bucket, max_value="_start")
-    return carried.groupBy("user_id", F.col("running_max").alias("start_s")).agg(
-        F.count(F.lit(1)).alias("ratings"),
-        F.count_distinct("item_id").alias("movies"),
-        F.max("rated_at").alias("last_s"),
+    day = Window.partitionBy("user_id", "_day").orderBy("rated_at")
+    viewer = Window.partitionBy("user_id").orderBy("start_s")
+
+    def start(time: str, previous: str, order: WindowSpec) -> Column:
+        """Start of the run that a row belongs to, given the column that ends the row before."""
+        return F.last(F.when(F.col(previous).isNull() | (F.col(time) - F.col(previous) > gap_seconds), F.col(time)), ignorenulls=True).over(order)
+
+    timed = rows.select("user_id", "item_id", "rated_at", F.floor(F.col("rated_at") / 86400).alias("_day"))
+    runs = (
+        timed.withColumn("_previous", F.lag("rated_at").over(day))
+        .withColumn("start_s", start("rated_at", "_previous", day))
+        .groupBy("user_id", "_day", "start_s")
+        .agg(F.count(F.lit(1)).alias("ratings"), F.collect_set("item_id").alias("items"), F.max("rated_at").alias("last_s"))
+    )
+    joined = runs.withColumn("_previous", F.lag("last_s").over(viewer)).withColumn("session_s", start("start_s", "_previous", viewer))
+    return joined.groupBy("user_id", "session_s").agg(
+        F.sum("ratings").alias("ratings"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("items")))).cast("bigint").alias("movies"),
+        F.max("last_s").alias("last_s"),
     ).select(
         "user_id",
-        F.timestamp_seconds("start_s").alias("session_start"),
+        F.timestamp_seconds("session_s").alias("session_start"),
         F.timestamp_seconds(F.col("last_s") + gap_seconds).alias("session_end"),
         "ratings",
         "movies",

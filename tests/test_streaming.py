@@ -136,3 +136,13 @@ def test_windows_are_counted_and_ranked_after_one_shuffle(spark):
     _land(spark, _made_up_rows(), f"{root}/landing", files=1)
     stream = spark.readStream.schema(jobs.RATING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/landing")
     assert _shuffles(jobs.trending_movies(stream, f"{root}/out", f"{root}/ckpt").wait().result(spark)) == 1
+
+
+def test_sessions_over_midnight_are_joined_after_two_shuffles(spark):
+    midnight = 20_000 * 86400
+    times = [midnight - 1700, midnight - 10, midnight + 1790, midnight + 86400, midnight + 86400 + 1801]  # made up
+    rows = spark.createDataFrame([(1, 5 + k % 2, t) for k, t in enumerate(times)], "user_id bigint, item_id bigint, rated_at bigint")
+    found = jobs.sessionize(rows)
+    got = sorted((r.session_start.replace(tzinfo=UTC).timestamp(), r.ratings, r.movies) for r in found.collect())
+    assert got == [(times[0], 3, 2), (times[3], 1, 1), (times[4], 1, 1)]
+    assert _shuffles(jobs.sessionize(rows)) <= 2
