@@ -192,3 +192,38 @@ def test_fit_equals_the_blocked_solver(spark, data_dir, monkeypatch):
 def test_sweep_reads_each_part_once_for_all_settings(spark, data_dir):
     plan = modelling.param_sweep(spark, data_dir, ranks=(2, 1), regs=(0.1, 1.0))._jdf.queryExecution().optimizedPlan().toString()
     assert sum("split#" in line and "InMemoryRelation" in line for line in plan.splitlines()) == 2
+
+
+@pytest.fixture
+def large_joins(spark):
+    """Joins as Spark plans them for tables too large to broadcast on its own."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _laid_out(spark):
+    from starling.operators.alternating import by_viewer
+
+    rows = spark.range(600).selectExpr("cast(id % 40 as int) user_id", "cast(id % 31 as int) item_id", "cast(1 + id % 5 as float) rating")
+    return by_viewer(rows).persist()
+
+
+def _moved(df):
+    """Shuffles in the plan that ran which Spark added for a join or a group."""
+    df.collect()
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines() if "ENSURE_REQUIREMENTS" in line]
+
+
+def test_scoring_leaves_ratings_where_they_lie(spark, large_joins):
+    from starling.operators.factors import FactorModel, score_with_models
+
+    sides = [spark.range(n).selectExpr("cast(id as int) id", "array(cast(id as float), 1f) features") for n in (39, 31)]
+    rows = _laid_out(spark)
+    scored = score_with_models(rows, [FactorModel(*sides)] * 2)
+    assert not [line for line in _moved(scored) if "user_id" in line]
+    for r in scored.collect():
+        expected = r.user_id * r.item_id + 1 if r.user_id < 39 else math.nan
+        assert np.array_equal(r.predictions, [expected] * 2, equal_nan=True)
+    rows.unpersist()
