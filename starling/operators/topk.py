@@ -38,8 +38,10 @@ from starling.operators.joins import DEFAULT_BROADCAST_ROWS
 # them with each task, so executors need NumPy and pandas but not this package.
 register_pickle_by_value(sys.modules[__name__])
 
-# Score-matrix cells held by one task at a time (about 32 MB of float64).
-SCORE_CELLS = 4_000_000
+# Score-matrix cells held by one task at a time (about 8 MB of float64, to stay near the processor's cache).
+SCORE_CELLS = 1_000_000
+# Columns of a score matrix of which only the best is looked at first.
+GROUP_COLUMNS = 16
 CANDIDATE_CHUNK = 4096
 
 
@@ -77,22 +79,33 @@ def _scores(q: np.ndarray, c: np.ndarray, dtype) -> np.ndarray:
     if dtype == np.float64:
         return np.asarray(q, dtype=np.float64) @ np.asarray(c, dtype=np.float64).T
     q = q.astype(dtype, copy=False)
-    c = c.astype(dtype, copy=False)
+    c = np.asarray(c, dtype=dtype, order="F")  # a component lies together
     acc = np.multiply.outer(q[:, 0], c[:, 0])
+    product = np.empty_like(acc)
     for i in range(1, q.shape[1]):
-        acc += np.multiply.outer(q[:, i], c[:, i])
+        acc += np.multiply.outer(q[:, i], c[:, i], out=product)
     return acc
 
 
 def _best_k_sorted_ids(scores: np.ndarray, kk: int) -> tuple[np.ndarray, np.ndarray]:
     """``_best_k`` when candidate ids ascend with the column index, fully vectorised.
 
-    Only entries at or above each row's k-th largest score are sorted, by
-    (row, score descending, column), and the first k of each row are kept.
+    The columns are dealt to groups.  At least k scores reach the k-th largest of the
+    groups' best ones, so only groups that reach it are searched, and only their entries at
+    or above it are sorted, by (row, score descending, column); the first k of each row are kept.
     """
-    rows, _ = scores.shape
-    kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
-    r, c = np.nonzero(scores >= kth[:, None])
+    rows, n = scores.shape
+    groups = max(kk, n // GROUP_COLUMNS)
+    best = scores[:, :groups].copy()
+    for start in range(groups, n, groups):
+        part = scores[:, start : start + groups]
+        np.maximum(best[:, : part.shape[1]], part, out=best[:, : part.shape[1]])
+    bound = -np.partition(-best, kk - 1, axis=1)[:, kk - 1]
+    r, c = np.nonzero(best >= bound[:, None])
+    r, c = np.repeat(r, -(-n // groups)), (c[:, None] + np.arange(0, n, groups)).ravel()
+    r, c = r[c < n], c[c < n]
+    high = scores[r, c] >= bound[r]
+    r, c = r[high], c[high]
     order = np.lexsort((c, -scores[r, c], r))
     r, c = r[order], c[order]
     pos = np.arange(len(r)) - np.searchsorted(r, np.arange(rows))[r]
@@ -230,7 +243,7 @@ def top_k_per_row(
                 q = np.array(chunk["features"].tolist(), dtype=np.float64).reshape(len(chunk), -1)
                 if metric == "cosine":
                     q = q / np.linalg.norm(q, axis=1)[:, None]
-                s = _scores(q, c_mat, np_dtype).astype(np.float64)
+                s = _scores(q, c_mat, np_dtype)
                 qids = chunk["id"].to_numpy(dtype=np.int64)
                 if exclude_self:
                     pos = np.searchsorted(c_ids, qids)
@@ -250,7 +263,7 @@ def top_k_per_row(
                         "query_id": qids[rr],
                         "rank": (cc + 1).astype(np.int32),
                         "cand_id": c_ids[idx[rr, cc]],
-                        "score": s[rr, idx[rr, cc]],
+                        "score": s[rr, idx[rr, cc]].astype(np.float64),
                     }
                 )
 

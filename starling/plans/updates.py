@@ -21,6 +21,7 @@ from starling.operators.topk import top_k_per_row
 from starling.plans.common import clean_ratings, valid_ratings
 from starling.plans.deliveries import good_ratings, latest_per_pair
 from starling.plans.modelling import factor_model
+from starling.runtime import cut_lineage
 from starling.sources import tables
 
 # Epoch seconds of the years 1 to 9999.
@@ -47,9 +48,11 @@ def recommend_after_delivery(spark: SparkSession, data_dir: str, k: int = 10, fa
     solved.  With ``out``, the recommendations replace earlier ones of the same viewers there.
     """
     movies = read_factors(spark, factors, "item") if factors else factor_table(factor_model(spark, data_dir, "all"), "item")
-    delivered = good_ratings(tables.rating_lines(spark, data_dir))
+    delivered = cut_lineage(good_ratings(tables.rating_lines(spark, data_dir)))  # the text is parsed once
     before = valid_ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_at")
-    current = latest_per_pair(before.join(delivered.select("user_id").distinct(), "user_id", "left_semi").unionByName(delivered))
+    pool = before.join(delivered.select("user_id").distinct(), "user_id", "left_semi").unionByName(delivered)
+    # With a viewer's rows in one place, neither their latest ratings nor the sums over them are shuffled again.
+    current = latest_per_pair(pool.repartition("user_id"))
     rated = current.groupBy(F.col("user_id").alias("id")).agg(F.collect_set("item_id").alias("rated"))  # bounded by the catalogue
     top = top_k_per_row(fold_in_viewers(current, movies).join(rated, "id"), movies, k, exclude_col="rated")
     found = top.select(F.col("query_id").alias("user_id"), "rank", F.col("cand_id").alias("item_id"), F.col("score").cast("float").alias("prediction"))

@@ -55,6 +55,11 @@ def test_recommendations_after_delivery(spark, data_dir):
         assert all(r.title == titles.get(r.item_id) for r in recs)
 
 
+def test_delivered_text_is_parsed_once(spark, data_dir):
+    plan = updates.recommend_after_delivery(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan
+
+
 def test_stored_vectors_and_recommendations(spark, data_dir):
     root = f"{checkpoint_root(spark)}/test-{uuid.uuid4().hex}"
     write_factors(modelling.factor_model(spark, data_dir, "all"), f"{root}/factors")
