@@ -251,26 +251,25 @@ def similar_movies_from_factors(spark: SparkSession, data_dir: str, k: int = 10)
     )
 
 
+def relevant_and_seen(train: DataFrame, test: DataFrame, relevant_min: int) -> DataFrame:
+    """``(user_id, relevant, seen)``: highly rated test movies and training movies of every viewer with both.
+
+    Ids keep the type by which both parts are laid out, so the ratings of a viewer are gathered in place.
+    """
+    relevant = test.where(F.col("rating") >= relevant_min).groupBy("user_id").agg(F.collect_list("item_id").alias("relevant"))
+    return relevant.join(train.groupBy("user_id").agg(F.collect_list("item_id").alias("seen")), "user_id")
+
+
 def ranking_metrics_holdout(spark: SparkSession, data_dir: str, k: int = 10, relevant_min: int = 4) -> DataFrame:
     """Precision and recall at k of train-split recommendations against highly rated test movies."""
     train, test = train_and_test(spark, data_dir)
     model = factor_model(spark, data_dir, "train")
-    relevant = test.where(F.col("rating") >= relevant_min).select(
-        F.col("user_id").cast("bigint").alias("user_id"), F.col("item_id").cast("bigint").alias("item_id")
-    )
-    seen = train.groupBy(F.col("user_id").cast("bigint").alias("id")).agg(
-        F.collect_list(F.col("item_id").cast("bigint")).alias("seen")
-    )
-    viewers = factor_table(model, "user").join(relevant.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
-    recs = top_k_per_row(viewers.join(seen, "id", "left"), factor_table(model, "item"), k, exclude_col="seen")
-    hits = recs.select(F.col("query_id").alias("user_id"), F.col("cand_id").alias("item_id")).join(
-        relevant, ["user_id", "item_id"]
-    ).groupBy("user_id").agg(F.count(F.lit(1)).alias("hits"))
-    per_user = (
-        relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("relevant"))
-        .join(viewers.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-        .join(hits, "user_id", "left")
-        .fillna(0, ["hits"])
+    vectors = factor_table(model, "user").select(F.col("id").cast("int").alias("user_id"), "features")
+    viewers = relevant_and_seen(train, test, relevant_min).join(vectors, "user_id")
+    recs = top_k_per_row(viewers.withColumnRenamed("user_id", "id"), factor_table(model, "item"), k, exclude_col="seen")
+    found = recs.groupBy(F.col("query_id").cast("int").alias("user_id")).agg(F.collect_list(F.col("cand_id").cast("int")).alias("found"))
+    per_user = viewers.select("user_id", "relevant").join(found, "user_id", "left").select(
+        F.when(F.col("found").isNull(), 0).otherwise(F.size(F.array_intersect("relevant", "found"))).alias("hits"), F.size("relevant").alias("relevant")
     )
     return per_user.agg(
         F.count(F.lit(1)).alias("users"),

@@ -227,3 +227,16 @@ def test_scoring_leaves_ratings_where_they_lie(spark, large_joins):
         expected = r.user_id * r.item_id + 1 if r.user_id < 39 else math.nan
         assert np.array_equal(r.predictions, [expected] * 2, equal_nan=True)
     rows.unpersist()
+
+
+def test_movies_of_a_viewer_are_gathered_in_place(spark, large_joins):
+    rows = _laid_out(spark)
+    gathered = modelling.relevant_and_seen(rows.where("item_id % 5 > 0"), rows.where("item_id % 5 = 0"), 4)
+    assert not _moved(gathered)
+    expected = {}
+    for r in rows.collect():
+        if r.item_id % 5 or r.rating >= 4:
+            expected.setdefault(r.user_id, ([], []))[r.item_id % 5 > 0].append(r.item_id)
+    found = {r.user_id: (sorted(r.relevant), sorted(r.seen)) for r in gathered.collect()}
+    assert found == {u: (sorted(a), sorted(b)) for u, (a, b) in expected.items() if a and b}
+    rows.unpersist()
